@@ -23,7 +23,7 @@ US = 1_000_000
 
 def shift(ts: Column, seconds: int | Column) -> Column:
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(ts) + s * F.lit(US))
+    return F.timestamp_micros(F.unix_micros(ts) + s.cast("bigint") * F.lit(US))
 
 
 def tumble(df: DataFrame, ts: str, size_seconds: int) -> DataFrame:
