@@ -171,3 +171,32 @@ def range_bucket(
 
     b = search(0, len(cuts)).cast("bigint")
     return (F.lit(len(cuts)) - b) if descending else b
+
+
+def with_context(df: DataFrame, ts: str, width_seconds: int, lookback_seconds: int = 0, lookahead_seconds: int = 0) -> DataFrame:
+    """Split rows into time buckets for windows that look a bounded time
+    back or ahead.
+
+    Each row is *primary* (``_primary = true``) in its own bucket
+    ``_bucket``; rows within ``lookback_seconds`` of the next bucket's start
+    are also copied there, and rows within ``lookahead_seconds`` of their
+    bucket's start are copied to the previous bucket, as context.  A window
+    partitioned by ``(key, _bucket)`` then sees everything a primary row's
+    frame needs; keep only primary rows afterwards.  With a width at least
+    the look-back and look-ahead, a row has at most three copies, and a hot
+    key is spread over its buckets."""
+    if width_seconds < max(lookback_seconds, lookahead_seconds):
+        raise ValueError("bucket width must cover the look-back and look-ahead")
+    us = F.unix_micros(F.col(ts))
+    w = F.lit(width_seconds * 1_000_000)
+    b = F.floor(us / w).cast("bigint")
+    offset = us - b * w
+    copies = [F.struct(b.alias("b"), F.lit(True).alias("p"))]
+    if lookback_seconds:
+        copies.append(F.when(w - offset <= lookback_seconds * 1_000_000, F.struct((b + 1).alias("b"), F.lit(False).alias("p"))))
+    if lookahead_seconds:
+        copies.append(F.when(offset < lookahead_seconds * 1_000_000, F.struct((b - 1).alias("b"), F.lit(False).alias("p"))))
+    exploded = df.select("*", F.explode(F.filter(F.array(*copies), lambda x: x.isNotNull())).alias("_cp"))
+    return exploded.select(
+        *df.columns, F.col("_cp.b").alias(BUCKET), F.col("_cp.p").alias("_primary")
+    )
