@@ -37,12 +37,20 @@ def segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], quiet_sec
     return scan(flagged, keys, order, running={"segment": ("sum", "_new")}).drop("_prev_ts", "_new")
 
 
+def per_segment(fn, pdf: pd.DataFrame, *args) -> pd.DataFrame:
+    """Run ``fn`` on every (guid, segment) of a batch of segments."""
+    parts = [fn(g, *args) for _, g in pdf.groupby(["guid", "segment"], sort=False)]
+    return pd.concat(parts, ignore_index=True) if parts else fn(pdf, *args)
+
+
 def periodic_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
     """One segment of one key, sorted by time: the first row arms a timer at
     t + delay; when it fires, the count is the key's rows at or before the
     fire time (``_rn`` numbers the key's rows, so the rows before the
     segment are counted too); the next later row arms again.  End of input
     fires what is pending."""
+    if pdf.empty:
+        return pd.DataFrame({"guid": pd.Series([], dtype="int64"), "fire_us": pd.Series([], dtype="int64"), "lifetime_count": pd.Series([], dtype="int64")})
     t = np.sort(pdf["t"].to_numpy(dtype="int64"))
     base = int(pdf["_rn"].min()) - 1
     fires, counts = [], []
@@ -60,6 +68,8 @@ def reminder_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
     """One segment of one key in event order: submits arm a reminder at
     t + delay; a pay cancels the most recently armed reminder still pending
     (fire time after the pay); the others fire."""
+    if pdf.empty:
+        return pd.DataFrame({"guid": pd.Series([], dtype="int64"), "submit_us": pd.Series([], dtype="int64")})
     pdf = pdf.sort_values("seq")
     pending: list[int] = []  # arm times, oldest first
     fired: list[int] = []
