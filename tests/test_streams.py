@@ -117,3 +117,87 @@ def test_message_log_round_trip(spark, table_dir):
 def test_upsert_topic_reads_back_current_orders(spark, table_dir, duck_for):
     got = st.order_upsert_topic(spark, table_dir, out=tempfile.mkdtemp(prefix="tidemark-upsert-"))
     assert_same(got, duck_for(table_dir), warehouse_sql.ORDER_REPLICATE_SQL)
+
+
+@pytest.fixture(scope="module")
+def split_log_dir(spark, data_root):
+    """The sf0.01 change log copied into 5 files in message-time order, and
+    the other tables the change-log jobs read."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    src_dir = os.path.join(data_root, "sf0.01")
+    path = tempfile.mkdtemp(prefix="tidemark-splitlog-")
+    log = load(spark, src_dir, "order_binlog")
+    n = log.count()
+    ranked = log.withColumn("_r", F.row_number().over(Window.orderBy("msg_time", "partition", "offset")))
+    target = os.path.join(path, "order_binlog.parquet")
+    for i in range(5):
+        ranked.where((F.col("_r") - 1) * 5 / n >= i).where((F.col("_r") - 1) * 5 / n < i + 1).orderBy("_r").drop("_r").coalesce(1).write.mode(
+            "append"
+        ).parquet(target)
+    for name in ("areas", "trade_orders", "members"):
+        load(spark, src_dir, name).write.parquet(os.path.join(path, f"{name}.parquet"))
+    return path
+
+
+def test_binlog_flatten_stream_equals_batch_after_restart(spark, split_log_dir):
+    from tidemark.plans import warehouse
+
+    out = tempfile.mkdtemp(prefix="tidemark-flat-")
+    want = warehouse.binlog_flatten(spark, split_log_dir)
+    got = st.binlog_flatten_stream(spark, split_log_dir, out=out, max_files_per_trigger=1)
+    assert bag(got, want.columns) == bag(want, want.columns)
+    commits = sorted(glob.glob(os.path.join(out, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = st.binlog_flatten_stream(spark, split_log_dir, out=out, max_files_per_trigger=1)
+    assert bag(again, want.columns) == bag(want, want.columns)
+    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert q.count() == warehouse.binlog_quarantine(spark, split_log_dir).count()
+
+
+def test_change_streams_equal_batch(spark, split_log_dir):
+    from tidemark.plans import orders, warehouse
+
+    got = st.city_order_window_stream(spark, split_log_dir, max_files_per_trigger=1)
+    want = orders.city_order_window(spark, split_log_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)
+    got = st.order_replicate_stream(spark, split_log_dir, max_files_per_trigger=1)
+    want = warehouse.order_replicate(spark, split_log_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)
+
+
+def test_clickstream_streams_equal_batch(spark, split_dir, data_root):
+    from tidemark.plans import clickstream
+
+    for stream_fn, batch_fn in [
+        (st.action_routes_stream, clickstream.action_routes),
+        (st.observed_counts_stream, clickstream.observed_counts),
+    ]:
+        got = stream_fn(spark, split_dir, max_files_per_trigger=2)
+        want = batch_fn(spark, split_dir)
+        assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__
+
+
+def test_member_lookup_stream(spark, data_root):
+    from tidemark.plans import clickstream
+
+    d = os.path.join(data_root, "sf0.01")
+    got = st.action_member_lookup_stream(spark, d)
+    want = clickstream.action_member_lookup(spark, d)
+    assert bag(got, want.columns) == bag(want, want.columns)
+
+
+def test_log_and_usage_streams_equal_batch(spark, table_dir):
+    from tidemark.plans import records
+
+    for stream_fn, batch_fn in [
+        (st.app_log_date_partition_stream, records.app_log_date_partition),
+        (st.device_usage_parse_stream, records.device_usage_parse),
+    ]:
+        got = stream_fn(spark, table_dir)
+        want = batch_fn(spark, table_dir)
+        assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__

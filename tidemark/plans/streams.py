@@ -306,3 +306,213 @@ def marker_fire_window(
     return out.withColumn("window_end", shift(F.col("window_start"), size_seconds)).select(
         "guid", "window_start", "window_end", "fire_ts", "trigger", "n"
     )
+
+
+# ------------------------------------------------- change-log streams
+
+
+def binlog_flatten_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read the change log as a stream from the earliest offset; write the
+    flattened changes and, separately, the undecodable messages; read the
+    flattened table back.  Both outputs are written per micro-batch into
+    batch-id folders with overwrite, so a restarted batch replaces its own
+    output and rows are neither lost nor repeated."""
+    out = out or scratch_path(spark, "binlog_flat")
+    log = table_stream(spark, table_dir, "order_binlog", max_files_per_trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        cdc.flatten(batch).write.mode("overwrite").parquet(os.path.join(out, "changes", f"batch_id={batch_id}"))
+        cdc.quarantine(batch).write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
+        batch.unpersist()
+
+    q = log.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    # copies of one message may sit in different micro-batches; one is kept
+    flat = spark.read.parquet(os.path.join(out, "changes")).drop("batch_id")
+    return flat.dropDuplicates(["partition", "offset", "pos"])
+
+
+def redelivery_free_changes(stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
+    """Stream of decoded changes with redelivered messages dropped: a value
+    seen again in the same partition within ``horizon`` of message time is
+    skipped.  The watermark bounds the deduplication state."""
+    msgs = stream.withWatermark("msg_time", horizon).dropDuplicatesWithinWatermark(["partition", "value"])
+    return cdc.flatten(msgs, dedupe=False)
+
+
+def city_order_window_stream(
+    spark: SparkSession,
+    table_dir: str,
+    out: str | None = None,
+    size_seconds: int = 600,
+    slide_seconds: int = 5,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming flagship: new orders from the change log, joined per
+    micro-batch to the area hierarchy (re-read each batch), totalled per
+    5-second pane and city into a pane table; window totals are the sum of
+    their panes.  Pane rows are written per batch id with overwrite, so a
+    restart never double counts."""
+    from tidemark.functions.columns import window_start
+    from tidemark.operators.hierarchy import flatten_hierarchy
+    from tidemark.operators.windows import shift
+    from tidemark.plans.warehouse import typed_images
+
+    out = out or scratch_path(spark, "city_window")
+    changes = redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger))
+    inserts = cdc.table_changes(changes, "trade_orders", ["insert"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ins = typed_images(batch, ORDER_TYPES).where(F.col("order_id").isNotNull())
+        h = flatten_hierarchy(load(spark, table_dir, "areas")).select("district_id", "city_id", "city", "province")
+        j = ins.join(h, ins.area_id == h.district_id)
+        panes = j.groupBy(window_start("change_time", slide_seconds).alias("pane"), "city_id", "city", "province").agg(
+            F.sum("total_money").alias("m"), F.count(F.lit(1)).alias("n")
+        )
+        panes.write.mode("overwrite").parquet(os.path.join(out, "panes", f"batch_id={batch_id}"))
+
+    q = inserts.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    panes = spark.read.parquet(os.path.join(out, "panes"))
+    per = size_seconds // slide_seconds
+    spread = panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_k")).withColumn(
+        "window_start", shift(F.col("pane"), -F.col("_k") * slide_seconds)
+    )
+    w = spread.groupBy("window_start", "city_id", "city", "province").agg(F.sum("m").alias("money"), F.sum("n").alias("order_count"))
+    return w.select(
+        "window_start",
+        shift(F.col("window_start"), size_seconds).alias("window_end"),
+        "city_id",
+        "city",
+        "province",
+        F.col("money").cast("decimal(18,2)").alias("money"),
+        F.col("order_count").cast("bigint").alias("order_count"),
+    )
+
+
+def order_replicate_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keyed order table kept from the snapshot and the change stream.  The
+    snapshot is loaded first; each micro-batch appends its typed changes to
+    a batch-keyed change table (idempotent on replay); the current table is
+    the last change per order id over snapshot and changes."""
+    from tidemark.plans.warehouse import typed_images
+
+    out = out or scratch_path(spark, "order_table")
+    load(spark, table_dir, "trade_orders").select(*ORDER_COLS).write.mode("overwrite").parquet(os.path.join(out, "snapshot"))
+    changes = cdc.table_changes(
+        redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger)), "trade_orders"
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        typed_images(batch, ORDER_TYPES).where(F.col("order_id").isNotNull()).write.mode("overwrite").parquet(
+            os.path.join(out, "changes", f"batch_id={batch_id}")
+        )
+
+    q = changes.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    snap = spark.read.parquet(os.path.join(out, "snapshot"))
+    logged = spark.read.parquet(os.path.join(out, "changes")).drop("batch_id")
+    return cdc.apply_changes(snap, logged, ["order_id"], ORDER_COLS[1:])
+
+
+# ------------------------------------------------- clickstream streams
+
+
+def action_member_lookup_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lookup join: each micro-batch of actions is joined to the member
+    table as it stands when the batch runs (the table is re-read per
+    batch); actions of unknown users are dropped."""
+    out = out or scratch_path(spark, "member_lookup")
+    s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger).select("guid", "ts", "event_id")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        members = load(spark, table_dir, "members").select(F.col("user_id").alias("guid"), "gender", "age")
+        batch.join(members, "guid").write.mode("overwrite").parquet(os.path.join(out, "data", f"batch_id={batch_id}"))
+
+    q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    return spark.read.parquet(os.path.join(out, "data")).select("guid", "ts", "event_id", "gender", "age")
+
+
+def action_routes_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One pass over the clickstream writes each route to its own output
+    (``route=security|ads|orders|main``); the routes are read back."""
+    from tidemark.plans.clickstream import route_of
+
+    out = out or scratch_path(spark, "routes")
+    s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
+    routed = s.select("guid", "event_id", "ts", route_of(F.col("info")).alias("route"))
+    run_to_end(parquet_file_sink(routed, os.path.join(out, "data"), os.path.join(out, "checkpoint"), ["route"]))
+    return spark.read.schema("guid bigint, event_id string, ts timestamp, route string").parquet(os.path.join(out, "data"))
+
+
+def observed_counts_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Pass every clickstream row unchanged to the sink and record, per
+    micro-batch, the rows seen per event type; the result is the total over
+    all batches plus a '*' row."""
+    out = out or scratch_path(spark, "observed")
+    s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch_id={batch_id}"))
+        batch.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            os.path.join(out, "metrics", f"batch_id={batch_id}")
+        )
+        batch.unpersist()
+
+    q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    m = spark.read.parquet(os.path.join(out, "metrics"))
+    per = m.groupBy("event_id").agg(F.sum("n").cast("bigint").alias("n"))
+    return per.unionByName(per.agg(F.sum("n").cast("bigint").alias("n")).select(F.lit("*").alias("event_id"), "n"))
+
+
+def app_log_date_partition_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Tag app log lines with their log date as a stream and file them under
+    ``logtype=/logtime=`` folders; the lines are read back with their tags."""
+    from tidemark.plans.records import with_log_date
+
+    out = out or scratch_path(spark, "app_logs")
+    s = with_log_date(table_stream(spark, table_dir, "app_logs", max_files_per_trigger)).withColumn(
+        "logtype_dir", F.coalesce(F.col("logtype"), F.lit("__null__"))
+    )
+    run_to_end(parquet_file_sink(s, os.path.join(out, "data"), os.path.join(out, "checkpoint"), ["logtype_dir", "logtime"]))
+    back = spark.read.schema("logtype string, line string, logtype_dir string, logtime string").parquet(os.path.join(out, "data"))
+    return back.select("logtype", "line", "logtime")
+
+
+def device_usage_parse_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parse usage lines as a stream: good records to one output, bad lines
+    with their text to a quarantine output; the records are read back."""
+    from tidemark.plans.records import USAGE_COLS, parsed_usage
+
+    out = out or scratch_path(spark, "usage")
+    s = table_stream(spark, table_dir, "device_usage", max_files_per_trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        p = parsed_usage(batch).persist()
+        p.where("_good").select(*USAGE_COLS).write.mode("overwrite").parquet(os.path.join(out, "records", f"batch_id={batch_id}"))
+        p.where(~F.col("_good") & ~F.col("_empty")).select("line").write.mode("overwrite").parquet(
+            os.path.join(out, "quarantine", f"batch_id={batch_id}")
+        )
+        p.unpersist()
+
+    q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    return spark.read.parquet(os.path.join(out, "records")).select(*USAGE_COLS)
