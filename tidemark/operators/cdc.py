@@ -216,3 +216,24 @@ def _convert(text: Column, spark_type: str) -> Column:
     if spark_type == "string":
         return text
     return text.try_cast(spark_type)
+
+
+def replicate_tables(
+    snapshot: DataFrame | None,
+    chg: DataFrame,
+    table_regex: str,
+    keys: Sequence[str],
+    database: str | None = None,
+    startup: str = "initial",
+) -> DataFrame:
+    """Merge every table whose name matches ``table_regex`` into one keyed
+    target of text images.  ``startup='initial'`` starts from ``snapshot``
+    (columns ``keys`` + ``row``); ``'latest'`` uses the log alone."""
+    sel = chg.where(F.col("table_name").rlike(table_regex) & F.col("op").isin("insert", "update", "delete"))
+    if database is not None:
+        sel = sel.where(F.col("db") == database)
+    typed = sel.select(*[F.col("row")[k].alias(k) for k in keys], "row", "op", *CHANGE_ORDER).where(
+        F.col(keys[0]).isNotNull()
+    )
+    base = snapshot if startup == "initial" else None
+    return apply_changes(base, typed, keys, ["row"])
