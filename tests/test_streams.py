@@ -201,3 +201,16 @@ def test_log_and_usage_streams_equal_batch(spark, table_dir):
         got = stream_fn(spark, table_dir)
         want = batch_fn(spark, table_dir)
         assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__
+
+
+def test_updating_results_from_change_stream(spark, split_log_dir):
+    from tidemark.plans import orders
+
+    for stream_fn, batch_fn in [
+        (st.order_avg_by_currency_stream, orders.order_avg_by_currency),
+        (st.district_top2_buyers_stream, orders.district_top2_buyers),
+        (st.district_count_changelog_stream, orders.district_count_changelog),
+    ]:
+        got = stream_fn(spark, split_log_dir, max_files_per_trigger=1)
+        want = batch_fn(spark, split_log_dir)
+        assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__

@@ -516,3 +516,155 @@ def device_usage_parse_stream(
     q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
     run_to_end(q)
     return spark.read.parquet(os.path.join(out, "records")).select(*USAGE_COLS)
+
+
+# ------------------------------------------ updating results from the log
+
+
+def _order_change_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Typed order changes from the log as a stream (redeliveries dropped)."""
+    from tidemark.plans.warehouse import typed_images
+
+    chg = cdc.table_changes(redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger)), "trade_orders")
+    return typed_images(chg, ORDER_TYPES).where(F.col("order_id").isNotNull())
+
+
+SNAPSHOT_ORDER = ["stage", *cdc.CHANGE_ORDER]
+
+
+def _with_stage(df: DataFrame, stage: int) -> DataFrame:
+    return df.withColumn("stage", F.lit(stage))
+
+
+def _signed(previous: DataFrame | None, current: DataFrame) -> DataFrame:
+    """-1 images of the previous rows and +1 images of the current rows."""
+    plus = current.select(F.lit(1).alias("sign"), *current.columns)
+    if previous is None:
+        return plus
+    return previous.select(F.lit(-1).alias("sign"), *previous.columns).unionByName(plus)
+
+
+def _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images) -> None:
+    """Snapshot first (batch -1), then every micro-batch of order changes,
+    through the keyed order state; ``on_images(signed, batch_id)`` receives
+    the signed row images of the touched orders."""
+    from tidemark.streaming.changelog import update_keyed_state
+
+    snap = load(spark, table_dir, "trade_orders").select(
+        *ORDER_COLS, F.lit("insert").alias("op"), F.lit(0).alias("stage"),
+        *[F.lit(None).cast(t).alias(c) for c, t in [("change_time", "timestamp"), ("partition", "int"), ("offset", "bigint"), ("pos", "int")]],
+    )
+    _, cur = update_keyed_state(spark, out, snap, ["order_id"], ORDER_COLS[1:], SNAPSHOT_ORDER, -1)
+    on_images(_signed(None, cur), -1)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        prev, cur = update_keyed_state(spark, out, _with_stage(batch, 1), ["order_id"], ORDER_COLS[1:], SNAPSHOT_ORDER, batch_id)
+        on_images(_signed(prev, cur), batch_id)
+
+    s = _order_change_stream(spark, table_dir, max_files_per_trigger)
+    run_to_end(s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
+
+
+def order_avg_by_currency_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Mean order amount per currency kept from the change stream: each
+    batch retracts the previous rows of the orders it touched and adds their
+    new rows as count and sum deltas per currency."""
+    from tidemark.streaming.changelog import write_batch
+
+    out = out or scratch_path(spark, "avg_currency")
+
+    def on_images(images: DataFrame, batch_id: int) -> None:
+        v = images.where(F.col("total_money").isNotNull())
+        d = v.groupBy("currency").agg(F.sum("sign").alias("d_n"), F.sum(F.col("sign") * F.col("total_money")).alias("d_sum"))
+        write_batch(d, out, "deltas", batch_id)
+
+    _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images)
+    t = spark.read.parquet(os.path.join(out, "deltas")).groupBy("currency").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
+    return t.where(F.col("n") > 0).select(
+        "currency", F.col("n").cast("bigint").alias("n_orders"), (F.col("s").cast("double") / F.col("n")).alias("avg_money")
+    )
+
+
+def district_top2_buyers_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 2, max_files_per_trigger: int | None = None, buckets: int = 64
+) -> DataFrame:
+    """Top buyers per district kept from the change stream.  Touched
+    orders move (district, user) totals by their retracted and new rows;
+    each batch re-ranks only the districts it touched and writes upserts
+    for (district, rank) and deletes for vacated ranks.  Totals are stored
+    by district bucket, so a batch reads only the buckets it touched."""
+    from tidemark.streaming.changelog import batch_path, current_ranks, rerank_touched, write_batch
+
+    out = out or scratch_path(spark, "district_top")
+    value_cols = ["user_id", "total"]
+    order = [F.col("total").desc(), F.col("user_id")]
+
+    def totals(touched_buckets: list[int], upto: int) -> DataFrame:
+        d = spark.read.parquet(os.path.join(out, "deltas")).where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= upto))
+        t = d.groupBy("area_id", "user_id").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
+        return t.where(F.col("n") > 0).select("area_id", "user_id", F.col("s").cast("decimal(18,2)").alias("total"))
+
+    def on_images(images: DataFrame, batch_id: int) -> None:
+        v = images.where(F.col("area_id").isNotNull() & F.col("total_money").isNotNull())
+        d = v.groupBy("area_id", "user_id").agg(
+            F.sum("sign").alias("d_n"), F.sum(F.col("sign") * F.col("total_money")).alias("d_sum")
+        ).withColumn("bucket", F.pmod(F.xxhash64("area_id"), F.lit(buckets))).persist()
+        touched_buckets = [r[0] for r in d.select("bucket").distinct().collect()]
+        if not touched_buckets:
+            d.unpersist()
+            return
+        write_batch(d, out, "deltas", batch_id, ["bucket"])
+        d.unpersist()
+        written = spark.read.parquet(batch_path(out, "deltas", batch_id))
+        t = totals(touched_buckets, batch_id).join(written.select("area_id").distinct(), "area_id")
+        prev = None
+        if batch_id >= 0:
+            prev = current_ranks(spark.read.parquet(os.path.join(out, "ranks")).where(F.col("batch_id") < batch_id), "area_id", value_cols)
+        rerank_touched(t, prev, "area_id", order, n, value_cols).write.mode("overwrite").parquet(batch_path(out, "ranks", batch_id))
+
+    _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images)
+    return current_ranks(spark.read.parquet(os.path.join(out, "ranks")), "area_id", value_cols).select("area_id", "rank", "user_id", "total")
+
+
+def district_count_changelog_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The new-order count per district as +I / -U / +U rows, from the
+    change stream: each batch numbers its inserts per district (bucketed
+    scan) after the counts of earlier batches, kept in a small
+    batch-keyed count table."""
+    from tidemark.operators.sequence import scan as keyed_scan
+
+    out = out or scratch_path(spark, "district_changelog")
+    counts_path = os.path.join(out, "counts")
+    chg = redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger))
+    ins = cdc.table_changes(chg, "trade_orders", ["insert"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        b = batch.where(F.col("row")["order_id"].try_cast("bigint").isNotNull()).select(
+            F.col("row")["area_id"].try_cast("bigint").alias("area_id"), *cdc.CHANGE_ORDER
+        ).where(F.col("area_id").isNotNull()).persist()
+        seq = keyed_scan(b, ["area_id"], cdc.CHANGE_ORDER, width_seconds=3600, row_number="local")
+        if batch_id > 0:
+            earlier = spark.read.parquet(counts_path).where(F.col("batch_id") < batch_id)
+            base = earlier.groupBy("area_id").agg(F.sum("n").alias("base"))
+            seq = seq.join(base, "area_id", "left")
+        else:
+            seq = seq.withColumn("base", F.lit(None).cast("bigint"))
+        seq = seq.withColumn("seq", (F.col("local") + F.coalesce("base", F.lit(0))).cast("bigint"))
+        rows = F.when(
+            F.col("seq") == 1, F.array(F.struct(F.lit("+I").alias("op"), F.lit(1).cast("bigint").alias("order_count")))
+        ).otherwise(
+            F.array(
+                F.struct(F.lit("-U").alias("op"), (F.col("seq") - 1).alias("order_count")),
+                F.struct(F.lit("+U").alias("op"), F.col("seq").alias("order_count")),
+            )
+        )
+        seq.select("area_id", "seq", F.inline(rows)).write.mode("overwrite").parquet(os.path.join(out, "changelog", f"batch_id={batch_id}"))
+        b.groupBy("area_id").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(os.path.join(counts_path, f"batch_id={batch_id}"))
+        b.unpersist()
+
+    run_to_end(ins.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
+    return spark.read.parquet(os.path.join(out, "changelog")).select("area_id", "seq", "op", "order_count")

@@ -1,0 +1,123 @@
+"""Updating results from a change stream, kept right under updates and
+deletes.
+
+Spark streams cannot retract rows, so retractions travel as data: every
+change contributes signed row images (insert: +after; update: -before
++after; delete: -before), and a result that is a sum of images stays exact
+however the changes are batched.  Each micro-batch writes its deltas into
+``batch_id=N`` folders with overwrite, so a replayed batch replaces its own
+deltas.  Rankings re-rank only the groups a batch touched and write upsert
+and delete rows for (group, rank); readers keep the latest row per rank."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.ranking import top_n
+
+
+def signed_images(normalized: DataFrame, typed: dict[str, str]) -> DataFrame:
+    """Typed (+1 / -1, row) images from normalized changes (``before`` /
+    ``after`` text maps); empty images contribute nothing."""
+    from tidemark.plans.warehouse import image_value
+
+    parts = []
+    for sign, col in ((-1, "before"), (1, "after")):
+        img = normalized.where(F.size(col) > 0).select(
+            F.lit(sign).alias("sign"), *[image_value(F.col(col), f, t).alias(f) for f, t in typed.items()]
+        )
+        parts.append(img)
+    return parts[0].unionByName(parts[1])
+
+
+def batch_path(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, name, f"batch_id={batch_id}")
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(batch_path(root, name, batch_id))
+
+
+def rerank_touched(
+    totals: DataFrame, previous: DataFrame | None, group: str, order: Sequence[Column], n: int, value_cols: Sequence[str]
+) -> DataFrame:
+    """New (group, rank) rows for the touched groups in ``totals``, as
+    upserts, plus deletes for ranks the group no longer fills."""
+    ranked = top_n(totals, [group], order, n).select(group, F.col("rank").cast("int").alias("rank"), *value_cols)
+    ups = ranked.withColumn("op", F.lit("upsert"))
+    if previous is None:
+        return ups
+    touched = totals.select(group).distinct()
+    old = previous.join(touched, group).select(group, "rank")
+    gone = old.join(ranked.select(group, "rank"), [group, "rank"], "left_anti")
+    dels = gone.select(group, "rank", *[F.lit(None).cast(totals.schema[c].dataType).alias(c) for c in value_cols], F.lit("delete").alias("op"))
+    return ups.unionByName(dels)
+
+
+def current_ranks(log: DataFrame, group: str, value_cols: Sequence[str]) -> DataFrame:
+    """Latest row per (group, rank) over a batch-keyed ranking log, deletes dropped."""
+    last = log.groupBy(group, "rank").agg(F.max_by(F.struct("op", *value_cols), F.col("batch_id")).alias("l"))
+    return last.where(F.col("l.op") != "delete").select(group, "rank", *[F.col("l")[c].alias(c) for c in value_cols])
+
+
+def update_keyed_state(
+    spark,
+    root: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    value_cols: Sequence[str],
+    order_cols: Sequence[str],
+    batch_id: int,
+    buckets: int = 64,
+):
+    """Apply one batch of keyed changes (``keys``, ``value_cols``, ``op``,
+    ``order_cols``) to a state table kept under ``root/state`` and return
+    ``(previous, current)``: the live rows of the touched keys before and
+    after the batch.
+
+    Per key the change latest in ``order_cols`` wins, also against the
+    stored version, so late arrivals are placed correctly.  State rows are
+    written per batch id and key bucket; a batch reads only the buckets it
+    touches and only earlier batches, so a replayed batch recomputes the
+    same rows."""
+    state_path = os.path.join(root, "state")
+    ordc = F.struct(*[F.col(c) for c in order_cols])
+    ch = changes.select(*keys, *value_cols, "op", ordc.alias("ord")).withColumn(
+        "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    )
+    last = ch.groupBy(*keys, "bucket").agg(F.max_by(F.struct("op", *value_cols, "ord"), F.col("ord")).alias("l"))
+    last = last.select(*keys, "bucket", "l.*").persist()
+    touched = [r[0] for r in last.select("bucket").distinct().collect()]
+    if not touched:
+        last.unpersist()
+        return None, last.select(*keys, *value_cols).limit(0)
+    prev = None
+    if _exists(spark, state_path):
+        stored = spark.read.parquet(state_path).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+        latest = stored.groupBy(*keys, "bucket").agg(F.max_by(F.struct("op", *value_cols, "ord"), F.col("batch_id")).alias("l"))
+        prev = latest.select(*keys, "bucket", "l.*").join(last.select(*keys), list(keys))
+    merged = last if prev is None else last.unionByName(prev)
+    new = merged.groupBy(*keys, "bucket").agg(F.max_by(F.struct("op", *value_cols, "ord"), F.col("ord")).alias("l")).select(
+        *keys, "bucket", "l.*"
+    )
+    new.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(state_path, f"batch_id={batch_id}"))
+    last.unpersist()
+    written = spark.read.parquet(os.path.join(state_path, f"batch_id={batch_id}"))
+
+    def live(df: DataFrame) -> DataFrame:
+        return df.where(F.col("op") != "delete").select(*keys, *value_cols)
+
+    return (live(prev) if prev is not None else None), live(written)
+
+
+def _exists(spark, path: str) -> bool:
+    from tidemark.streaming.sources import _is_dir
+
+    return _is_dir(spark, path)
