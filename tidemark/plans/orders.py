@@ -268,10 +268,27 @@ def order_pay_timeout(spark: SparkSession, table_dir: str, limit_minutes: int =
         "offset",
         "pos",
     ).where(F.col("kind").isNotNull() & F.col("order_id").isNotNull() & F.col("change_time").isNotNull())
-    # A pay at the same instant as a create sorts before it, so only strictly
-    # later pays follow a create.
-    w = Window.partitionBy("order_id").orderBy("change_time", "kind", "partition", "offset", "pos").rowsBetween(1, Window.unboundedFollowing)
-    nxt = ev.withColumn("next_pay", F.min(F.when(F.col("kind") == 0, F.col("change_time"))).over(w))
+    # Forward order is (time, kind, partition, offset, pos) with pays (kind 0)
+    # before creates at the same instant, so only strictly later pays follow
+    # a create.  The first later pay is an exclusive running minimum over
+    # the reversed order, run through the bucketed scan so an order with a
+    # long history is not sorted in one task.
+    rev = ev.select(
+        "*",
+        (-F.unix_micros("change_time")).alias("_nt"),
+        (-F.col("kind")).alias("_nk"),
+        (-F.col("partition")).alias("_np"),
+        (-F.col("offset")).alias("_no"),
+        (-F.col("pos")).alias("_nq"),
+    )
+    nxt = scan(
+        rev,
+        ["order_id"],
+        ["_nt", "_nk", "_np", "_no", "_nq"],
+        bucket=F.floor(F.col("_nt") / F.lit(3600 * 1_000_000)).cast("bigint"),
+        running={"next_pay": ("min", F.when(F.col("kind") == 0, F.col("change_time")))},
+        exclusive=True,
+    )
     creates = nxt.where(F.col("kind") == 1)
     paid = F.col("next_pay").isNotNull() & (
         F.unix_micros("next_pay") - F.unix_micros("change_time") < limit_minutes * 60 * 1_000_000
