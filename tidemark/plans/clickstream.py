@@ -448,3 +448,28 @@ def action_member_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     a = actions(spark, table_dir).select("guid", "ts", "event_id")
     m = load(spark, table_dir, "members").select(F.col("user_id").alias("guid"), "gender", "age")
     return a.join(m, "guid").select("guid", "ts", "event_id", "gender", "age")
+
+
+def session_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per UTC day and entry page of a session (its first event in event
+    order), the sessions, those that submitted an order and those that paid,
+    with both rates.  One aggregate per session, combined map-side, then one
+    per (day, entry page)."""
+    a = actions(spark, table_dir, with_position=True)
+    first = F.struct(*[F.col(c) for c in CLICK_ORDER], F.col("page_id"))
+    s = a.groupBy("session_id").agg(
+        F.min(first).alias("f"),
+        F.max((F.col("event_id") == "submit_order").cast("int")).alias("ordered"),
+        F.max((F.col("event_id") == "pay").cast("int")).alias("paid"),
+    )
+    day = F.to_date(F.to_utc_timestamp(F.col("f.ts"), F.current_timezone()))
+    g = s.groupBy(day.alias("day"), F.col("f.page_id").alias("entry_page")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("ordered").cast("bigint").alias("ordering"),
+        F.sum("paid").cast("bigint").alias("paying"),
+    )
+    return g.select(
+        "day", "entry_page", "sessions", "ordering", "paying",
+        (F.col("ordering") / F.col("sessions")).alias("order_rate"),
+        (F.col("paying") / F.col("sessions")).alias("pay_rate"),
+    )

@@ -273,3 +273,15 @@ ACTION_MEMBER_LOOKUP_SQL = """
 SELECT a.guid, make_timestamp(epoch_us(a.ts)) AS ts, a.event_id, m.gender, m.age
 FROM user_actions a JOIN members m ON a.guid = m.user_id
 """
+
+SESSION_CONVERSION_SQL = """
+WITH s AS (
+  SELECT session_id, arg_min_null(page_id, (epoch_us(ts), epoch_us(recv_ts))) AS entry_page,
+         CAST(make_timestamp(min(epoch_us(ts))) AS DATE) AS day,
+         max(CASE WHEN event_id = 'submit_order' THEN 1 ELSE 0 END) AS ordered,
+         max(CASE WHEN event_id = 'pay' THEN 1 ELSE 0 END) AS paid
+  FROM user_actions GROUP BY session_id)
+SELECT day, entry_page, count(*) AS sessions, CAST(sum(ordered) AS BIGINT) AS ordering, CAST(sum(paid) AS BIGINT) AS paying,
+       sum(ordered) / count(*) AS order_rate, sum(paid) / count(*) AS pay_rate
+FROM s GROUP BY day, entry_page
+"""

@@ -442,3 +442,26 @@ def city_order_window(spark: SparkSession, table_dir: str, size_seconds: int = 6
         F.col("money").cast("decimal(18,2)").alias("money"),
         F.col("order_count").cast("bigint").alias("order_count"),
     )
+
+
+# Order statuses in the shop database.
+STATUS_NAMES = {1: "created", 2: "paid", 3: "shipped", 4: "done", 5: "cancelled"}
+
+
+def order_status_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per UTC day of change time, the distinct orders whose logged image
+    reached each status, with pay and completion rates against creations.
+    Distinct counts per (day, status) combine map-side."""
+    from tidemark.plans.warehouse import order_changes
+
+    ch = order_changes(spark, table_dir, ops=("insert", "update")).where(F.col("status").isNotNull())
+    day = F.to_date(F.to_utc_timestamp("change_time", F.current_timezone()))
+    per = ch.groupBy(day.alias("day")).agg(
+        *[F.countDistinct(F.when(F.col("status") == k, F.col("order_id"))).alias(v) for k, v in STATUS_NAMES.items()]
+    )
+    return per.select(
+        "day",
+        *STATUS_NAMES.values(),
+        F.try_divide(F.col("paid"), F.col("created")).cast("double").alias("pay_rate"),
+        F.try_divide(F.col("done"), F.col("created")).cast("double").alias("done_rate"),
+    )

@@ -263,3 +263,26 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS win
 FROM w GROUP BY ws, city_id, city, province
 """
 )
+
+ORDER_STATUS_FUNNEL_SQL = (
+    "WITH "
+    + CHANGES_CTE
+    + """,
+o AS (
+  SELECT TRY_CAST(row['order_id'] AS BIGINT) AS order_id, TRY_CAST(row['status'] AS INTEGER) AS status,
+         CAST(change_time AS DATE) AS day
+  FROM changes WHERE db = 'shopdb' AND table_name = 'trade_orders' AND op IN ('insert', 'update')
+    AND TRY_CAST(row['order_id'] AS BIGINT) IS NOT NULL AND TRY_CAST(row['status'] AS INTEGER) IS NOT NULL),
+d AS (
+  SELECT day,
+    count(DISTINCT order_id) FILTER (WHERE status = 1) AS created,
+    count(DISTINCT order_id) FILTER (WHERE status = 2) AS paid,
+    count(DISTINCT order_id) FILTER (WHERE status = 3) AS shipped,
+    count(DISTINCT order_id) FILTER (WHERE status = 4) AS done,
+    count(DISTINCT order_id) FILTER (WHERE status = 5) AS cancelled
+  FROM o GROUP BY day)
+SELECT *, CASE WHEN created > 0 THEN paid / created END AS pay_rate,
+          CASE WHEN created > 0 THEN done / created END AS done_rate
+FROM d
+"""
+)
