@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def _cell(cols: Sequence[str], size: int) -> list:
     return [F.floor(F.col(c) / F.lit(size)).cast("bigint") for c in cols]
@@ -70,6 +72,7 @@ def nearest(
         *[F.col(c).cast("bigint").alias(f"_q{i}") for i, c in enumerate(features)],
         *[x.alias(f"_qc{i}") for i, x in enumerate(_cell(features, size))],
     )
+    checkpoint_root(queries.sparkSession)
     done = []
     radius = 1
     while True:
@@ -88,7 +91,9 @@ def nearest(
         done.append(final.select(F.col("_qid").alias(qid), F.col("_b.p").alias(payload), F.col("_b.i").alias("nearest_id"), F.col("_b.d").cast("bigint").alias("dist")))
         if last:
             break
-        pending = res.where(F.col("_b").isNull() | (F.col("_b.d") >= F.lit(bound))).select(*pending.columns)
+        # a reliable checkpoint in the shared checkpoint folder cuts the
+        # lineage, so later rounds do not recompute earlier joins
+        pending = res.where(F.col("_b").isNull() | (F.col("_b.d") >= F.lit(bound))).select(*pending.columns).checkpoint()
         if pending.limit(1).count() == 0:
             break
         radius = min(full_radius, radius * 2 + 1)

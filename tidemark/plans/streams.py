@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tidemark.functions.columns import utc_to_text
 from tidemark.operators import cdc
 from tidemark.operators.sequence import scan
 from tidemark.plans.clickstream import repeat_event_counts
@@ -254,9 +253,9 @@ def scored_winner_per_gender(spark: SparkSession, table_dir: str, out: str | Non
     j = rows.join(m, "guid", "left")
     j.where(F.col("gender").isNull()).write.mode("errorifexists").parquet(os.path.join(out, "misses"))
     best = j.where(F.col("gender").isNotNull()).groupBy("gender").agg(
-        F.max_by(
+        F.min_by(
             F.struct("guid", "event_id", "idx", "score"),
-            F.struct("score", (-F.col("guid")).alias("g"), F.lit(0).alias("_")),
+            F.struct((-F.col("score")).alias("s"), "guid", "event_id", "idx"),
         ).alias("w")
     )
     return best.select("gender", "w.guid", "w.event_id", "w.idx", "w.score")
