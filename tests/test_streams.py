@@ -214,3 +214,36 @@ def test_updating_results_from_change_stream(spark, split_log_dir):
         got = stream_fn(spark, split_log_dir, max_files_per_trigger=1)
         want = batch_fn(spark, split_log_dir)
         assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__
+
+
+def test_incremental_aggregates_equal_batch(spark, split_dir):
+    from tidemark.plans import clickstream
+
+    for stream_fn, batch_fn in [
+        (st.user_hourly_counts_stream, clickstream.user_hourly_counts),
+        (st.page_pv_uv_stream, clickstream.page_pv_uv),
+        (st.window_uv_stream, clickstream.window_uv),
+        (st.arrival_time_counts_stream, clickstream.arrival_time_counts),
+        (st.page_cart_hop_stream, clickstream.page_cart_hop),
+    ]:
+        got = stream_fn(spark, split_dir, max_files_per_trigger=2)
+        want = batch_fn(spark, split_dir)
+        assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__
+
+
+def test_updating_left_join_ends_without_stale_rows(spark, data_root):
+    """Receipts arrive in several files before and after their orders."""
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import orders
+
+    src = os.path.join(data_root, "sf0.01")
+    d = tempfile.mkdtemp(prefix="tidemark-lj-")
+    o = load(spark, src, "trade_orders")
+    p = load(spark, src, "payments")
+    for i in range(3):
+        o.where(F.pmod("order_id", F.lit(3)) == i).coalesce(1).write.mode("append").parquet(os.path.join(d, "trade_orders.parquet"))
+        p.where(F.pmod("order_id", F.lit(3)) == (i + 1) % 3).coalesce(1).write.mode("append").parquet(os.path.join(d, "payments.parquet"))
+    got = st.order_receipt_left_join_stream(spark, d, max_files_per_trigger=1)
+    want = orders.order_receipt_left_join(spark, d)
+    assert bag(got, want.columns) == bag(want, want.columns)

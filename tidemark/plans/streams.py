@@ -667,3 +667,111 @@ def district_count_changelog_stream(
 
     run_to_end(ins.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
     return spark.read.parquet(os.path.join(out, "changelog")).select("area_id", "seq", "op", "order_count")
+
+
+# ------------------------------------------------ incremental aggregates
+
+
+def _partials(spark: SparkSession, table_dir: str, out: str, partial, max_files_per_trigger: int | None) -> DataFrame:
+    from tidemark.streaming.sinks import partial_aggregate_stream
+
+    s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
+    run_to_end(partial_aggregate_stream(s, out, partial))
+    return spark.read.parquet(os.path.join(out, "partials"))
+
+
+def user_hourly_counts_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events per user per hour over a stream; counts per micro-batch are
+    summed at read, so late rows still count."""
+    from tidemark.operators.windows import tumble
+
+    out = out or scratch_path(spark, "hourly_counts")
+
+    def partial(b: DataFrame) -> DataFrame:
+        return tumble(b, "ts", 3600).groupBy("window_start", "window_end", "guid").agg(F.count(F.lit(1)).alias("n"))
+
+    p = _partials(spark, table_dir, out, partial, max_files_per_trigger)
+    return p.groupBy("window_start", "window_end", "guid").agg(F.sum("n").cast("bigint").alias("n_events"))
+
+
+def page_pv_uv_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Page views and exact distinct visitors per page over a stream: each
+    batch stores views per (page, visitor); readers sum views and count
+    visitors."""
+    out = out or scratch_path(spark, "page_pv_uv")
+
+    def partial(b: DataFrame) -> DataFrame:
+        return b.where(F.col("page_id").isNotNull()).groupBy("page_id", "guid").agg(F.count(F.lit(1)).alias("n"))
+
+    p = _partials(spark, table_dir, out, partial, max_files_per_trigger)
+    per_user = p.groupBy("page_id", "guid").agg(F.sum("n").alias("n"))
+    return per_user.groupBy("page_id").agg(F.sum("n").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv"))
+
+
+def window_uv_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Views and exact distinct visitors per 10-second window over a stream."""
+    from tidemark.operators.windows import tumble
+
+    out = out or scratch_path(spark, "window_uv")
+
+    def partial(b: DataFrame) -> DataFrame:
+        return tumble(b, "ts", 10).groupBy("window_start", "window_end", "guid").agg(F.count(F.lit(1)).alias("n"))
+
+    p = _partials(spark, table_dir, out, partial, max_files_per_trigger)
+    per_user = p.groupBy("window_start", "window_end", "guid").agg(F.sum("n").alias("n"))
+    return per_user.groupBy("window_start", "window_end").agg(F.sum("n").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv"))
+
+
+def arrival_time_counts_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events per type per minute of arrival time over a stream."""
+    from tidemark.operators.windows import tumble
+
+    out = out or scratch_path(spark, "arrival_counts")
+
+    def partial(b: DataFrame) -> DataFrame:
+        return tumble(b, "recv_ts", 60).groupBy("window_start", "window_end", "event_id").agg(F.count(F.lit(1)).alias("n"))
+
+    p = _partials(spark, table_dir, out, partial, max_files_per_trigger)
+    return p.groupBy("window_start", "window_end", "event_id").agg(F.sum("n").cast("bigint").alias("n_events"))
+
+
+def page_cart_hop_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add-to-cart counts and dwell per page over sliding windows, as a
+    stream: batches store pane totals; readers spread panes into windows."""
+    from tidemark.functions.columns import window_start
+    from tidemark.operators.windows import shift
+
+    out = out or scratch_path(spark, "cart_hop")
+
+    def partial(b: DataFrame) -> DataFrame:
+        c = b.where((F.col("event_id") == "add_cart") & F.col("page_id").isNotNull())
+        return c.groupBy("page_id", window_start("ts", 10).alias("pane")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("s"), F.count("duration_ms").alias("d")
+        )
+
+    p = _partials(spark, table_dir, out, partial, max_files_per_trigger)
+    spread = p.select("*", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("_k")).withColumn(
+        "window_start", shift(F.col("pane"), -F.col("_k") * 10)
+    )
+    w = spread.groupBy("window_start", "page_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("d").alias("d"))
+    return w.select(
+        "window_start",
+        shift(F.col("window_start"), 30).alias("window_end"),
+        "page_id",
+        F.col("n").cast("bigint").alias("n_events"),
+        F.col("s").cast("bigint").alias("total_ms"),
+        (F.col("s") / F.col("d")).alias("avg_ms"),
+    )
+
+
+def order_receipt_left_join_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Orders left-joined to provider receipts as both arrive; a
+    null-padded order row is replaced when its receipt comes."""
+    from tidemark.streaming.changelog import updating_left_join
+
+    out = out or scratch_path(spark, "order_receipts")
+    o = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).select("order_id", "total_money")
+    p = table_stream(spark, table_dir, "payments", max_files_per_trigger).select("order_id", "txn_id", "amount", "paid_at")
+    return updating_left_join(spark, o, p, "order_id", out, os.path.join(out, "checkpoint"))

@@ -121,3 +121,65 @@ def _exists(spark, path: str) -> bool:
     from tidemark.streaming.sources import _is_dir
 
     return _is_dir(spark, path)
+
+
+def updating_left_join(
+    spark,
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    out: str,
+    checkpoint: str,
+    buckets: int = 64,
+) -> DataFrame:
+    """Left join of two streams whose result is kept right as rows arrive:
+    a left row first appears null-padded and is replaced once a matching
+    right row arrives.  Both sides are appended to key-bucketed logs; each
+    micro-batch re-joins only the keys it touched and writes their complete
+    result rows; a reader keeps, per key, the rows of the latest batch that
+    touched it."""
+    lcols = [c for c in left.columns if c != key]
+    rcols = [c for c in right.columns if c != key]
+    tagged = left.select(
+        F.lit(0).alias("_side"), key, *[F.col(c) for c in lcols], *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols]
+    ).unionByName(
+        right.select(
+            F.lit(1).alias("_side"), key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *[F.col(c) for c in rcols]
+        )
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        b = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).persist()
+        touched = [r[0] for r in b.select("bucket").distinct().collect()]
+        if not touched:
+            b.unpersist()
+            return
+        b.where("_side = 0").select(key, *lcols, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            batch_path(out, "left", batch_id)
+        )
+        b.where("_side = 1").select(key, *rcols, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            batch_path(out, "right", batch_id)
+        )
+        keys = b.select(key).distinct()
+        b.unpersist()
+
+        def side(name: str, cols) -> DataFrame:
+            d = spark.read.parquet(os.path.join(out, name))
+            return d.where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)).select(key, *cols)
+
+        lrows = side("left", lcols).join(keys, key)
+        rrows = side("right", rcols).join(keys, key)
+        lrows.join(rrows, key, "left").withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).write.mode(
+            "overwrite"
+        ).parquet(batch_path(out, "result", batch_id))
+        # keys touched by the batch but with no left row yet: nothing to show
+        keys.write.mode("overwrite").parquet(batch_path(out, "touched", batch_id))
+
+    q = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    touched = spark.read.parquet(os.path.join(out, "touched"))
+    latest = touched.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    result = spark.read.parquet(os.path.join(out, "result"))
+    return result.join(latest, [key, "batch_id"]).select(key, *lcols, *rcols)

@@ -97,3 +97,24 @@ def has_marker(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> bo
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, marker))
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def partial_aggregate_stream(
+    stream: DataFrame,
+    out: str,
+    partial: Callable[[DataFrame], DataFrame],
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Apply ``partial`` (a decomposable aggregate: counts, sums, extremes,
+    or distinct keys) to every micro-batch and write the partial rows into
+    ``out/partials/batch_id=N`` with overwrite.  No row is ever dropped as
+    late: a late row simply lands in a later batch's partials, and readers
+    merge all partials.  A replayed batch replaces its own partials."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(os.path.join(out, "partials", f"batch_id={batch_id}"))
+
+    w = stream.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
