@@ -247,3 +247,14 @@ def test_updating_left_join_ends_without_stale_rows(spark, data_root):
     got = st.order_receipt_left_join_stream(spark, d, max_files_per_trigger=1)
     want = orders.order_receipt_left_join(spark, d)
     assert bag(got, want.columns) == bag(want, want.columns)
+
+
+def test_member_ranking_stream_equals_batch(spark, split_log_dir):
+    from tidemark.plans import orders
+
+    got = st.members_top3_by_age_stream(spark, split_log_dir, max_files_per_trigger=1)
+    want = orders.members_top3_by_age(spark, split_log_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)
+    got = st.oldest_odd_age_by_gender_stream(spark, split_log_dir, max_files_per_trigger=1)
+    want = orders.oldest_odd_age_by_gender(spark, split_log_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)

@@ -775,3 +775,74 @@ def order_receipt_left_join_stream(
     o = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).select("order_id", "total_money")
     p = table_stream(spark, table_dir, "payments", max_files_per_trigger).select("order_id", "txn_id", "amount", "paid_at")
     return updating_left_join(spark, o, p, "order_id", out, os.path.join(out, "checkpoint"))
+
+
+def members_top3_by_age_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 3, max_files_per_trigger: int | None = None, buckets: int = 64
+) -> DataFrame:
+    """The n oldest members per gender, kept as member updates stream in.
+
+    Member rows live in a key-bucketed state; each batch applies its field
+    updates to the previous rows of the members it touched, then re-ranks
+    the genders those members left or entered, writing upserts for (gender,
+    rank) and deletes for ranks no longer filled, so a member who leaves
+    the top n leaves the result.  Re-ranking a gender scans that gender's
+    current members with a partial top-n limit per task."""
+    from tidemark.plans.warehouse import MEMBER_TYPES
+    from tidemark.streaming.changelog import batch_path, current_ranks, rerank_touched
+
+    out = out or scratch_path(spark, "members_top")
+    cols = list(MEMBER_TYPES)
+    value_cols = ["user_id", "age"]
+    order = [F.col("age").desc(), F.col("user_id")]
+    fields = {k: v for k, v in MEMBER_TYPES.items() if k != "user_id"}
+
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+
+    def state(upto: int, touched: list[int] | None = None) -> DataFrame:
+        d = spark.read.parquet(os.path.join(out, "state")).where(F.col("batch_id") <= upto)
+        if touched is not None:
+            d = d.where(F.col("bucket").isin(touched))
+        last = d.groupBy("user_id").agg(F.max_by(F.struct(*cols[1:]), F.col("batch_id")).alias("l"))
+        return last.select("user_id", "l.*")
+
+    def ranked_input(df: DataFrame) -> DataFrame:
+        return df.where(F.col("gender").isNotNull() & F.col("age").isNotNull())
+
+    snap = load(spark, table_dir, "members").select(*cols)
+    bucketed(snap).write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", -1))
+    rerank_touched(ranked_input(snap), None, "gender", order, n, value_cols).write.mode("overwrite").parquet(batch_path(out, "ranks", -1))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        upd = batch.select("row", *cdc.CHANGE_ORDER).persist()
+        users = upd.select(F.col("row")["user_id"].try_cast("bigint").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+        users = bucketed(users).persist()
+        touched = [r[0] for r in users.select("bucket").distinct().collect()]
+        if not touched:
+            upd.unpersist()
+            users.unpersist()
+            return
+        before = state(batch_id - 1, touched).join(users.select("user_id"), "user_id").persist()
+        after = cdc.apply_field_updates(before, upd, "user_id", fields)
+        bucketed(after).write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", batch_id))
+        genders = before.select("gender").unionByName(after.select("gender")).where(F.col("gender").isNotNull()).distinct()
+        current = ranked_input(state(batch_id)).join(genders, "gender")
+        prev = current_ranks(spark.read.parquet(os.path.join(out, "ranks")).where(F.col("batch_id") < batch_id), "gender", value_cols)
+        rerank_touched(current, prev.join(genders, "gender"), "gender", order, n, value_cols).write.mode("overwrite").parquet(
+            batch_path(out, "ranks", batch_id)
+        )
+        before.unpersist()
+        upd.unpersist()
+        users.unpersist()
+
+    chg = cdc.table_changes(redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger)), "members", ["update"])
+    run_to_end(chg.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
+    return current_ranks(spark.read.parquet(os.path.join(out, "ranks")), "gender", value_cols).select("gender", "rank", "user_id", "age")
+
+
+def oldest_odd_age_by_gender_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Chained views over the maintained top three: odd ages only, then the
+    highest per gender; rows that leave the top three leave this result."""
+    top = members_top3_by_age_stream(spark, table_dir, out=out, max_files_per_trigger=max_files_per_trigger)
+    return top.where(F.col("age") % 2 == 1).groupBy("gender").agg(F.max("age").alias("max_age"))
