@@ -14,6 +14,7 @@ CASES = [
     (w.cdc_route_apply, q.CDC_ROUTE_APPLY_SQL),
     (w.member_profile_upsert, q.MEMBER_PROFILE_UPSERT_SQL),
     (w.binlog_decode, q.BINLOG_DECODE_SQL),
+    (w.binlog_quarantine, q.BINLOG_QUARANTINE_SQL),
 ]
 
 

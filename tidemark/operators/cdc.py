@@ -35,28 +35,22 @@ CHANGE_ORDER = ["change_time", "partition", "offset", "pos"]
 
 
 def _parsed(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    text = utf8("value")
+    # One parse per message.  Text that is not a complete JSON object (or
+    # whose fields have the wrong types) parses to an all-null envelope.
     return (messages(log) if dedupe else log).select(
-        "partition",
-        "offset",
-        "value",
-        F.from_json(text, ENVELOPE).alias("env"),
-        F.json_object_keys(text).isNotNull().alias("is_object"),
+        "partition", "offset", "value", F.from_json(utf8("value"), ENVELOPE).alias("env")
     )
 
 
-def _is_bad(env: Column, is_object: Column) -> Column:
-    return (
-        env.isNull()
-        | ~is_object
-        | (~F.coalesce(env["isDdl"], F.lit(False)) & env["data"].isNull())
-    )
+def _is_bad(env: Column) -> Column:
+    """Null value, not a JSON object, or no data array on a non-DDL message."""
+    return env.isNull() | (~F.coalesce(env["isDdl"], F.lit(False)) & env["data"].isNull())
 
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with their partition, offset and raw value."""
     p = _parsed(log)
-    return p.where(_is_bad(F.col("env"), F.col("is_object"))).select("partition", "offset", "value")
+    return p.where(_is_bad(F.col("env"))).select("partition", "offset", "value")
 
 
 def flatten(log: DataFrame, keep_old: bool = False, dedupe: bool = True) -> DataFrame:
@@ -68,7 +62,7 @@ def flatten(log: DataFrame, keep_old: bool = False, dedupe: bool = True) -> Data
     """
     p = _parsed(log, dedupe)
     env = F.col("env")
-    good = p.where(~_is_bad(env, F.col("is_object")) & ~F.coalesce(env["isDdl"], F.lit(False)))
+    good = p.where(~_is_bad(env) & ~F.coalesce(env["isDdl"], F.lit(False)))
     exploded = good.select("partition", "offset", "env", F.posexplode(env["data"]).alias("pos", "elem"))
     cols = [
         "partition",

@@ -216,3 +216,11 @@ SELECT "partition", "offset", make_timestamp(epoch_us(msg_time)) AS msg_time,
      lambda x: {'key': x[1].key, 'value': decode(x[1].value)}), [])) AS headers
 FROM p
 """
+
+BINLOG_QUARANTINE_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM order_binlog),
+p AS (SELECT *, try_cast(decode(value) AS JSON) AS j FROM msgs)
+SELECT "partition", "offset", value FROM p
+WHERE value IS NULL OR j IS NULL OR json_type(j) <> 'OBJECT'
+   OR (NOT coalesce(try_cast(j->>'isDdl' AS BOOLEAN), false) AND coalesce(json_type(j->'data'), 'NULL') <> 'ARRAY')
+"""
