@@ -258,3 +258,15 @@ def test_member_ranking_stream_equals_batch(spark, split_log_dir):
     got = st.oldest_odd_age_by_gender_stream(spark, split_log_dir, max_files_per_trigger=1)
     want = orders.oldest_odd_age_by_gender(spark, split_log_dir)
     assert bag(got, want.columns) == bag(want, want.columns)
+
+
+def test_native_watermarked_window_summary(spark, split_dir):
+    from tidemark.plans import clickstream
+    from tidemark.streaming.sinks import compact_latest
+
+    out = tempfile.mkdtemp(prefix="tidemark-ws-")
+    got = st.window_summary_stream(spark, split_dir, out=out, max_files_per_trigger=2)
+    want = clickstream.window_summary(spark, split_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)
+    compacted = compact_latest(spark, os.path.join(out, "updates"), ["guid", "window_start"], os.path.join(out, "compact"))
+    assert compacted.count() == want.count()

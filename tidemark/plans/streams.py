@@ -846,3 +846,30 @@ def oldest_odd_age_by_gender_stream(spark: SparkSession, table_dir: str, out: st
     highest per gender; rows that leave the top three leave this result."""
     top = members_top3_by_age_stream(spark, table_dir, out=out, max_files_per_trigger=max_files_per_trigger)
     return top.where(F.col("age") % 2 == 1).groupBy("gender").agg(F.max("age").alias("max_age"))
+
+
+def window_summary_stream(
+    spark: SparkSession, table_dir: str, out: str | None = None, lateness: str = "1 day", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per-user 10-second window summary with Spark's own streaming
+    aggregation: an event-time watermark (``lateness`` behind the latest
+    event) bounds the window state, update mode emits changed windows each
+    micro-batch, and the sink upserts them by (user, window)."""
+    from pyspark.sql.functions import window
+
+    out = out or scratch_path(spark, "window_summary")
+    s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
+    agg = (
+        s.withWatermark("ts", lateness)
+        .groupBy("guid", window("ts", "10 seconds"))
+        .agg(F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .select("guid", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_events", "first_ts", "last_ts")
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, "updates", f"batch_id={batch_id}"))
+
+    q = agg.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    log = spark.read.parquet(os.path.join(out, "updates"))
+    return latest_per_key(log, ["guid", "window_start"], []).select("guid", "window_start", "window_end", "n_events", "first_ts", "last_ts")

@@ -118,3 +118,12 @@ def partial_aggregate_stream(
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def compact_latest(spark: SparkSession, log_path: str, keys: list[str], out_path: str, order: list[str] | None = None) -> DataFrame:
+    """Rewrite a batch-keyed log as one folder holding only the latest row
+    per key (by batch id, then ``order``), so later reads stay short; the
+    compacted folder can be read in place of the batches it covers."""
+    log = spark.read.parquet(log_path)
+    latest_per_key(log, keys, order or []).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
