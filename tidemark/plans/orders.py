@@ -465,3 +465,22 @@ def order_status_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
         F.try_divide(F.col("paid"), F.col("created")).cast("double").alias("pay_rate"),
         F.try_divide(F.col("done"), F.col("created")).cast("double").alias("done_rate"),
     )
+
+
+def normalized_channel(c):
+    """Payment channel names compared without case or spaces."""
+    return F.lower(F.regexp_replace(c, r"\s+", ""))
+
+
+def late_receipt_report(spark: SparkSession, table_dir: str, threshold_seconds: int = 60) -> DataFrame:
+    """Per normalized channel, the unique receipts, those received more
+    than ``threshold_seconds`` after payment, the share that is late and the
+    longest lag in seconds."""
+    r = unique_receipts(spark, table_dir)
+    lag = (F.unix_micros("received_at") - F.unix_micros("paid_at")) / F.lit(1_000_000)
+    g = r.groupBy(normalized_channel(F.col("channel")).alias("channel")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.sum((lag > threshold_seconds).cast("int")).cast("bigint").alias("late"),
+        F.max(lag).alias("max_lag_s"),
+    )
+    return g.select("channel", "receipts", "late", (F.col("late") / F.col("receipts")).alias("late_share"), "max_lag_s")

@@ -286,3 +286,15 @@ SELECT *, CASE WHEN created > 0 THEN paid / created END AS pay_rate,
 FROM d
 """
 )
+
+LATE_RECEIPT_REPORT_SQL = (
+    "WITH "
+    + UNIQUE_RECEIPTS_CTE
+    + r""",
+l AS (SELECT lower(regexp_replace(channel, '\s+', '', 'g')) AS channel,
+             (epoch_us(received_at) - epoch_us(paid_at)) / 1000000 AS lag FROM receipts)
+SELECT channel, count(*) AS receipts, CAST(sum(CASE WHEN lag > 60 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       sum(CASE WHEN lag > 60 THEN 1 ELSE 0 END) / count(*) AS late_share, max(lag) AS max_lag_s
+FROM l GROUP BY channel
+"""
+)
