@@ -37,9 +37,11 @@ CHANGE_ORDER = ["change_time", "partition", "offset", "pos"]
 def _parsed(log: DataFrame, dedupe: bool = True) -> DataFrame:
     # One parse per message.  Text that is not a complete JSON object (or
     # whose fields have the wrong types) parses to an all-null envelope.
-    return (messages(log) if dedupe else log).select(
-        "partition", "offset", "value", F.from_json(utf8("value"), ENVELOPE).alias("env")
-    )
+    # The parse sits in a one-row generator: filters on its fields then stay
+    # above it instead of being pushed below with the parse copied into each
+    # condition, so every message is parsed once.
+    one = F.array(F.struct(F.from_json(utf8("value"), ENVELOPE).alias("env")))
+    return (messages(log) if dedupe else log).select("partition", "offset", "value", F.inline(one))
 
 
 def _is_bad(env: Column) -> Column:

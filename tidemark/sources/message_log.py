@@ -46,8 +46,12 @@ ENVELOPE_FIELDS = "database string, table string, type string, es bigint, id big
 
 def decode(log: DataFrame) -> DataFrame:
     """Key, value envelope fields and headers as columns, one row per message."""
-    env = F.from_json(utf8("value"), ENVELOPE_FIELDS)
-    return messages(log).select(
+    # parsed once, in a one-row generator, so field extraction does not
+    # repeat the parse per field
+    one = F.array(F.struct(F.from_json(utf8("value"), ENVELOPE_FIELDS).alias("env")))
+    parsed = messages(log).select("partition", "offset", "msg_time", "key", "headers", F.inline(one))
+    env = F.col("env")
+    return parsed.select(
         "partition",
         "offset",
         "msg_time",
