@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import window_start
+from tidemark.functions.udfs import ship_package
 from tidemark.operators.sequence import BUCKET, scan, with_context
 from tidemark.operators.timers import per_segment, periodic_fires, reminder_fires, segments
 from tidemark.operators.windows import shift
@@ -296,6 +297,7 @@ def periodic_user_count(spark: SparkSession, table_dir: str, delay_seconds: int
     whose rows all fall within one delay of its first row fires once, at
     first + delay, counting every row so far; that is an aggregate.  Only
     longer bursts run the chain in pandas, many segments per call."""
+    ship_package()
     delay = delay_seconds * US
     a = actions(spark, table_dir).select("guid", *CLICK_ORDER)
     seg = segments(a, ["guid"], CLICK_ORDER, delay_seconds, row_number="_rn").select(
@@ -324,6 +326,7 @@ def payment_reminder(spark: SparkSession, table_dir: str, delay_seconds: int = 3
     sequence splits into independent segments.  In a segment without any
     payment every reminder fires (no Python); the others replay the
     cancel-the-latest rule in pandas, many segments per call."""
+    ship_package()
     delay = delay_seconds * US
     a = actions(spark, table_dir).where(F.col("event_id").isin("submit_order", "pay")).select("guid", "event_id", *CLICK_ORDER)
     seg = segments(a, ["guid"], CLICK_ORDER, delay_seconds, row_number="seq").select(
