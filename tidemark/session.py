@@ -75,3 +75,11 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy (a reliable checkpoint, never a local one): later jobs
+    over it neither recompute its plan nor depend on lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
