@@ -122,14 +122,20 @@ def actions_partition_commit(
         mark = spark.read.parquet(progress).agg(F.max("mark")).first()[0]
         if mark is None:
             return
-        known = spark.read.parquet(parts).select("dt", "hour").distinct().collect()
-        for r in known:
-            start = F.to_timestamp(F.lit(f"{r['dt']} {r['hour']:02d}:00:00 +0000"), "yyyy-MM-dd HH:mm:ss Z")
-            due = spark.range(1).select(
-                (F.unix_micros(start) + (1 + delay_hours) * 3600 * 1_000_000 <= F.unix_micros(F.lit(mark))).alias("d")
-            ).first()["d"]
-            if due:
-                mark_partition(spark, os.path.join(data, f"dt={r['dt']}", f"hour={r['hour']}"))
+        start = F.to_timestamp(
+            F.concat_ws(" ", "dt", F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit("+0000")), "yyyy-MM-dd HH Z"
+        )
+        due = (
+            spark.read.parquet(parts)
+            .select("dt", "hour")
+            .distinct()
+            .where(F.unix_micros(start) + (1 + delay_hours) * 3600 * 1_000_000 <= F.unix_micros(F.lit(mark)))
+            .select("dt", "hour")
+            .collect()
+        )
+        # one row per hour partition: bounded by the time span, not the data
+        for r in due:
+            mark_partition(spark, os.path.join(data, f"dt={r['dt']}", f"hour={r['hour']}"))
 
     s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
     q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
