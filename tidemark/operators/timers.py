@@ -37,48 +37,63 @@ def segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], quiet_sec
     return scan(flagged, keys, order, running={"segment": ("sum", "_new")}).drop("_prev_ts", "_new")
 
 
-def per_segment(fn, pdf: pd.DataFrame, *args) -> pd.DataFrame:
-    """Run ``fn`` on every (guid, segment) of a batch of segments."""
-    parts = [fn(g, *args) for _, g in pdf.groupby(["guid", "segment"], sort=False)]
-    return pd.concat(parts, ignore_index=True) if parts else fn(pdf, *args)
+def _segment_bounds(pdf: pd.DataFrame, order: list[str]):
+    """Sort a batch of segments and return it with the start and end row of
+    every (guid, segment)."""
+    pdf = pdf.sort_values(["guid", "segment", *order], kind="stable")
+    g = pdf["guid"].to_numpy()
+    s = pdf["segment"].to_numpy()
+    cut = np.flatnonzero((g[1:] != g[:-1]) | (s[1:] != s[:-1])) + 1
+    return pdf, np.r_[0, cut], np.r_[cut, len(pdf)]
 
 
 def periodic_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    """One segment of one key, sorted by time: the first row arms a timer at
-    t + delay; when it fires, the count is the key's rows at or before the
-    fire time (``_rn`` numbers the key's rows, so the rows before the
-    segment are counted too); the next later row arms again.  End of input
-    fires what is pending."""
-    if pdf.empty:
-        return pd.DataFrame({"guid": pd.Series([], dtype="int64"), "fire_us": pd.Series([], dtype="int64"), "lifetime_count": pd.Series([], dtype="int64")})
-    t = np.sort(pdf["t"].to_numpy(dtype="int64"))
-    base = int(pdf["_rn"].min()) - 1
-    fires, counts = [], []
-    i, n = 0, len(t)
-    while i < n:
-        fire = t[i] + delay_us
-        j = int(np.searchsorted(t, fire, side="right"))
-        fires.append(fire)
-        counts.append(base + j)
-        i = j
-    return pd.DataFrame({"guid": pdf["guid"].iloc[0], "fire_us": fires, "lifetime_count": counts})
+    """Timer chains of a batch of (guid, segment) groups.  In each segment,
+    sorted by time, the first row arms a timer at t + delay; when it fires,
+    the count is the key's rows at or before the fire time (``_rn`` numbers
+    the key's rows, so rows before the segment count too); the next later
+    row arms again.  End of input fires what is pending."""
+    pdf, starts, ends = _segment_bounds(pdf, ["t"])
+    guid = pdf["guid"].to_numpy()
+    t = pdf["t"].to_numpy(dtype="int64")
+    rn = pdf["_rn"].to_numpy(dtype="int64")
+    out_g, out_f, out_c = [], [], []
+    for a, b in zip(starts, ends):
+        seg = t[a:b]
+        base = int(rn[a:b].min()) - 1
+        i = 0
+        while i < len(seg):
+            fire = int(seg[i]) + delay_us
+            j = int(np.searchsorted(seg, fire, side="right"))
+            out_g.append(guid[a])
+            out_f.append(fire)
+            out_c.append(base + j)
+            i = j
+    return pd.DataFrame(
+        {"guid": np.asarray(out_g, dtype="int64"), "fire_us": np.asarray(out_f, dtype="int64"), "lifetime_count": np.asarray(out_c, dtype="int64")}
+    )
 
 
 def reminder_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    """One segment of one key in event order: submits arm a reminder at
-    t + delay; a pay cancels the most recently armed reminder still pending
-    (fire time after the pay); the others fire."""
-    if pdf.empty:
-        return pd.DataFrame({"guid": pd.Series([], dtype="int64"), "submit_us": pd.Series([], dtype="int64")})
-    pdf = pdf.sort_values("seq")
-    pending: list[int] = []  # arm times, oldest first
-    fired: list[int] = []
-    for kind, t in zip(pdf["kind"].to_numpy(), pdf["t"].to_numpy(dtype="int64")):
-        while pending and pending[0] + delay_us <= t:
-            fired.append(pending.pop(0))
-        if kind == "submit_order":
-            pending.append(int(t))
-        elif pending:
-            pending.pop()
-    fired.extend(pending)
-    return pd.DataFrame({"guid": pdf["guid"].iloc[0], "submit_us": fired})
+    """Reminders of a batch of (guid, segment) groups, each in event order:
+    submits arm a reminder at t + delay; a pay cancels the most recently
+    armed reminder still pending (fire time after the pay); the others
+    fire."""
+    pdf, starts, ends = _segment_bounds(pdf, ["seq"])
+    guid = pdf["guid"].to_numpy()
+    kind = pdf["kind"].to_numpy()
+    t = pdf["t"].to_numpy(dtype="int64")
+    out_g, out_s = [], []
+    for a, b in zip(starts, ends):
+        pending: list[int] = []  # arm times, oldest first
+        for k in range(a, b):
+            while pending and pending[0] + delay_us <= t[k]:
+                out_g.append(guid[a])
+                out_s.append(pending.pop(0))
+            if kind[k] == "submit_order":
+                pending.append(int(t[k]))
+            elif pending:
+                pending.pop()
+        out_g.extend([guid[a]] * len(pending))
+        out_s.extend(pending)
+    return pd.DataFrame({"guid": np.asarray(out_g, dtype="int64"), "submit_us": np.asarray(out_s, dtype="int64")})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import window_start
 from tidemark.functions.udfs import ship_package
 from tidemark.operators.sequence import BUCKET, scan, with_context
-from tidemark.operators.timers import per_segment, periodic_fires, reminder_fires, segments
+from tidemark.operators.timers import periodic_fires, reminder_fires, segments
 from tidemark.operators.windows import shift
 from tidemark.sources.tables import ARRIVAL_ORDER, CLICK_ORDER, load
 
@@ -312,7 +312,7 @@ def periodic_user_count(spark: SparkSession, table_dir: str, delay_seconds: int
     long_keys = spans.where(F.col("_t1") - F.col("_t0") > delay).select("guid", "segment")
     long_rows = seg.join(long_keys, ["guid", "segment"])
     chained = long_rows.groupBy(F.pmod(F.xxhash64("guid", "segment"), F.lit(batches))).applyInPandas(
-        lambda pdf: per_segment(periodic_fires, pdf, delay), "guid bigint, fire_us bigint, lifetime_count bigint"
+        lambda pdf: periodic_fires(pdf, delay), "guid bigint, fire_us bigint, lifetime_count bigint"
     )
     out = short.unionByName(chained)
     return out.select("guid", F.timestamp_micros("fire_us").alias("fire_time"), "lifetime_count")
@@ -336,7 +336,7 @@ def payment_reminder(spark: SparkSession, table_dir: str, delay_seconds: int = 3
     plain = seg.join(pays.where(F.col("_pays") == 0), ["guid", "segment"]).select("guid", F.col("t").alias("submit_us"))
     mixed = seg.join(pays.where(F.col("_pays") > 0), ["guid", "segment"]).select(*seg.columns)
     replayed = mixed.groupBy(F.pmod(F.xxhash64("guid", "segment"), F.lit(batches))).applyInPandas(
-        lambda pdf: per_segment(reminder_fires, pdf, delay), "guid bigint, submit_us bigint"
+        lambda pdf: reminder_fires(pdf, delay), "guid bigint, submit_us bigint"
     )
     out = plain.unionByName(replayed)
     return out.select(
