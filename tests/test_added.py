@@ -40,3 +40,39 @@ def test_offset_ranges_and_resume(spark, table_dir):
     resumed = message_log.committed_resume(log, committed)
     assert resumed.where(F.col("offset") < 5).count() == 0
     assert resumed.count() == msgs.where(F.col("offset") >= 5).count()
+
+
+def test_side_outputs_and_text_tables(spark, table_dir):
+    import os
+    import tempfile
+
+    from tidemark.plans import sequences
+    from tidemark.sources import files
+
+    d = tempfile.mkdtemp(prefix="tidemark-side-")
+    df = sequences.click_then_order(spark, table_dir)
+    files.write_split(df, os.path.join(d, "outcomes"), "outcome")
+    back = spark.read.parquet(os.path.join(d, "outcomes"))
+    assert back.count() == df.count()
+    assert {r.outcome for r in back.select("outcome").distinct().collect()} <= {"matched", "timeout"}
+    counts = clickstream.search_word_count(spark, table_dir)
+    files.write_text_table(counts, os.path.join(d, "words"))
+    lines = spark.read.text(os.path.join(d, "words")).collect()
+    assert len(lines) == counts.count()
+
+
+def test_commit_offsets_then_resume(spark, table_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tidemark.sources import message_log
+    from tidemark.sources.tables import load
+
+    log = load(spark, table_dir, "order_binlog")
+    path = tempfile.mkdtemp(prefix="tidemark-offsets-")
+    first = message_log.messages(log).where(F.col("offset") < 7)
+    message_log.commit_offsets(first, path, "1")
+    rest = message_log.committed_resume(log, message_log.read_committed(spark, path))
+    assert rest.count() + first.count() == message_log.messages(log).count()
+    assert rest.join(first, ["partition", "offset"]).count() == 0

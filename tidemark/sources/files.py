@@ -120,3 +120,14 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame | str]) -> li
         df = spark.sql(body) if isinstance(body, str) else body
         df.createOrReplaceTempView(name)
     return spark.catalog.listTables()
+
+
+def write_split(df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write each value of ``column`` (a route, an outcome, a bucket) to its
+    own folder ``column=value``, in one pass over ``df``."""
+    df.write.mode(mode).format(fmt).partitionBy(column).save(path)
+
+
+def write_text_table(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Rows as delimited text lines, one file set per call."""
+    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")).write.mode("overwrite").text(path)

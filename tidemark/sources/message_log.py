@@ -123,3 +123,16 @@ def encode_json_messages(
         partition.cast("int").alias("partition"),
         hdr.alias("headers"),
     )
+
+
+def commit_offsets(consumed: DataFrame, path: str, run_id: str) -> None:
+    """Record the last consumed offset per partition under ``path`` (one
+    folder per consumer run, overwritten if the run repeats), so the next
+    read resumes after them with ``committed_resume``."""
+    last = consumed.groupBy("partition").agg(F.max("offset").alias("offset"))
+    last.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={run_id}")
+
+
+def read_committed(spark, path: str) -> DataFrame:
+    """All committed offsets, latest per partition."""
+    return spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("offset"))
