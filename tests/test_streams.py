@@ -270,3 +270,16 @@ def test_native_watermarked_window_summary(spark, split_dir):
     assert bag(got, want.columns) == bag(want, want.columns)
     compacted = compact_latest(spark, os.path.join(out, "updates"), ["guid", "window_start"], os.path.join(out, "compact"))
     assert compacted.count() == want.count()
+
+
+def test_keyed_table_streams_equal_batch(spark, split_log_dir):
+    from tidemark.plans import warehouse
+
+    for stream_fn, batch_fn in [
+        (st.area_change_apply_stream, warehouse.area_change_apply),
+        (st.cdc_route_apply_stream, warehouse.cdc_route_apply),
+        (st.member_profile_upsert_stream, warehouse.member_profile_upsert),
+    ]:
+        got = stream_fn(spark, split_log_dir, max_files_per_trigger=1)
+        want = batch_fn(spark, split_log_dir)
+        assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__

@@ -879,3 +879,67 @@ def window_summary_stream(
     run_to_end(q)
     log = spark.read.parquet(os.path.join(out, "updates"))
     return latest_per_key(log, ["guid", "window_start"], []).select("guid", "window_start", "window_end", "n_events", "first_ts", "last_ts")
+
+
+def _logged_changes_stream(spark: SparkSession, table_dir: str, out: str, select, max_files_per_trigger: int | None) -> DataFrame:
+    """Run the change stream, write ``select(changes)`` per batch id with
+    overwrite (idempotent on replay) and return everything logged."""
+    changes = redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        select(batch).write.mode("overwrite").parquet(os.path.join(out, "changes", f"batch_id={batch_id}"))
+
+    q = changes.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
+    run_to_end(q)
+    return spark.read.parquet(os.path.join(out, "changes")).drop("batch_id")
+
+
+def area_change_apply_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current area dimension from its snapshot and the area change stream."""
+    from tidemark.plans.warehouse import AREA_TYPES, typed_images
+
+    out = out or scratch_path(spark, "areas")
+
+    def select(batch: DataFrame) -> DataFrame:
+        return typed_images(cdc.table_changes(batch, "areas"), AREA_TYPES).where(F.col("area_id").isNotNull())
+
+    logged = _logged_changes_stream(spark, table_dir, out, select, max_files_per_trigger)
+    snap = load(spark, table_dir, "areas").select(*AREA_TYPES)
+    return cdc.apply_changes(snap, logged, ["area_id"], ["name", "pid"])
+
+
+def cdc_route_apply_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Routed keyed targets (areas: all changes; orders: inserts only) from
+    the change stream; replays rewrite the same batch folders, so the
+    targets are the same after a restart."""
+    from tidemark.plans.warehouse import ROUTES
+
+    out = out or scratch_path(spark, "routes_cdc")
+
+    def select(batch: DataFrame) -> DataFrame:
+        parts = []
+        for target, (key, ops) in ROUTES.items():
+            parts.append(
+                cdc.table_changes(batch, target, ops).select(
+                    F.lit(target).alias("target"), F.col("row")[key].alias("pk"), "row", "op", *cdc.CHANGE_ORDER
+                ).where(F.col("pk").isNotNull())
+            )
+        return parts[0].unionByName(parts[1])
+
+    logged = _logged_changes_stream(spark, table_dir, out, select, max_files_per_trigger)
+    return cdc.apply_changes(None, logged, ["target", "pk"], ["row"])
+
+
+def member_profile_upsert_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Member dimension with profile updates from the change stream applied
+    field by field (last update per field wins)."""
+    from tidemark.plans.warehouse import MEMBER_TYPES
+
+    out = out or scratch_path(spark, "member_updates")
+
+    def select(batch: DataFrame) -> DataFrame:
+        return cdc.table_changes(batch, "members", ["update"]).select("row", *cdc.CHANGE_ORDER)
+
+    logged = _logged_changes_stream(spark, table_dir, out, select, max_files_per_trigger)
+    base = load(spark, table_dir, "members").select(*MEMBER_TYPES)
+    return cdc.apply_field_updates(base, logged, "user_id", {k: v for k, v in MEMBER_TYPES.items() if k != "user_id"})
