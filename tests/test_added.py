@@ -76,3 +76,22 @@ def test_commit_offsets_then_resume(spark, table_dir):
     rest = message_log.committed_resume(log, message_log.read_committed(spark, path))
     assert rest.count() + first.count() == message_log.messages(log).count()
     assert rest.join(first, ["partition", "offset"]).count() == 0
+
+
+def test_debezium_normalize_on_made_up_messages(spark):
+    # made-up change messages in the Debezium shape, plus a broken one
+    from tidemark.operators.cdc import debezium_normalize
+
+    rows = [
+        ("srv.shop.users", 0, 1, b'{"before":null,"after":{"id":"1","name":"a"},"op":"c"}'),
+        ("srv.shop.users", 0, 2, b'{"before":{"id":"1","name":"a"},"after":{"id":"1","name":"b"},"op":"u"}'),
+        ("srv.shop.users", 0, 3, b'{"before":{"id":"1","name":"b"},"after":null,"op":"d"}'),
+        ("srv.shop.users", 0, 4, b'{"before":null,"after":{"id":"2"},"op":"r"}'),
+        ("srv.shop.users", 0, 5, b'{"before":null,"after":'),
+    ]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    got = {r.offset: (r.db, r.table_name, dict(r.before), dict(r.after), r.op) for r in debezium_normalize(df).collect()}
+    assert got[1] == ("shop", "users", {}, {"id": "1", "name": "a"}, "create")
+    assert got[2][4] == "update" and got[2][2] == {"id": "1", "name": "a"}
+    assert got[3] == ("shop", "users", {"id": "1", "name": "b"}, {}, "delete")
+    assert got[4][4] == "read" and 5 not in got

@@ -233,3 +233,31 @@ def replicate_tables(
     )
     base = snapshot if startup == "initial" else None
     return apply_changes(base, typed, keys, ["row"])
+
+
+# Debezium operation codes and the names they stand for.
+DEBEZIUM_OPS = {"c": "create", "u": "update", "d": "delete", "r": "read"}
+
+DEBEZIUM_ENVELOPE = "before map<string,string>, after map<string,string>, op string"
+
+
+def debezium_normalize(log: DataFrame) -> DataFrame:
+    """Normalize Debezium-style change messages: ``db`` and ``table_name``
+    are the 2nd and 3rd parts of the dotted topic, ``before`` / ``after``
+    are text maps (a missing image is the empty map) and ``op`` is the
+    lower-case operation name.  Undecodable values give no rows."""
+    one = F.array(F.struct(F.from_json(utf8("value"), DEBEZIUM_ENVELOPE).alias("env")))
+    parsed = messages(log).select("topic", "partition", "offset", F.inline(one)).where(F.col("env.op").isNotNull())
+    code = F.lower(F.col("env.op"))
+    name = F.lit(None).cast("string")
+    for c, n in DEBEZIUM_OPS.items():
+        name = F.when(code == c, n).otherwise(name)
+    return parsed.select(
+        "partition",
+        "offset",
+        F.split_part(F.col("topic"), F.lit("."), F.lit(2)).alias("db"),
+        F.split_part(F.col("topic"), F.lit("."), F.lit(3)).alias("table_name"),
+        F.coalesce(F.col("env.before"), empty_text_map()).alias("before"),
+        F.coalesce(F.col("env.after"), empty_text_map()).alias("after"),
+        F.coalesce(name, code).alias("op"),
+    )

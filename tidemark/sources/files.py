@@ -58,6 +58,12 @@ def csv_dialect_scan(
     return good, bad
 
 
+def json_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """JSON lines arriving as files, parsed with a declared schema; fields
+    that are missing or malformed are null."""
+    return spark.readStream.schema(schema).option("mode", "PERMISSIVE").json(path)
+
+
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> tuple[DataFrame, DataFrame]:
     """JSON lines, flat or nested; missing fields are null and malformed
     lines are returned separately.  Returns ``(good, bad)``."""

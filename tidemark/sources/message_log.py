@@ -136,3 +136,25 @@ def commit_offsets(consumed: DataFrame, path: str, run_id: str) -> None:
 def read_committed(spark, path: str) -> DataFrame:
     """All committed offsets, latest per partition."""
     return spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("offset"))
+
+
+def kafka_source(
+    spark,
+    servers: str,
+    topics: str,
+    starting_offsets: str = "earliest",
+    ending_offsets: str | None = None,
+    stream: bool = True,
+) -> DataFrame:
+    """A live message log through Spark's Kafka source, renamed to the log
+    schema the jobs read (``msg_time`` for Kafka's ``timestamp``).  Needs the
+    Kafka connector on the classpath; offsets may be 'earliest', 'latest'
+    or the per-partition JSON of ``kafka_offsets_json``."""
+    r = (spark.readStream if stream else spark.read).format("kafka")
+    r = r.option("kafka.bootstrap.servers", servers).option("subscribe", topics).option("startingOffsets", starting_offsets)
+    if ending_offsets is not None and not stream:
+        r = r.option("endingOffsets", ending_offsets)
+    if stream:
+        r = r.option("includeHeaders", "true")
+    df = r.load()
+    return df.withColumnRenamed("timestamp", "msg_time")
