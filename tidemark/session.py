@@ -45,17 +45,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return configure(spark)
 
 
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
     every executor can reach.  Only when the session has none (a local test)
-    is a fresh temporary folder taken and recorded in the session.
-    """
+    is a fresh temporary folder taken, once per application (the setting
+    itself cannot change at runtime).  The SparkContext's checkpoint
+    directory is pointed there when it has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _FALLBACK_ROOTS.get(app)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
+            _FALLBACK_ROOTS[app] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
