@@ -7,6 +7,7 @@ CASES = [
     (orders.order_status_funnel, orders_sql.ORDER_STATUS_FUNNEL_SQL),
     (clickstream.session_conversion, clickstream_sql.SESSION_CONVERSION_SQL),
     (orders.late_receipt_report, orders_sql.LATE_RECEIPT_REPORT_SQL),
+    (orders.order_delivery_times, orders_sql.ORDER_DELIVERY_TIMES_SQL),
 ]
 
 

@@ -484,3 +484,32 @@ def late_receipt_report(spark: SparkSession, table_dir: str, threshold_seconds:
         F.max(lag).alias("max_lag_s"),
     )
     return g.select("channel", "receipts", "late", (F.col("late") / F.col("receipts")).alias("late_share"), "max_lag_s")
+
+
+def order_delivery_times(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per city, how long orders take from payment to shipping and from
+    payment to completion: the median and 90th percentile in seconds
+    (exact, linear interpolation), over orders whose logged images show
+    both steps; the city comes from the current order table."""
+    from tidemark.plans.warehouse import order_changes
+
+    ch = order_changes(spark, table_dir, ops=("insert", "update"))
+    t = F.unix_micros("change_time") / F.lit(1_000_000)
+    steps = ch.groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == 2, t)).alias("paid"),
+        F.min(F.when(F.col("status") == 3, t)).alias("shipped"),
+        F.min(F.when(F.col("status") == 4, t)).alias("done"),
+    )
+    cur = order_replicate(spark, table_dir).select("order_id", "area_id")
+    h = area_hierarchy(spark, table_dir).select("district_id", "city_id")
+    j = steps.join(cur, "order_id").join(h, F.col("area_id") == F.col("district_id"))
+    ship = F.when(F.col("shipped") >= F.col("paid"), F.col("shipped") - F.col("paid"))
+    done = F.when(F.col("done") >= F.col("paid"), F.col("done") - F.col("paid"))
+    return j.groupBy("city_id").agg(
+        F.count(ship).alias("n_shipped"),
+        F.percentile(ship, 0.5).alias("ship_p50_s"),
+        F.percentile(ship, 0.9).alias("ship_p90_s"),
+        F.count(done).alias("n_done"),
+        F.percentile(done, 0.5).alias("done_p50_s"),
+        F.percentile(done, 0.9).alias("done_p90_s"),
+    )

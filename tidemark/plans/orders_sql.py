@@ -298,3 +298,28 @@ SELECT channel, count(*) AS receipts, CAST(sum(CASE WHEN lag > 60 THEN 1 ELSE 0
 FROM l GROUP BY channel
 """
 )
+
+ORDER_DELIVERY_TIMES_SQL = (
+    "WITH "
+    + CURRENT_ORDERS_CTE
+    + ", "
+    + AREA_HIERARCHY_CTE
+    + """,
+o AS (
+  SELECT TRY_CAST(row['order_id'] AS BIGINT) AS order_id, TRY_CAST(row['status'] AS INTEGER) AS status,
+         epoch_us(change_time) / 1000000.0 AS t
+  FROM changes WHERE db = 'shopdb' AND table_name = 'trade_orders' AND op IN ('insert', 'update')
+    AND TRY_CAST(row['order_id'] AS BIGINT) IS NOT NULL),
+s AS (
+  SELECT order_id, min(t) FILTER (WHERE status = 2) AS paid, min(t) FILTER (WHERE status = 3) AS shipped,
+         min(t) FILTER (WHERE status = 4) AS done
+  FROM o GROUP BY order_id),
+j AS (
+  SELECT h.city_id, CASE WHEN shipped >= paid THEN shipped - paid END AS ship,
+         CASE WHEN done >= paid THEN done - paid END AS dn
+  FROM s JOIN current_orders c ON c.order_id = s.order_id JOIN hierarchy h ON c.area_id = h.district_id)
+SELECT city_id, count(ship) AS n_shipped, quantile_cont(ship, 0.5) AS ship_p50_s, quantile_cont(ship, 0.9) AS ship_p90_s,
+       count(dn) AS n_done, quantile_cont(dn, 0.5) AS done_p50_s, quantile_cont(dn, 0.9) AS done_p90_s
+FROM j GROUP BY city_id
+"""
+)
