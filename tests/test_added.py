@@ -8,6 +8,7 @@ CASES = [
     (clickstream.session_conversion, clickstream_sql.SESSION_CONVERSION_SQL),
     (orders.late_receipt_report, orders_sql.LATE_RECEIPT_REPORT_SQL),
     (orders.order_delivery_times, orders_sql.ORDER_DELIVERY_TIMES_SQL),
+    (orders.repeat_buyer_rate, orders_sql.REPEAT_BUYER_RATE_SQL),
 ]
 
 

@@ -513,3 +513,15 @@ def order_delivery_times(spark: SparkSession, table_dir: str) -> DataFrame:
         F.percentile(done, 0.5).alias("done_p50_s"),
         F.percentile(done, 0.9).alias("done_p90_s"),
     )
+
+
+def repeat_buyer_rate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per district and UTC month of order creation, the buyers among
+    current orders, those with more than one order, and their share."""
+    o = order_replicate(spark, table_dir).where(F.col("area_id").isNotNull() & F.col("user_id").isNotNull())
+    month = F.date_format(F.to_utc_timestamp("created_at", F.current_timezone()), "yyyy-MM")
+    per_user = o.groupBy("area_id", month.alias("month"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    g = per_user.groupBy("area_id", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum((F.col("n") > 1).cast("int")).cast("bigint").alias("repeat_buyers")
+    )
+    return g.withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))

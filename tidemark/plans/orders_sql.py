@@ -323,3 +323,15 @@ SELECT city_id, count(ship) AS n_shipped, quantile_cont(ship, 0.5) AS ship_p50_s
 FROM j GROUP BY city_id
 """
 )
+
+REPEAT_BUYER_RATE_SQL = (
+    "WITH "
+    + CURRENT_ORDERS_CTE
+    + """,
+u AS (SELECT area_id, strftime(created_at, '%Y-%m') AS month, user_id, count(*) AS n
+      FROM current_orders WHERE area_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
+SELECT area_id, month, count(*) AS buyers, CAST(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
+       sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) / count(*) AS repeat_rate
+FROM u GROUP BY area_id, month
+"""
+)
