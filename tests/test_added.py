@@ -9,6 +9,7 @@ CASES = [
     (orders.late_receipt_report, orders_sql.LATE_RECEIPT_REPORT_SQL),
     (orders.order_delivery_times, orders_sql.ORDER_DELIVERY_TIMES_SQL),
     (orders.repeat_buyer_rate, orders_sql.REPEAT_BUYER_RATE_SQL),
+    (clickstream.ad_click_to_order, clickstream_sql.AD_CLICK_TO_ORDER_SQL),
 ]
 
 

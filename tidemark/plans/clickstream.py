@@ -475,3 +475,31 @@ def session_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
         (F.col("ordering") / F.col("sessions")).alias("order_rate"),
         (F.col("paying") / F.col("sessions")).alias("pay_rate"),
     )
+
+
+def ad_click_to_order(spark: SparkSession, table_dir: str, within_hours: int = 24) -> DataFrame:
+    """Per province and ad, the clicks and those followed by an order
+    submit of the same user within the next 24 hours (strictly after the
+    click, at most 24 hours later), with the rate.  The existence test is a
+    semi join on (user, day bucket), so a busy user meets only nearby
+    orders."""
+    a = actions(spark, table_dir, with_position=True)
+    clicks = a.where(
+        (F.col("event_id") == "click_ad") & a.info["province"].isNotNull() & a.info["ad_id"].isNotNull()
+    ).select("guid", "ts", "src_file", "src_row", a.info["province"].alias("province"), a.info["ad_id"].alias("ad_id"))
+    orders = a.where(F.col("event_id") == "submit_order").select("guid", F.col("ts").alias("order_ts"))
+    span = within_hours * 3600 * 1_000_000
+    w = F.lit(span)
+    lb = clicks.withColumn(
+        "_tb",
+        F.explode(F.sequence(F.floor(F.unix_micros("ts") / w).cast("bigint"), F.floor((F.unix_micros("ts") + span) / w).cast("bigint"))),
+    )
+    rb = orders.withColumn("_tb", F.floor(F.unix_micros("order_ts") / w).cast("bigint"))
+    diff = F.unix_micros(rb["order_ts"]) - F.unix_micros(lb["ts"])
+    hit = lb.join(rb, (lb["guid"] == rb["guid"]) & (lb["_tb"] == rb["_tb"]) & (diff > 0) & (diff <= span), "left_semi")
+    converted = hit.select("src_file", "src_row").distinct().withColumn("_conv", F.lit(1))
+    c = clicks.join(converted, ["src_file", "src_row"], "left")
+    g = c.groupBy("province", "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count("_conv").alias("converted")
+    )
+    return g.withColumn("rate", F.col("converted") / F.col("clicks"))

@@ -285,3 +285,14 @@ SELECT day, entry_page, count(*) AS sessions, CAST(sum(ordered) AS BIGINT) AS or
        sum(ordered) / count(*) AS order_rate, sum(paid) / count(*) AS pay_rate
 FROM s GROUP BY day, entry_page
 """
+
+AD_CLICK_TO_ORDER_SQL = """
+WITH c AS (
+  SELECT row_number() OVER () AS cid, guid, epoch_us(ts) AS t, info['province'] AS province, info['ad_id'] AS ad_id
+  FROM user_actions WHERE event_id = 'click_ad' AND info['province'] IS NOT NULL AND info['ad_id'] IS NOT NULL),
+o AS (SELECT guid, epoch_us(ts) AS t FROM user_actions WHERE event_id = 'submit_order'),
+k AS (SELECT c.*, EXISTS (SELECT 1 FROM o WHERE o.guid = c.guid AND o.t > c.t AND o.t <= c.t + 86400000000) AS conv FROM c)
+SELECT province, ad_id, count(*) AS clicks, count(*) FILTER (WHERE conv) AS converted,
+       count(*) FILTER (WHERE conv) / count(*) AS rate
+FROM k GROUP BY province, ad_id
+"""
