@@ -10,6 +10,7 @@ CASES = [
     (orders.order_delivery_times, orders_sql.ORDER_DELIVERY_TIMES_SQL),
     (orders.repeat_buyer_rate, orders_sql.REPEAT_BUYER_RATE_SQL),
     (clickstream.ad_click_to_order, clickstream_sql.AD_CLICK_TO_ORDER_SQL),
+    (clickstream.cart_abandonment, clickstream_sql.CART_ABANDONMENT_SQL),
 ]
 
 

@@ -60,3 +60,38 @@ def not_in_anti_join(left: DataFrame, right: DataFrame, key: str, scope: Sequenc
     return kept.where(F.col(key).isNotNull()).unionByName(null_left)
 
 
+
+
+def flag_followed(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_ts: str,
+    right_ts: str,
+    within_seconds: int,
+    id_cols: Sequence[str],
+    out: str = "followed",
+) -> DataFrame:
+    """Add ``out``: whether some right row with equal keys comes strictly
+    after the left row and at most ``within_seconds`` later.  ``id_cols``
+    identify left rows.  A semi join on (keys, time bucket) with each left
+    row in the one or two buckets its interval touches, so a busy key meets
+    only nearby rows; the flag then joins back on the row identity."""
+    span = within_seconds * US
+    w = F.lit(span)
+    lb = left.select(*keys, *id_cols, left_ts).withColumn(
+        "_tb",
+        F.explode(
+            F.sequence(
+                F.floor(F.unix_micros(left_ts) / w).cast("bigint"),
+                F.floor((F.unix_micros(left_ts) + span) / w).cast("bigint"),
+            )
+        ),
+    )
+    rb = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(right_ts).alias("_r_ts")).withColumn(
+        "_r_tb", F.floor(F.unix_micros("_r_ts") / w).cast("bigint")
+    )
+    diff = F.unix_micros("_r_ts") - F.unix_micros(lb[left_ts])
+    cond = [lb[k] == F.col(f"_r_{k}") for k in keys] + [lb["_tb"] == F.col("_r_tb"), diff > 0, diff <= span]
+    hit = lb.join(rb, cond, "left_semi").select(*id_cols).distinct().withColumn(out, F.lit(True))
+    return left.join(hit, list(id_cols), "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import window_start
-from tidemark.operators.joins import checked_broadcast, interval_join, not_in_anti_join
+from tidemark.operators.joins import checked_broadcast, flag_followed, interval_join, not_in_anti_join
 from tidemark.operators.ranking import global_row_number, top_n
 from tidemark.operators.sequence import range_bucket, scan
 from tidemark.operators.windows import cumulate, gap_sessions, shift, sliding, tumble
@@ -480,26 +480,31 @@ def session_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
 def ad_click_to_order(spark: SparkSession, table_dir: str, within_hours: int = 24) -> DataFrame:
     """Per province and ad, the clicks and those followed by an order
     submit of the same user within the next 24 hours (strictly after the
-    click, at most 24 hours later), with the rate.  The existence test is a
-    semi join on (user, day bucket), so a busy user meets only nearby
-    orders."""
+    click, at most 24 hours later), with the rate."""
     a = actions(spark, table_dir, with_position=True)
     clicks = a.where(
         (F.col("event_id") == "click_ad") & a.info["province"].isNotNull() & a.info["ad_id"].isNotNull()
     ).select("guid", "ts", "src_file", "src_row", a.info["province"].alias("province"), a.info["ad_id"].alias("ad_id"))
-    orders = a.where(F.col("event_id") == "submit_order").select("guid", F.col("ts").alias("order_ts"))
-    span = within_hours * 3600 * 1_000_000
-    w = F.lit(span)
-    lb = clicks.withColumn(
-        "_tb",
-        F.explode(F.sequence(F.floor(F.unix_micros("ts") / w).cast("bigint"), F.floor((F.unix_micros("ts") + span) / w).cast("bigint"))),
-    )
-    rb = orders.withColumn("_tb", F.floor(F.unix_micros("order_ts") / w).cast("bigint"))
-    diff = F.unix_micros(rb["order_ts"]) - F.unix_micros(lb["ts"])
-    hit = lb.join(rb, (lb["guid"] == rb["guid"]) & (lb["_tb"] == rb["_tb"]) & (diff > 0) & (diff <= span), "left_semi")
-    converted = hit.select("src_file", "src_row").distinct().withColumn("_conv", F.lit(1))
-    c = clicks.join(converted, ["src_file", "src_row"], "left")
-    g = c.groupBy("province", "ad_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.count("_conv").alias("converted")
+    orders = a.where(F.col("event_id") == "submit_order").select("guid", "ts")
+    flagged = flag_followed(clicks, orders, ["guid"], "ts", "ts", within_hours * 3600, ["src_file", "src_row"])
+    g = flagged.groupBy("province", "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum(F.col("followed").cast("int")).cast("bigint").alias("converted")
     )
     return g.withColumn("rate", F.col("converted") / F.col("clicks"))
+
+
+def cart_abandonment(spark: SparkSession, table_dir: str, within_hours: int = 24) -> DataFrame:
+    """Per page and UTC day, add-to-cart events and those not followed by an
+    order submit of the same user within the next 24 hours, with the
+    abandonment rate."""
+    a = actions(spark, table_dir, with_position=True)
+    carts = a.where((F.col("event_id") == "add_cart") & F.col("page_id").isNotNull()).select(
+        "guid", "ts", "page_id", "src_file", "src_row"
+    )
+    orders = a.where(F.col("event_id") == "submit_order").select("guid", "ts")
+    flagged = flag_followed(carts, orders, ["guid"], "ts", "ts", within_hours * 3600, ["src_file", "src_row"])
+    day = F.to_date(F.to_utc_timestamp("ts", F.current_timezone()))
+    g = flagged.groupBy("page_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("carts"), F.sum((~F.col("followed")).cast("int")).cast("bigint").alias("abandoned")
+    )
+    return g.withColumn("abandon_rate", F.col("abandoned") / F.col("carts"))

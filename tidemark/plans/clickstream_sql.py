@@ -296,3 +296,14 @@ SELECT province, ad_id, count(*) AS clicks, count(*) FILTER (WHERE conv) AS conv
        count(*) FILTER (WHERE conv) / count(*) AS rate
 FROM k GROUP BY province, ad_id
 """
+
+CART_ABANDONMENT_SQL = """
+WITH c AS (
+  SELECT row_number() OVER () AS cid, guid, epoch_us(ts) AS t, page_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day
+  FROM user_actions WHERE event_id = 'add_cart' AND page_id IS NOT NULL),
+o AS (SELECT guid, epoch_us(ts) AS t FROM user_actions WHERE event_id = 'submit_order'),
+k AS (SELECT c.*, EXISTS (SELECT 1 FROM o WHERE o.guid = c.guid AND o.t > c.t AND o.t <= c.t + 86400000000) AS conv FROM c)
+SELECT page_id, day, count(*) AS carts, count(*) FILTER (WHERE NOT conv) AS abandoned,
+       count(*) FILTER (WHERE NOT conv) / count(*) AS abandon_rate
+FROM k GROUP BY page_id, day
+"""
