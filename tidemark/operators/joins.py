@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 US = 1_000_000
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def checked_broadcast(small: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else the
     frame unchanged so Catalyst plans a shuffle join.  Costs one count of
     the small side."""
