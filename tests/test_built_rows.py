@@ -126,3 +126,27 @@ def test_watermark_trace_with_ties(spark, built_dir):
         for x in s.watermark_trace(spark, built_dir).collect()
     ]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_frequent_payer_on_bucket_edges(spark):
+    """Made-up payments: several exactly 24 h apart, some on UTC day edges,
+    some at equal times; a start counts pays from itself onward that come
+    less than 24 h later."""
+    day = 86400
+    base = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    secs = [-1, 0, 0, 10, 3600, day - 1, day, day, day + 1, 2 * day - 1, 2 * day, 2 * day + 5, 3 * day]
+    rows = []
+    for i, off in enumerate(secs):
+        ts = base + dt.timedelta(seconds=off)
+        rows.append((9, "s9", "pay", "/p", ts, ts + dt.timedelta(seconds=1 + (i % 3)), 1, {}))
+    path = tempfile.mkdtemp(prefix="tidemark-pays-")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(path, "user_actions.parquet"))
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][4], rows[i][5], i))
+    want = []
+    for pos, i in enumerate(order):
+        t = rows[i][4]
+        c = sum(1 for j in order[pos:] if (rows[j][4] - t).total_seconds() < day)
+        if c >= 5:
+            want.append((t, c - 4))
+    got = [(r.start_ts, r.matches) for r in s.frequent_payer(spark, path).collect()]
+    assert sorted((secs(t), m) for t, m in got) == sorted((secs(t), m) for t, m in want)
