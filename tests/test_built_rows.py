@@ -134,9 +134,9 @@ def test_frequent_payer_on_bucket_edges(spark):
     less than 24 h later."""
     day = 86400
     base = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
-    secs = [-1, 0, 0, 10, 3600, day - 1, day, day, day + 1, 2 * day - 1, 2 * day, 2 * day + 5, 3 * day]
+    offsets = [-1, 0, 0, 10, 3600, day - 1, day, day, day + 1, 2 * day - 1, 2 * day, 2 * day + 5, 3 * day]
     rows = []
-    for i, off in enumerate(secs):
+    for i, off in enumerate(offsets):
         ts = base + dt.timedelta(seconds=off)
         rows.append((9, "s9", "pay", "/p", ts, ts + dt.timedelta(seconds=1 + (i % 3)), 1, {}))
     path = tempfile.mkdtemp(prefix="tidemark-pays-")
