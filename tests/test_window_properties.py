@@ -28,3 +28,29 @@ def test_sliding_matches_direct_windows(spark, rows, shape):
     )
     want = {(r.w.start, r.k): (r.n, r.s) for r in w.collect()}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 1), st.sampled_from([0, 119, 120, 121, 600, 86399, 86400, 86401]) | st.integers(0, 2 * 86400 - 1)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_cumulate_matches_brute_force(spark, rows):
+    from tidemark.operators.windows import cumulate
+
+    step, period = 120, 86400
+    df = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=t)) for k, t in rows], "k int, ts timestamp")
+    got = {(r.k, r.window_start, r.window_end): r.n_events for r in cumulate(df, "ts", step, period, ["k"]).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        for d in {t // period for kk, t in rows if kk == k}:
+            for j in range(1, period // step + 1):
+                n = sum(1 for kk, t in rows if kk == k and d * period <= t < d * period + j * step)
+                if n:
+                    start = (T0 + dt.timedelta(seconds=d * period)).replace(tzinfo=None)
+                    want[(k, start, start + dt.timedelta(seconds=j * step))] = n
+    got = {(k, s.replace(tzinfo=None), e.replace(tzinfo=None)): n for (k, s, e), n in got.items()}
+    assert got == want
