@@ -21,9 +21,9 @@ from tidemark.sources.message_log import encode_json_messages
 from tidemark.sources.tables import load
 from tidemark.streaming.sinks import (
     batch_folder_sink,
-    has_marker,
     latest_per_key,
-    mark_partition,
+    mark_folders,
+    marked_folders,
     parquet_file_sink,
     run_to_end,
 )
@@ -56,6 +56,13 @@ def exactly_once_relay(spark: SparkSession, table_dir: str, out: str | None = No
 # ------------------------------------------------------ bucketed sinks
 
 
+def _local_path(path: str) -> str:
+    """A folder path as the file system reports it (scheme and host dropped)."""
+    from urllib.parse import urlparse
+
+    return urlparse(path).path if urlparse(path).scheme else path
+
+
 def with_hour_buckets(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", F.date_format(_utc("ts"), "yyyy-MM-dd")).withColumn("hour", F.hour(_utc("ts")))
 
@@ -111,7 +118,10 @@ def actions_partition_commit(
         b = with_hour_buckets(batch).withColumn("batch", F.lit(batch_id))
         b.persist()
         (
-            b.write.mode("overwrite")
+            # one file per partition folder: micro-batches run without
+            # adaptive coalescing
+            b.repartition("dt", "hour")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt", "hour", "batch")
             .parquet(data)
@@ -133,19 +143,25 @@ def actions_partition_commit(
             .select("dt", "hour")
             .collect()
         )
-        # one row per hour partition: bounded by the time span, not the data
-        for r in due:
-            mark_partition(spark, os.path.join(data, f"dt={r['dt']}", f"hour={r['hour']}"))
+        # one row per hour partition: bounded by the time span, not the data;
+        # partitions already marked are never marked again
+        done = marked_folders(spark, os.path.join(data, "dt=*", "hour=*"))
+        folders = [os.path.join(data, f"dt={r['dt']}", f"hour={r['hour']}") for r in due]
+        mark_folders(spark, [f for f in folders if _local_path(f) not in done])
 
     s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
     q = s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
     run_to_end(q)
     schema = "guid bigint, dt string, hour int, batch bigint"
     counts = spark.read.schema(schema).parquet(data).groupBy("dt", "hour").agg(F.count(F.lit(1)).alias("n_rows"))
-    names = counts.select("dt", "hour").collect()
-    marked = [(r["dt"], r["hour"], has_marker(spark, os.path.join(data, f"dt={r['dt']}", f"hour={r['hour']}"))) for r in names]
-    flags = spark.createDataFrame(marked, "dt string, hour int, committed boolean")
-    return counts.join(flags, ["dt", "hour"]).select("dt", "hour", "n_rows", "committed")
+    done = marked_folders(spark, os.path.join(data, "dt=*", "hour=*"))
+    marked = []
+    for folder in done:
+        parts_of = dict(p.split("=", 1) for p in folder.rstrip("/").split("/")[-2:])
+        marked.append((parts_of["dt"], int(parts_of["hour"])))
+    flags = spark.createDataFrame(marked, "dt string, hour int").withColumn("committed", F.lit(True))
+    out_df = counts.join(flags, ["dt", "hour"], "left")
+    return out_df.select("dt", "hour", "n_rows", F.coalesce(F.col("committed"), F.lit(False)).alias("committed"))
 
 
 # ------------------------------------------------------- key-value store
@@ -817,7 +833,7 @@ def members_top3_by_age_stream(
         return df.where(F.col("gender").isNotNull() & F.col("age").isNotNull())
 
     snap = load(spark, table_dir, "members").select(*cols)
-    bucketed(snap).write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", -1))
+    bucketed(snap).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", -1))
     rerank_touched(ranked_input(snap), None, "gender", order, n, value_cols).write.mode("overwrite").parquet(batch_path(out, "ranks", -1))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -831,7 +847,7 @@ def members_top3_by_age_stream(
             return
         before = state(batch_id - 1, touched).join(users.select("user_id"), "user_id").persist()
         after = cdc.apply_field_updates(before, upd, "user_id", fields)
-        bucketed(after).write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", batch_id))
+        bucketed(after).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", batch_id))
         genders = before.select("gender").unionByName(after.select("gender")).where(F.col("gender").isNotNull()).distinct()
         current = ranked_input(state(batch_id)).join(genders, "gender")
         prev = current_ranks(spark.read.parquet(os.path.join(out, "ranks")).where(F.col("batch_id") < batch_id), "gender", value_cols)

@@ -39,6 +39,9 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    if partition_by:
+        # one file per folder: micro-batches run without adaptive coalescing
+        df = df.repartition(*partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -107,7 +110,7 @@ def update_keyed_state(
     new = merged.groupBy(*keys, "bucket").agg(F.max_by(F.struct("op", *value_cols, "ord"), F.col("ord")).alias("l")).select(
         *keys, "bucket", "l.*"
     )
-    new.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(state_path, f"batch_id={batch_id}"))
+    new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(state_path, f"batch_id={batch_id}"))
     last.unpersist()
     written = spark.read.parquet(os.path.join(state_path, f"batch_id={batch_id}"))
 
@@ -154,10 +157,10 @@ def updating_left_join(
         if not touched:
             b.unpersist()
             return
-        b.where("_side = 0").select(key, *lcols, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        b.where("_side = 0").select(key, *lcols, "bucket").repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             batch_path(out, "left", batch_id)
         )
-        b.where("_side = 1").select(key, *rcols, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        b.where("_side = 1").select(key, *rcols, "bucket").repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             batch_path(out, "right", batch_id)
         )
         keys = b.select(key).distinct()

@@ -127,3 +127,26 @@ def compact_latest(spark: SparkSession, log_path: str, keys: list[str], out_path
     log = spark.read.parquet(log_path)
     latest_per_key(log, keys, order or []).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def marked_folders(spark: SparkSession, pattern: str, marker: str = "_SUCCESS") -> set[str]:
+    """Folders matching a glob ``pattern`` that hold the marker file, from
+    one listing call."""
+    jvm, fs = _fs(spark, pattern)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, marker)))
+    return {str(s.getPath().getParent().toUri().getPath()) for s in (found or [])}
+
+
+def mark_folders(spark: SparkSession, folders: list[str], marker: str = "_SUCCESS") -> None:
+    """Create the marker file in each folder (one file-system handle)."""
+    if not folders:
+        return
+    jvm, fs = _fs(spark, folders[0])
+    for folder in folders:
+        fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, marker)), True).close()
