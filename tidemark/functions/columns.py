@@ -31,27 +31,11 @@ def utc_to_text(c) -> Column:
     return F.date_format(F.to_utc_timestamp(col_(c), F.current_timezone()), TEXT_TIME_FORMAT)
 
 
-def try_long(c) -> Column:
-    return col_(c).try_cast("bigint")
-
-
-def try_int(c) -> Column:
-    return col_(c).try_cast("int")
-
-
-def try_money(c) -> Column:
-    return col_(c).try_cast("decimal(18,2)")
-
-
 def utf8(c) -> Column:
     """Binary column decoded as UTF-8 text (null stays null)."""
     return F.decode(col_(c), "UTF-8")
 
 
-def epoch_millis(c) -> Column:
-    return F.unix_millis(col_(c))
-
-
 def window_start(ts, size_seconds: int, slide_seconds: int | None = None) -> Column:
     """Epoch-aligned start of the (last) window that holds ``ts``."""
     step = slide_seconds or size_seconds

@@ -17,9 +17,21 @@ def log_payload(line: Column) -> Column:
     return F.when(line.rlike(PAYLOAD_AFTER_PREFIX), p)
 
 
+def sole_json(text: Column, fields: str) -> Column:
+    """The text's JSON object with the given fields, or null when the text
+    is anything but one complete object.
+
+    Spark's JSON functions stop reading after the first value, so the text is
+    parsed as the first element of an array that ends with a marker: whatever
+    follows the object breaks the array or leaves the marker out of place."""
+    listed = F.concat(F.lit("["), text, F.lit(',{"end_of_text":true}]'))
+    items = F.from_json(listed, f"array<struct<{fields}, end_of_text: boolean>>")
+    return F.when((F.size(items) == 2) & F.get(items, F.lit(1))["end_of_text"], F.get(items, F.lit(0)))
+
+
 def json_object(payload: Column) -> Column:
     """True when the payload is one complete JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    return F.json_object_keys(payload).isNotNull() & sole_json(payload, "unread: string").isNotNull()
 
 
 def epoch_ms_text(text: Column) -> Column:
@@ -27,8 +39,13 @@ def epoch_ms_text(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
+def timestamp_of_millis(ms: Column) -> Column:
+    """A time from epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
+
+
 def utc_date_of_millis(ms: Column) -> Column:
-    ts = F.timestamp_millis(ms)
+    ts = timestamp_of_millis(ms)
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
 
 

@@ -45,9 +45,5 @@ def upper_text(s: pd.Series) -> pd.Series:
     return s.str.upper()
 
 
-def squared_distance(a1: pd.Series, a2: pd.Series, a3: pd.Series, b1: pd.Series, b2: pd.Series, b3: pd.Series) -> pd.Series:
-    return (a1 - b1) ** 2 + (a2 - b2) ** 2 + (a3 - b3) ** 2
-
-
 def mean_of(v: pd.Series) -> float:
     return float(v.mean())

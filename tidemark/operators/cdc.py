@@ -24,23 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import empty_text_map, utf8
+from tidemark.functions.records import sole_json, timestamp_of_millis
 from tidemark.sources.message_log import messages
 
 ENVELOPE = (
-    "data array<map<string,string>>, old array<map<string,string>>, database string, "
-    "table string, type string, es bigint, isDdl boolean"
+    "data: array<map<string,string>>, old: array<map<string,string>>, database: string, "
+    "table: string, type: string, es: bigint, isDdl: boolean"
 )
 
 CHANGE_ORDER = ["change_time", "partition", "offset", "pos"]
 
 
 def _parsed(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    # One parse per message.  Text that is not a complete JSON object (or
-    # whose fields have the wrong types) parses to an all-null envelope.
+    # One parse per message.  Text that is anything but one complete JSON
+    # object has no envelope, and fields of the wrong type are null.
     # The parse sits in a one-row generator: filters on its fields then stay
     # above it instead of being pushed below with the parse copied into each
     # condition, so every message is parsed once.
-    one = F.array(F.struct(F.from_json(utf8("value"), ENVELOPE).alias("env")))
+    one = F.array(F.struct(sole_json(utf8("value"), ENVELOPE).alias("env")))
     return (messages(log) if dedupe else log).select("partition", "offset", "value", F.inline(one))
 
 
@@ -73,7 +74,7 @@ def flatten(log: DataFrame, keep_old: bool = False, dedupe: bool = True) -> Data
         F.lower(F.trim(env["database"])).alias("db"),
         F.lower(F.trim(env["table"])).alias("table_name"),
         F.lower(env["type"]).alias("op"),
-        F.timestamp_millis(env["es"]).alias("change_time"),
+        timestamp_of_millis(env["es"]).alias("change_time"),
         F.col("elem").alias("row"),
     ]
     if keep_old:

@@ -449,12 +449,16 @@ STATUS_NAMES = {1: "created", 2: "paid", 3: "shipped", 4: "done", 5: "cancelled"
 
 
 def order_status_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per UTC day of change time, the distinct orders whose logged image
-    reached each status, with pay and completion rates against creations.
-    Distinct counts per (day, status) combine map-side."""
-    from tidemark.plans.warehouse import order_changes
-
-    ch = order_changes(spark, table_dir, ops=("insert", "update")).where(F.col("status").isNotNull())
+    """Per UTC day of change time, the distinct orders that reached each
+    status, with pay and completion rates against creations.  An order reaches
+    a status when it is inserted with it or updated to it; other updates
+    repeat the status and don't count.  Distinct counts per (day, status)
+    combine map-side."""
+    from tidemark.plans.warehouse import ORDER_TYPES, log_changes, typed_images
+
+    ch = cdc.table_changes(log_changes(spark, table_dir, keep_old=True), "trade_orders", ["insert", "update"])
+    ch = ch.where((F.col("op") == "insert") | F.map_contains_key("old", "status"))
+    ch = typed_images(ch, ORDER_TYPES).where("order_id is not null and status is not null")
     day = F.to_date(F.to_utc_timestamp("change_time", F.current_timezone()))
     per = ch.groupBy(day.alias("day")).agg(
         *[F.countDistinct(F.when(F.col("status") == k, F.col("order_id"))).alias(v) for k, v in STATUS_NAMES.items()]

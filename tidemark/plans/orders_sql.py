@@ -272,6 +272,7 @@ o AS (
   SELECT TRY_CAST(row['order_id'] AS BIGINT) AS order_id, TRY_CAST(row['status'] AS INTEGER) AS status,
          CAST(change_time AS DATE) AS day
   FROM changes WHERE db = 'shopdb' AND table_name = 'trade_orders' AND op IN ('insert', 'update')
+    AND (op = 'insert' OR list_contains(map_keys(old), 'status'))
     AND TRY_CAST(row['order_id'] AS BIGINT) IS NOT NULL AND TRY_CAST(row['status'] AS INTEGER) IS NOT NULL),
 d AS (
   SELECT day,

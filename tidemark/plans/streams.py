@@ -356,12 +356,13 @@ def binlog_flatten_stream(
     return flat.dropDuplicates(["partition", "offset", "pos"])
 
 
-def redelivery_free_changes(stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Stream of decoded changes with redelivered messages dropped: a value
-    seen again in the same partition within ``horizon`` of message time is
-    skipped.  The watermark bounds the deduplication state."""
-    msgs = stream.withWatermark("msg_time", horizon).dropDuplicatesWithinWatermark(["partition", "value"])
-    return cdc.flatten(msgs, dedupe=False)
+def redelivery_free_changes(stream: DataFrame) -> DataFrame:
+    """Stream of decoded changes with redelivered messages dropped, however
+    late they come, and no other message lost.  Without a watermark the state
+    keeps one 32-byte digest for every message read, which suits a
+    state store on disk."""
+    named = stream.withColumn("value_digest", F.unhex(F.sha2("value", 256)))
+    return cdc.flatten(named.dropDuplicates(["partition", "value_digest"]).drop("value_digest"), dedupe=False)
 
 
 def city_order_window_stream(
@@ -871,18 +872,19 @@ def oldest_odd_age_by_gender_stream(spark: SparkSession, table_dir: str, out: st
 
 
 def window_summary_stream(
-    spark: SparkSession, table_dir: str, out: str | None = None, lateness: str = "1 day", max_files_per_trigger: int | None = None
+    spark: SparkSession, table_dir: str, out: str | None = None, lateness: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-user 10-second window summary with Spark's own streaming
-    aggregation: an event-time watermark (``lateness`` behind the latest
-    event) bounds the window state, update mode emits changed windows each
-    micro-batch, and the sink upserts them by (user, window)."""
+    aggregation: update mode emits changed windows each micro-batch, and the
+    sink upserts them by (user, window).  Every row counts, however late; a
+    ``lateness`` sets a watermark that bounds the window state and drops rows
+    further behind the latest event."""
     from pyspark.sql.functions import window
 
     out = out or scratch_path(spark, "window_summary")
     s = table_stream(spark, table_dir, "user_actions", max_files_per_trigger)
     agg = (
-        s.withWatermark("ts", lateness)
+        (s.withWatermark("ts", lateness) if lateness else s)
         .groupBy("guid", window("ts", "10 seconds"))
         .agg(F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .select("guid", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_events", "first_ts", "last_ts")

@@ -52,12 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor can reach.  Only when the session has none (a local test)
-    is a fresh temporary folder taken, once per application (the setting
-    itself cannot change at runtime).  The SparkContext's checkpoint
-    directory is pointed there when it has none."""
+    every executor can reach; without it the job stops.  Only a local session
+    takes a fresh temporary folder, once per application (the setting itself
+    cannot change at runtime).  The SparkContext's checkpoint directory is
+    pointed there when it has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         app = spark.sparkContext.applicationId
         root = _FALLBACK_ROOTS.get(app)
         if root is None:

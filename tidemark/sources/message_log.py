@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.records import timestamp_of_millis
 from tidemark.functions.columns import utf8
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -59,7 +60,7 @@ def decode(log: DataFrame) -> DataFrame:
         env["database"].alias("database"),
         env["table"].alias("table_name"),
         env["type"].alias("op"),
-        F.timestamp_millis(env["es"]).alias("change_time"),
+        timestamp_of_millis(env["es"]).alias("change_time"),
         env["id"].alias("batch_id"),
         env["isDdl"].alias("is_ddl"),
         headers_map("headers").alias("headers"),
@@ -154,7 +155,5 @@ def kafka_source(
     r = r.option("kafka.bootstrap.servers", servers).option("subscribe", topics).option("startingOffsets", starting_offsets)
     if ending_offsets is not None and not stream:
         r = r.option("endingOffsets", ending_offsets)
-    if stream:
-        r = r.option("includeHeaders", "true")
-    df = r.load()
+    df = r.option("includeHeaders", "true").load()
     return df.withColumnRenamed("timestamp", "msg_time")

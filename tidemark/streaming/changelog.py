@@ -20,20 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.ranking import top_n
 
 
-def signed_images(normalized: DataFrame, typed: dict[str, str]) -> DataFrame:
-    """Typed (+1 / -1, row) images from normalized changes (``before`` /
-    ``after`` text maps); empty images contribute nothing."""
-    from tidemark.plans.warehouse import image_value
-
-    parts = []
-    for sign, col in ((-1, "before"), (1, "after")):
-        img = normalized.where(F.size(col) > 0).select(
-            F.lit(sign).alias("sign"), *[image_value(F.col(col), f, t).alias(f) for f, t in typed.items()]
-        )
-        parts.append(img)
-    return parts[0].unionByName(parts[1])
-
-
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 

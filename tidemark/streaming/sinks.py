@@ -78,27 +78,6 @@ def latest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return last.select(*keys, "_l.*")
 
 
-def mark_partition(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> bool:
-    """Create an empty marker file in a partition folder unless it exists.
-    Returns True when this call created it.  Uses the Hadoop file system of
-    the path, so it works on any storage the cluster can write."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, marker))
-    fs = p.getFileSystem(conf)
-    if fs.exists(p):
-        return False
-    fs.create(p, False).close()
-    return True
-
-
-def has_marker(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, marker))
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 def partial_aggregate_stream(
     stream: DataFrame,
     out: str,
