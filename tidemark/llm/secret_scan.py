@@ -54,8 +54,9 @@ def name_score(name: str) -> int:
 
 def literal_score(text: str) -> float:
     """Up to 3 for a literal that looks generated: long enough, without
-    spaces, of several character classes and with little repetition."""
-    if len(text) < 6 or re.search(r"\s|[<>${}]", text):
+    spaces or marks of a placeholder, of several character classes and with
+    little repetition."""
+    if len(text) < 6 or re.search(r"\s|^\$|[<>{}]", text):
         return 0.0
     classes = sum(bool(re.search(p, text)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     _, counts = np.unique(list(text), return_counts=True)
