@@ -197,7 +197,7 @@ def test_secret_spans():
     assert ("access", "AKIA" + "B2" * 8) in spans and ("hex", "0a" * 13) in spans
     assert not [s for s in spans if s[0] == "assign" and "abcdef12" in s[1]]  # taken by the shorter match before it
     assert secret_scan.find_secrets("Dear all: the key point = none. " * 50) == []
-    assert secret_scan.find_secrets("a" * 200_000 + ":") == []
+    assert secret_scan.find_secrets("z" * 200_000 + ":") == []
 
 
 def test_secret_scan_rows(spark, docs, texts):
