@@ -14,8 +14,8 @@ in each round every task trains on its share of one part, and the parameters
 are averaged by the number of tokens.  Scoring takes a softmax over all
 outputs in batched matrix products, so the probabilities are normalised.
 
-Counts of the ``KNOWN_WORDS`` most frequent words are broadcast; rarer words
-are joined with the count table.
+Counts of the most frequent words, at most ``KNOWN_WORDS``, are broadcast;
+rarer words are joined with the count table.
 
 A null text counts as empty and a null id as an empty one; repeated rows are
 scored each.  Without training texts every token is new to the model.
@@ -26,6 +26,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ OWN_WORDS, TAIL_CLASSES = 256, 64
 OUTPUTS = OWN_WORDS + TAIL_CLASSES
 CONTEXT, WIDTH = 4, 16
 NOISE, BATCH, RATE, ROUNDS = 64, 4096, 0.1, 3
+#: Tokens scored at once; their scores fit a processor's cache.
+SCORED = 1024
 #: Words a task counts before it passes its counts on.
 COUNTED_WORDS = 300_000
 END = b""
@@ -79,23 +82,52 @@ class Vocabulary:
     frequent ones, and the totals of the tail outputs."""
 
     def __init__(self, words: list[tuple[bytes, int]], tail: dict[int, tuple[int, int]], total: int, distinct: int) -> None:
-        self.known = {w: (i if i < OWN_WORDS else tail_class(w), n) for i, (w, n) in enumerate(words)}
+        self.place = {w: i for i, (w, _) in enumerate(words)}
         self.total, self.distinct = total, distinct
-        own = [n for _, n in words[:OWN_WORDS]]
-        sizes = np.array(own + [0] * (OWN_WORDS - len(own)) + [tail.get(c, (0, 0))[0] for c in range(OWN_WORDS, OUTPUTS)], float)
-        self.noise = (sizes + 1) / (sizes.sum() + OUTPUTS)
+        self.outputs = np.array([i if i < OWN_WORDS else tail_class(w) for i, (w, _) in enumerate(words)], np.int64)
+        counts = np.array([n for _, n in words], float)
+        self.count_logs = np.log10(counts + 0.5)
+        sizes = np.zeros(OUTPUTS)
+        sizes[: min(OWN_WORDS, len(words))] = counts[:OWN_WORDS]
         #: log10 of the denominators of tail words, by output.
-        self.tail_log = np.zeros(OUTPUTS)
-        for c in range(OWN_WORDS, OUTPUTS):
-            n, words_in = tail.get(c, (0, 0))
-            self.tail_log[c] = np.log10(n + 0.5 * (words_in + 1))
+        self.tail_logs = np.zeros(OUTPUTS)
+        for output in range(OWN_WORDS, OUTPUTS):
+            sizes[output], words_in = tail.get(output, (0, 0))
+            self.tail_logs[output] = np.log10(sizes[output] + 0.5 * (words_in + 1))
+        self.noise = (sizes + 1) / (sizes.sum() + OUTPUTS)
+
+    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """For a text's tokens, their outputs and their places among the
+        frequent words (-1 for rare ones), and the rare words themselves."""
+        found = tokens(text)
+        places = np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
+        rare_at = np.flatnonzero(places < 0)
+        rare = [found[i] for i in rare_at.tolist()]
+        outputs = self.outputs[places] if len(self.outputs) else np.zeros(len(found), np.int64)
+        outputs[rare_at] = [tail_class(w) for w in rare]
+        return outputs, places, rare
+
+
+def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words, most frequent first: as many eighths of a
+    power of two of the count as hold no more than ``KNOWN_WORDS`` words."""
+    grade = F.floor(8 * F.log2("n"))
+    words, least = 0, None
+    for row in counts.groupBy(grade.alias("grade")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("grade")).collect():
+        words += row.words
+        if words > KNOWN_WORDS:
+            break
+        least = row.grade
+    if least is None:
+        return []
+    found = counts.where(grade >= least).toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read the frequent words (their number is bounded) and sum up the rest."""
+    """Read the frequent words and sum up the rest."""
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    words = [(bytes(r.word), r.n) for r in top]
+    words = frequent_words(counts)
     own = {w for w, _ in words[:OWN_WORDS]}
 
     def classes(batches):
@@ -199,14 +231,8 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
 
         def run(batches, start=start, part=part):
             words = known()
-            outputs = {w: o for w, (o, _) in words.known.items()}
             local, random, seen = LogBilinear(words.noise, start.copy()), np.random.default_rng(part), 0
-            found = (
-                np.array([outputs[w] if w in outputs else tail_class(w) for w in tokens(t.as_py())])
-                for batch in batches
-                for t in batch.column(0)
-            )
-            for group in _batched(found):
+            for group in _batched(words.read(t.as_py())[0] for batch in batches for t in batch.column(0)):
                 before, target = _contexts(group)
                 order = random.permutation(len(target))
                 for at in range(0, len(order), BATCH):
@@ -238,23 +264,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def run(batches):
         words, trained = learned()
-        known, tail_log = words.known, words.tail_log
         for batch in batches:
             rows = {"n_tokens": [], "n_known": [], "counts_log": [], "score": [], "rare": []}
             for text in batch.column("text"):
-                found = tokens(text.as_py())
-                pairs = [known.get(w) for w in found]
-                rare = [w for w, p in zip(found, pairs) if p is None]
-                outputs = np.array([tail_class(w) if p is None else p[0] for w, p in zip(found, pairs)])
-                logs = np.log10(np.array([0.5 if p is None else p[1] + 0.5 for p in pairs]))
-                is_known = np.array([p is not None for p in pairs])
+                outputs, places, rare = words.read(text.as_py())
                 score = 0.0
                 before, _ = _contexts([outputs])
-                for at in range(0, len(outputs), BATCH):
-                    score += trained.log_probabilities(before[at : at + BATCH], outputs[at : at + BATCH]).sum()
+                for at in range(0, len(outputs), SCORED):
+                    score += trained.log_probabilities(before[at : at + SCORED], outputs[at : at + SCORED]).sum()
+                logs = words.count_logs[places[places >= 0]]
                 tail = outputs >= OWN_WORDS
-                score = score / np.log(10) + logs[tail & is_known].sum() - tail_log[outputs[tail]].sum()
-                for column, value in zip(rows.values(), (len(found), len(found) - len(rare), logs[is_known].sum(), score, rare)):
+                score = score / np.log(10) + words.count_logs[places[places >= OWN_WORDS]].sum() - words.tail_logs[outputs[tail]].sum()
+                for column, value in zip(rows.values(), (len(outputs), len(logs), logs.sum(), score, rare)):
                     column.append(value)
             columns = [pa.array(c, k) for c, k in zip(rows.values(), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "id", "held_out")), *columns], ["row", "id", "held_out", *rows])
