@@ -7,6 +7,7 @@ Outputs and checkpoints go under the session's checkpoint root
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from tidemark.plans.clickstream import repeat_event_counts
 from tidemark.plans.warehouse import ORDER_COLS, ORDER_TYPES, order_changes
 from tidemark.session import scratch_path
 from tidemark.sources.message_log import encode_json_messages
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, written
 from tidemark.streaming.sinks import (
     batch_folder_sink,
     latest_per_key,
     mark_folders,
     marked_folders,
     parquet_file_sink,
+    partial_aggregate_stream,
     run_to_end,
 )
 from tidemark.streaming.sources import table_stream
@@ -961,3 +963,30 @@ def member_profile_upsert_stream(spark: SparkSession, table_dir: str, out: str |
     logged = _logged_changes_stream(spark, table_dir, out, select, max_files_per_trigger)
     base = load(spark, table_dir, "members").select(*MEMBER_TYPES)
     return cdc.apply_field_updates(base, logged, "user_id", {k: v for k, v in MEMBER_TYPES.items() if k != "user_id"})
+
+
+# ---------------------------------------------------- cleaned clickstream
+
+
+def first_deliveries(actions: DataFrame) -> DataFrame:
+    """One row per event with its earliest arrival.  Copies agree in every
+    column but ``recv_ts``; nulls equal each other, and ``info`` compares by
+    its entries in any order."""
+    same = ["guid", "session_id", "event_id", "page_id", "ts", "duration_ms"]
+    once = actions.groupBy(*same, F.array_sort(F.map_entries("info")).alias("entries")).agg(F.min("recv_ts").alias("recv_ts"))
+    return once.select(*same[:5], "recv_ts", "duration_ms", F.map_from_entries("entries").alias("info"))
+
+
+def actions_without_retries(
+    spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The clickstream with retried deliveries reduced to one row per event.
+
+    Each micro-batch stores its own distinct events, so copies count as one
+    however far apart they arrive, and a replayed batch replaces its part.
+    The merged table is written to a new folder, by event date."""
+    out = out or scratch_path(spark, "clean_actions")
+    run_to_end(partial_aggregate_stream(table_stream(spark, table_dir, "user_actions", max_files_per_trigger), out, first_deliveries))
+    merged = first_deliveries(spark.read.parquet(os.path.join(out, "partials")))
+    dated = merged.withColumn("event_date", F.date_format(_utc("ts"), "yyyy-MM-dd"))
+    return written(dated, os.path.join(out, f"table-{uuid.uuid4().hex}"), "event_date").drop("event_date")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.session import materialize
+
 CORRUPT = "_corrupt_record"
 
 
@@ -28,6 +30,34 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return r.csv(path)
 
 
+def _dialect(sep: str, quote: str, null_value: str, comment: str) -> dict:
+    """Options shared by both directions of a CSV dialect: a quote inside a
+    field is doubled, and fields keep their spaces, line breaks and
+    microseconds."""
+    return {
+        "sep": sep,
+        "quote": quote,
+        "escape": quote,
+        "nullValue": null_value,
+        "emptyValue": "",
+        "comment": comment,
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+
+
+def csv_dialect_write(
+    df: DataFrame, path: str, quote: str = "|", null_value: str = "\\N", comment: str = "#", sep: str = ",", file_rows: int = 500_000
+) -> None:
+    """Write ``df`` as delimited text that ``csv_dialect_scan`` reads back
+    unchanged; only text equal to ``null_value`` comes back as null.  Fields
+    may hold line breaks, so a file is read by one task; ``file_rows`` bounds
+    its length."""
+    df.write.options(**_dialect(sep, quote, null_value, comment), quoteAll=True, maxRecordsPerFile=file_rows).csv(path)
+
+
 def csv_dialect_scan(
     spark: SparkSession,
     path: str,
@@ -41,18 +71,10 @@ def csv_dialect_scan(
     not parse are returned separately (with their raw text) instead of
     failing the job.  Returns ``(good, bad)``."""
     sch = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    full = sch.add(CORRUPT, "string")
-    df = (
-        spark.read.schema(full)
-        .option("quote", quote)
-        .option("nullValue", null_value)
-        .option("comment", comment)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
-        .cache()
-    )
+    options = _dialect(sep, quote, null_value, comment) | {
+        "multiLine": True, "mode": "PERMISSIVE", "columnPruning": False, "columnNameOfCorruptRecord": CORRUPT
+    }
+    df = materialize(spark.read.schema(sch.add(CORRUPT, "string")).options(**options).csv(path))
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = df.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return good, bad

@@ -36,6 +36,13 @@ def load(spark: SparkSession, table_dir: str, name: str, with_position: bool = F
     return df
 
 
+def written(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the table read back.
+    An existing table is never replaced."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def event_order(*first: str) -> list[str]:
     """Clickstream event order: the given time columns, then file position."""
     return [*first, *POSITION_COLS]
