@@ -132,11 +132,6 @@ def normalize(chg: DataFrame) -> DataFrame:
     )
 
 
-def change_order() -> Column:
-    """Ordering key of a change; snapshot rows use ``stage = 0`` and sort first."""
-    return F.struct(F.col("stage"), *[F.col(c) for c in CHANGE_ORDER])
-
-
 def apply_changes(
     snapshot: DataFrame | None,
     typed_changes: DataFrame,
@@ -147,28 +142,23 @@ def apply_changes(
 
     ``typed_changes`` has ``keys``, ``value_cols``, ``op`` and the change
     order columns.  Per key the last change wins: insert and update set the
-    row, delete removes it, a later insert restores it.  Snapshot rows are the
-    first version of their key.
+    row, delete removes it, a later insert restores it.  Only changes are
+    aggregated; the snapshot, one row per key, joins the outcome, so a report
+    that needs two columns reads two columns of it.
     """
-    ch = typed_changes.select(
-        *keys, *value_cols, "op", F.lit(1).alias("stage"), *CHANGE_ORDER
+    last = typed_changes.groupBy(*keys).agg(
+        F.max_by(F.struct("op", *value_cols), F.struct(*CHANGE_ORDER)).alias("last")
     )
-    if snapshot is not None:
-        snap = snapshot.select(
-            *keys,
-            *value_cols,
-            F.lit("insert").alias("op"),
-            F.lit(0).alias("stage"),
-            F.lit(None).cast("timestamp").alias("change_time"),
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"),
-            F.lit(None).cast("int").alias("pos"),
-        )
-        ch = snap.unionByName(ch)
-    last = ch.groupBy(*keys).agg(
-        F.max_by(F.struct("op", *value_cols), change_order()).alias("last")
+    kept = F.col("last.op") != "delete"
+    if snapshot is None:
+        return last.where(kept).select(*keys, *[F.col("last")[c].alias(c) for c in value_cols])
+    unchanged = F.col("last").isNull()
+    return (
+        snapshot.select(*keys, *value_cols)
+        .join(last, list(keys), "full")
+        .where(unchanged | kept)
+        .select(*keys, *[F.when(unchanged, F.col(c)).otherwise(F.col("last")[c]).alias(c) for c in value_cols])
     )
-    return last.where(F.col("last.op") != "delete").select(*keys, *[F.col("last")[c].alias(c) for c in value_cols])
 
 
 def apply_field_updates(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
+from tidemark.operators.asof import in_force
 from tidemark.operators.ranking import global_row_number, top_n
 from tidemark.operators.sequence import range_bucket, scan
 from tidemark.operators.windows import sliding
@@ -337,25 +338,11 @@ def fx_versions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def order_fx_convert(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each order valued in CNY at the rate in force when it was created
-    (as-of join).  The version table is a small dimension; the join is an
-    equi-join on currency with a validity range, so each order meets only
-    its currency's versions, and Catalyst broadcasts the versions when their
-    size allows."""
+    """Each order valued in CNY at the rate in force when it was created."""
     o = load(spark, table_dir, "trade_orders").select("order_id", "currency", "created_at", "total_money")
-    v = fx_versions(spark, table_dir)
-    cond = (
-        (o.currency == v.currency)
-        & (o.created_at >= v.valid_from)
-        & (v.valid_to.isNull() | (o.created_at < v.valid_to))
-    )
-    j = o.join(v, cond, "left")
-    return j.select(
-        o.order_id,
-        o.currency,
-        o.created_at,
-        v.rate,
-        (o.total_money.cast("double") * v.rate).alias("amount_cny"),
+    rated = in_force(o, fx_versions(spark, table_dir), "currency", "created_at", "rate")
+    return rated.select(
+        "order_id", "currency", "created_at", "rate", (F.col("total_money").cast("double") * F.col("rate")).alias("amount_cny")
     )
 
 

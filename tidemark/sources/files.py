@@ -100,12 +100,12 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def parquet_io(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and read it back."""
-    df.write.mode("overwrite").option("compression", compression).parquet(path)
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def file_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite", sep: str = ",", header: bool = True, partition_by: Sequence[str] = ()) -> None:
+def file_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists", sep: str = ",", header: bool = True, partition_by: Sequence[str] = ()) -> None:
     """Write CSV, JSON, text or Parquet files."""
     w = df.write.mode(mode).format(fmt)
     if fmt == "csv":
@@ -150,7 +150,7 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame | str]) -> li
     return spark.catalog.listTables()
 
 
-def write_split(df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_split(df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write each value of ``column`` (a route, an outcome, a bucket) to its
     own folder ``column=value``, in one pass over ``df``."""
     df.write.mode(mode).format(fmt).partitionBy(column).save(path)
@@ -158,4 +158,4 @@ def write_split(df: DataFrame, path: str, column: str, fmt: str = "parquet", mod
 
 def write_text_table(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Rows as delimited text lines, one file set per call."""
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")).write.option("lineSep", "\n").text(path)
