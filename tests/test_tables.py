@@ -5,6 +5,8 @@ import os
 import pytest
 from oracle import assert_same
 
+from tidemark.operators.ranking import global_row_number
+from tidemark.operators.sequence import RANGE, in_ranges
 from tidemark.plans import clickstream_sql, orders_sql, records_sql, sequences_sql, tables, warehouse_sql
 
 CASES = [
@@ -34,3 +36,17 @@ def test_timeouts_lie_in_their_own_folder(spark, data_root, tmp_path):
     out = str(tmp_path / "outcomes")
     rows = tables.payment_outcomes(spark, os.path.join(data_root, "sf0.01"), out)
     assert spark.read.parquet(os.path.join(out, "outcome=timeout")).count() == rows.where("outcome = 'timeout'").count() > 0
+
+
+def test_equal_values_are_numbered_by_several_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(1000).selectExpr("if(id < 990, 1, 2) as n", "999 - id as id")
+        assert in_ranges(rows.where("n = 1"), ["n", "id"]).select(RANGE).distinct().count() > 4
+        numbered = global_row_number(rows, ["n", "id"]).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r.n, r.id) for r in sorted(numbered, key=lambda r: r.pos)] == sorted((r.n, r.id) for r in numbered)
+    assert sorted(r.pos for r in numbered) == list(range(1, 1001))

@@ -28,7 +28,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 BUCKET = "_bucket"
+RANGE = "_range"
 
 
 def time_bucket(ts: str | Column, width_seconds: int) -> Column:
@@ -59,7 +62,7 @@ def scan(
     next row of the same key (null at the edges).
     An empty ``keys`` scans the whole table as one sequence.
     ``bucket`` replaces the time buckets with any expression that is
-    non-decreasing along ``order`` (for instance ``range_bucket``).
+    non-decreasing along ``order`` (for instance ``in_ranges``).
     """
     running = dict(running or {})
     prev = dict(prev or {})
@@ -107,8 +110,6 @@ def scan(
         summ.append(F.min_by(F.struct(e.alias("v")), ord_struct).alias(f"_s_{name}"))
     if not summ:
         return data.drop(BUCKET)
-    # ``data`` is already hash-partitioned on (key, bucket) by the local
-    # window, so this aggregate adds no shuffle.
     buckets = data.groupBy(*part).agg(*summ)
 
     w_b = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
@@ -147,30 +148,13 @@ def scan(
     return out.select(*df.columns, *result)
 
 
-def range_bucket(
-    df: DataFrame, value: str, rows_per_bucket: int = 2_000_000, descending: bool = False, max_buckets: int = 512
-) -> Column:
-    """A bucket number that grows with ``value`` (or falls, with
-    ``descending``), cut at approximate quantiles so each bucket holds about
-    ``rows_per_bucket`` rows.  Runs two small jobs (a count and a quantile
-    sketch); only the cut points, one per bucket, reach the driver."""
-    n = df.where(F.col(value).isNotNull()).count()
-    k = min(max_buckets, max(1, -(-n // rows_per_bucket)))
-    if k == 1:
-        return F.lit(0).cast("bigint")
-    probs = [i / k for i in range(1, k)]
-    cuts = sorted(set(df.approxQuantile(value, probs, 0.001)))
-    v = F.col(value).cast("double")
-
-    def search(lo: int, hi: int) -> Column:
-        # bucket = number of cuts below v, by binary search over cuts[lo:hi]
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(v > F.lit(cuts[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    b = search(0, len(cuts)).cast("bigint")
-    return (F.lit(len(cuts)) - b) if descending else b
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` cut into ranges that follow ``order``, numbered in ``RANGE``.
+
+    Spark samples all ``order`` columns to place the cuts, so rows that share
+    the first column's value are still spread over tasks.  The cuts could fall
+    elsewhere in a second run, so the rows are written once with their range."""
+    return materialize(df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id().cast("bigint")))
 
 
 def with_context(df: DataFrame, ts: str, width_seconds: int, lookback_seconds: int = 0, lookahead_seconds: int = 0) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import window_start
 from tidemark.operators.joins import checked_broadcast, flag_followed, interval_join, not_in_anti_join
 from tidemark.operators.ranking import global_row_number, top_n
-from tidemark.operators.sequence import range_bucket, scan
+from tidemark.operators.sequence import scan
 from tidemark.operators.windows import cumulate, gap_sessions, shift, sliding, tumble
-from tidemark.session import materialize
 from tidemark.sources.tables import CLICK_ORDER, load
 
 # Stop words dropped by the normalized search word count (whole words).
@@ -55,9 +54,8 @@ def clean_search_word_count(spark: SparkSession, table_dir: str, stop_words=STOP
         .select(tokens(cleaned).alias("word"))
         .where((F.col("word") != "") & ~F.col("word").isin(list(stop_words)))
     )
-    # the counts feed a count, a quantile sketch and the numbering: write once
-    counts = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("_neg_n", -F.col("n")))
-    numbered = global_row_number(counts, ["_neg_n", "word"], bucket=range_bucket(counts, "n", descending=True))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("_neg_n", -F.col("n"))
+    numbered = global_row_number(counts, ["_neg_n", "word"])
     return numbered.select(F.col("pos").cast("bigint"), "word", "n")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import cdc
 from tidemark.operators.asof import in_force
 from tidemark.operators.ranking import global_row_number, top_n
-from tidemark.operators.sequence import range_bucket, scan
+from tidemark.operators.sequence import scan
 from tidemark.operators.windows import sliding
 from tidemark.plans.warehouse import (
     ORDER_TYPES,
@@ -69,10 +69,10 @@ def user_top_order(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def order_amount_numbering(spark: SparkSession, table_dir: str) -> DataFrame:
     """All order amounts in one ascending order (ties by order id), numbered
-    1..n.  Rows are numbered inside amount ranges cut at quantiles, and the
+    1..n.  Rows are numbered inside ranges of amount and id, and the
     range sizes give the offsets, so no single task sorts the whole table."""
     o = load(spark, table_dir, "trade_orders").where(F.col("total_money").isNotNull()).select("order_id", "total_money")
-    out = global_row_number(o, ["total_money", "order_id"], bucket=range_bucket(o, "total_money"))
+    out = global_row_number(o, ["total_money", "order_id"])
     return out.select("pos", "order_id", "total_money")
 
 
