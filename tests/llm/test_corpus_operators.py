@@ -267,7 +267,19 @@ def test_quality_on_held_out_labels(spark, data_root):
     scores = quality.quality_scores(table("documents"), labels.where("not held_out"), F.col("source"), F.col("lang"))
     truth = labels.where("held_out").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("bad"))
     share = {(r.good, r.bad): r.kept for r in scores.join(truth, "id").groupBy("good", "bad").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert share[True, False] > 0.99 and share[False, False] < 0.25 and share[True, True] < 0.3
+    assert share[True, False] > 0.995 and share[False, False] < 0.15 and share[True, True] < 0.05
+
+
+def test_words_of_toxic_texts_outrank_those_of_copied_ones(spark):
+    # Made-up texts: "sneer" marks the toxic ones, and one toxic text has hundreds of copies.
+    texts = [(f"{prose(i, 80)} sneer", 1) if i % 8 == 0 else (prose(i, 80), 0) for i in range(800)]
+    copies = [(prose(5000, 400, 10**6) + " sneer", 1)] * 300
+    rows = [(i, t, "en", "s", True, toxic) for i, (t, toxic) in enumerate(texts + copies)]
+    table = spark.createDataFrame(rows, DOCS + ", toxic int").repartition(4)
+    labels = table.select("doc_id", F.lit(1).alias("quality"), "toxic").where("doc_id % 3 > 0")
+    scores = quality.quality_scores(table.drop("toxic"), labels, F.col("source"), F.col("lang"))
+    wrong = scores.join(table.select(F.col("doc_id").alias("id"), "toxic"), "id").where("kept = (toxic = 1)").count()
+    assert wrong <= 5
 
 
 def test_quality_without_labels_keeps_everything(spark, docs, texts):

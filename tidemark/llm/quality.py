@@ -13,7 +13,8 @@ A null text counts as empty, null hosts and paths are groups of their own,
 and repeated rows are scored each.  Labels with a null or unknown document
 are ignored, and with fewer than two classes of labels every document is
 kept.  The evidence models are fitted to at most ``LABELLED_ROWS`` labelled
-documents, chosen by a hash of their id; everything else covers all rows.
+documents, chosen by a hash of their id, with copies of a text counted once;
+everything else covers all rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tidemark.sources.tables import load
 
 LABELLED_ROWS = 10_000
 LEXICON_WORDS = 500
-#: A word enters a lexicon when its log-odds lie this many standard errors above zero.
+#: A word enters a lexicon when its texts lean this many standard errors toward the target.
 LEXICON_SIGMAS = 4.0
 MIN_QUALITY = 0.5
 TARGETS = ("poor", "toxic")
@@ -37,7 +38,8 @@ TARGETS = ("poor", "toxic")
 
 def text_features(text: bytes, lexicons: list[dict[bytes, float]]) -> np.ndarray:
     """Byte frequencies, word repetition and length, and for each lexicon the
-    summed weight of its words that occur."""
+    summed weight of its words that occur, against the spread that a text of
+    so many words shows by chance."""
     found = words(text)
     distinct = set(found)
     histogram = np.sqrt(np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(1, len(text)))
@@ -47,7 +49,7 @@ def text_features(text: bytes, lexicons: list[dict[bytes, float]]) -> np.ndarray
         np.log1p(len(found)) / 5,
         1.0,
     ]
-    return np.concatenate((histogram, shape, [sum(x[w] for w in distinct & x.keys()) for x in lexicons]))
+    return np.concatenate((histogram, shape, [sum(x[w] for w in distinct & x.keys()) / np.sqrt(1 + len(distinct) / 25) for x in lexicons]))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
@@ -60,6 +62,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return weights
 
 
+def _surprise(found: Column, expected: Column) -> Column:
+    """One count's part of a log-likelihood ratio."""
+    return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
+
+
 def _lexicons(sample: DataFrame) -> list[dict[bytes, float]]:
     """For each target, the words whose presence speaks for it."""
 
@@ -70,15 +77,17 @@ def _lexicons(sample: DataFrame) -> list[dict[bytes, float]]:
             columns = [pa.array(np.repeat(np.asarray(batch.column(t)), sizes)) for t in TARGETS]
             yield pa.RecordBatch.from_arrays([pa.array([w for ws in found for w in ws], pa.binary()), *columns], ["word", *TARGETS])
 
-    counts = map_batches(sample.select("text", *TARGETS), occurring, "word binary, poor long, toxic long")
+    counts = map_batches(sample, occurring, "word binary, poor long, toxic long")
     counts = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).where("n > 2"), "words")
     totals = sample.agg(F.count(F.lit(1)).alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).first()
     out = []
     for target in TARGETS:
-        inside, outside = F.col(target) + 0.5, F.col("n") - F.col(target) + 0.5
-        odds = F.log(inside / (totals[target] + 1)) - F.log(outside / (totals["n"] - totals[target] + 1))
-        best = counts.select("word", odds.alias("odds"), (odds / F.sqrt(1 / inside + 1 / outside)).alias("sigmas"))
-        best = best.where(F.col("sigmas") > LEXICON_SIGMAS).orderBy(F.desc("sigmas"), "word").limit(LEXICON_WORDS)
+        inside, outside, share = F.col(target), F.col("n") - F.col(target), totals[target] / max(1, totals["n"])
+        odds = F.log((inside + 0.5) / (totals[target] + 1)) - F.log((outside + 0.5) / (totals["n"] - totals[target] + 1))
+        # The likelihood ratio also ranks words that never occur outside the target, where a standard error means little.
+        surprise = _surprise(inside, F.col("n") * share) + _surprise(outside, F.col("n") * (1 - share))
+        best = counts.select("word", odds.alias("odds"), F.sqrt(F.greatest(2 * surprise, F.lit(0.0))).alias("sigmas"))
+        best = best.where((F.col("odds") > 0) & (F.col("sigmas") > LEXICON_SIGMAS)).orderBy(F.desc("sigmas"), "word").limit(LEXICON_WORDS)
         out.append({bytes(r.word): r.odds for r in best.collect()})
     return out
 
@@ -92,7 +101,8 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     )
     chosen = F.broadcast(chosen.na.fill(0).orderBy(F.xxhash64("id"), "id").limit(labelled_rows))
     texts = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
-    sample = stored(texts.join(chosen, "id").select("text", *TARGETS), "labelled")
+    # Copies of a text are one piece of evidence, not many.
+    sample = stored(texts.join(chosen, "id").groupBy("text").agg(*(F.max(t).alias(t) for t in TARGETS)), "labelled")
     if sample.isEmpty():
         return [{} for _ in TARGETS], [None for _ in TARGETS]
     lexicons = _lexicons(sample)
