@@ -55,7 +55,17 @@ def by_user(rows):
     return {g: sorted(v) for g, v in out.items()}
 
 
-def test_periodic_user_count(spark, built_dir):
+@pytest.fixture(params=[2, 10_000])
+def batch_rows(spark, request):
+    """Arrow batches that cut segments apart, and ones that hold many."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_periodic_user_count(spark, built_dir, batch_rows):
     want = []
     for g, evs in by_user(ROWS).items():
         ts = [e[0] for e in evs]
@@ -70,7 +80,7 @@ def test_periodic_user_count(spark, built_dir):
     assert sorted(got) == sorted(want)
 
 
-def test_payment_reminder(spark, built_dir):
+def test_payment_reminder(spark, built_dir, batch_rows):
     want = []
     for g, evs in by_user(ROWS).items():
         pending = []

@@ -4,20 +4,23 @@ A timer chain (arm, fire, re-arm) depends on every earlier row of its key,
 so it cannot be written as a window expression.  It can, however, be cut:
 when a key is silent for longer than the timer delay, every timer has fired
 and the next row starts from empty state.  ``segments`` finds those cuts
-with the bucketed scan, and the chain runs per ``(key, segment)`` in
-``applyInPandas`` over sorted NumPy arrays, so a busy key is spread over its
-segments instead of one task.
+with the bucketed scan, and ``replay`` sorts each ``(key, segment)`` within
+Spark and runs the chains over the sorted Arrow batches.  A busy key is spread
+over its segments, and between batches only the pending timers are held, so
+a key that never pauses needs no more memory than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.udfs import ship_package
 from tidemark.operators.sequence import scan
 
 US = 1_000_000
@@ -37,63 +40,68 @@ def segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], quiet_sec
     return scan(flagged, keys, order, running={"segment": ("sum", "_new")}).drop("_prev_ts", "_new")
 
 
-def _segment_bounds(pdf: pd.DataFrame, order: list[str]):
-    """Sort a batch of segments and return it with the start and end row of
-    every (guid, segment)."""
-    pdf = pdf.sort_values(["guid", "segment", *order], kind="stable")
-    g = pdf["guid"].to_numpy()
-    s = pdf["segment"].to_numpy()
+def replay(rows: DataFrame, order: str, chain: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Run ``chain`` over the rows of whole segments, each in ``order``."""
+    ship_package()
+    return rows.repartition("guid", "segment").sortWithinPartitions("guid", "segment", order).mapInPandas(chain, schema)
+
+
+def _segment_slices(pdf: pd.DataFrame) -> Iterator[tuple[tuple[int, int], int, int]]:
+    """The ``(guid, segment)`` runs of a sorted batch with their first and
+    past-the-end rows."""
+    g, s = pdf["guid"].to_numpy(), pdf["segment"].to_numpy()
     cut = np.flatnonzero((g[1:] != g[:-1]) | (s[1:] != s[:-1])) + 1
-    return pdf, np.r_[0, cut], np.r_[cut, len(pdf)]
-
-
-def periodic_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    """Timer chains of a batch of (guid, segment) groups.  In each segment,
-    sorted by time, the first row arms a timer at t + delay; when it fires,
-    the count is the key's rows at or before the fire time (``_rn`` numbers
-    the key's rows, so rows before the segment count too); the next later
-    row arms again.  End of input fires what is pending."""
-    pdf, starts, ends = _segment_bounds(pdf, ["t"])
-    guid = pdf["guid"].to_numpy()
-    t = pdf["t"].to_numpy(dtype="int64")
-    rn = pdf["_rn"].to_numpy(dtype="int64")
-    out_g, out_f, out_c = [], [], []
-    for a, b in zip(starts, ends):
-        seg = t[a:b]
-        base = int(rn[a:b].min()) - 1
-        i = 0
-        while i < len(seg):
-            fire = int(seg[i]) + delay_us
-            j = int(np.searchsorted(seg, fire, side="right"))
-            out_g.append(guid[a])
-            out_f.append(fire)
-            out_c.append(base + j)
-            i = j
-    return pd.DataFrame(
-        {"guid": np.asarray(out_g, dtype="int64"), "fire_us": np.asarray(out_f, dtype="int64"), "lifetime_count": np.asarray(out_c, dtype="int64")}
-    )
+    for a, b in zip([0, *cut.tolist()], [*cut.tolist(), len(pdf)]):
+        if b > a:
+            yield (g[a], s[a]), a, b
+
+
+def periodic_fires(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:
+    """Timer chains of segments sorted by ``_rn``.  The first row arms a timer
+    at t + delay; when it fires, the count is the key's rows at or before the
+    fire time (``_rn`` numbers the key's rows, so rows before the segment
+    count too); the next later row arms again.  End of input fires what is
+    pending."""
+    columns = ["guid", "fire_us", "lifetime_count"]
+    current, fire, count = None, 0, 0
+    for pdf in batches:
+        t, rn, out = pdf["t"].to_numpy(), pdf["_rn"].to_numpy(), []
+        for segment, at, end in _segment_slices(pdf):
+            if segment != current:
+                if current is not None:
+                    out.append((current[0], fire, count))
+                current, fire = segment, int(t[at]) + delay_us
+            while True:
+                later = at + int(np.searchsorted(t[at:end], fire, side="right"))
+                if later > at:
+                    count = int(rn[later - 1])
+                if later == end:
+                    break
+                out.append((current[0], fire, count))
+                at, fire = later, int(t[later]) + delay_us
+        yield pd.DataFrame(out, columns=columns)
+    if current is not None:
+        yield pd.DataFrame([(current[0], fire, count)], columns=columns)
 
 
-def reminder_fires(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    """Reminders of a batch of (guid, segment) groups, each in event order:
-    submits arm a reminder at t + delay; a pay cancels the most recently
-    armed reminder still pending (fire time after the pay); the others
-    fire."""
-    pdf, starts, ends = _segment_bounds(pdf, ["seq"])
-    guid = pdf["guid"].to_numpy()
-    kind = pdf["kind"].to_numpy()
-    t = pdf["t"].to_numpy(dtype="int64")
-    out_g, out_s = [], []
-    for a, b in zip(starts, ends):
-        pending: list[int] = []  # arm times, oldest first
-        for k in range(a, b):
-            while pending and pending[0] + delay_us <= t[k]:
-                out_g.append(guid[a])
-                out_s.append(pending.pop(0))
-            if kind[k] == "submit_order":
-                pending.append(int(t[k]))
-            elif pending:
-                pending.pop()
-        out_g.extend([guid[a]] * len(pending))
-        out_s.extend(pending)
-    return pd.DataFrame({"guid": np.asarray(out_g, dtype="int64"), "submit_us": np.asarray(out_s, dtype="int64")})
+def reminder_fires(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:
+    """Reminders of segments sorted by ``seq``: submits arm a reminder at
+    t + delay; a pay cancels the most recently armed reminder still pending
+    (fire time after the pay); the others fire."""
+    columns = ["guid", "submit_us"]
+    current, pending = None, deque()  # arm times, oldest first
+    for pdf in batches:
+        kind, t, out = pdf["kind"].to_numpy(), pdf["t"].to_numpy(), []
+        for segment, start, end in _segment_slices(pdf):
+            if segment != current:
+                out += [(current[0], armed) for armed in pending]
+                current, pending = segment, deque()
+            for k in range(start, end):
+                while pending and pending[0] + delay_us <= t[k]:
+                    out.append((current[0], pending.popleft()))
+                if kind[k] == "submit_order":
+                    pending.append(int(t[k]))
+                elif pending:
+                    pending.pop()
+        yield pd.DataFrame(out, columns=columns)
+    yield pd.DataFrame([(current[0], armed) for armed in pending], columns=columns)
