@@ -13,8 +13,7 @@ A null text counts as empty, null hosts and paths are groups of their own,
 and repeated rows are scored each.  Labels with a null or unknown document
 are ignored, and with fewer than two classes of labels every document is
 kept.  The evidence models are fitted to at most ``LABELLED_ROWS`` labelled
-documents, chosen by a hash of their id, with copies of a text counted once;
-everything else covers all rows.
+documents, chosen by a hash of their id; everything else covers all rows.
 """
 
 from __future__ import annotations
@@ -77,9 +76,11 @@ def _lexicons(sample: DataFrame) -> list[dict[bytes, float]]:
             columns = [pa.array(np.repeat(np.asarray(batch.column(t)), sizes)) for t in TARGETS]
             yield pa.RecordBatch.from_arrays([pa.array([w for ws in found for w in ws], pa.binary()), *columns], ["word", *TARGETS])
 
-    counts = map_batches(sample, occurring, "word binary, poor long, toxic long")
+    # Copies of a text are one piece of evidence, not many.
+    texts = sample.groupBy("text").agg(*(F.max(t).alias(t) for t in TARGETS))
+    counts = map_batches(texts, occurring, "word binary, poor long, toxic long")
     counts = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).where("n > 2"), "words")
-    totals = sample.agg(F.count(F.lit(1)).alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).first()
+    totals = texts.agg(F.count(F.lit(1)).alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).first()
     out = []
     for target in TARGETS:
         inside, outside, share = F.col(target), F.col("n") - F.col(target), totals[target] / max(1, totals["n"])
@@ -101,8 +102,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     )
     chosen = F.broadcast(chosen.na.fill(0).orderBy(F.xxhash64("id"), "id").limit(labelled_rows))
     texts = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
-    # Copies of a text are one piece of evidence, not many.
-    sample = stored(texts.join(chosen, "id").groupBy("text").agg(*(F.max(t).alias(t) for t in TARGETS)), "labelled")
+    sample = stored(texts.join(chosen, "id").select("text", *TARGETS), "labelled")
     if sample.isEmpty():
         return [{} for _ in TARGETS], [None for _ in TARGETS]
     lexicons = _lexicons(sample)
