@@ -190,6 +190,18 @@ def test_packing_is_gapless_and_exact(spark, docs, texts):
     assert packing.pack(nothing(spark), path).count() == 0
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t \n"])
+def test_long_white_space_is_encoded(space):
+    from tokenizers import Tokenizer
+
+    path = packing.default_ranks()
+    whole = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    run, short = space * (1_200_000 // len(space)), space * (packing.LONG_SPACE // len(space))
+    for text in (run, f"a{run}", f"{run}b c", f"a {run}'s\x1c{short}12{short}\x1f{short}\u3000"):
+        ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert packing.TokenBytes(path)(text) == ids
+
+
 def test_secret_spans():
     text = 'é x1 = "Ab9$kQ7z!mP2" + "tail99"\nself.db_password = x1\nnote: password: token: abcdef12 AKIA' + "B2" * 8 + " " + "0a" * 13
     spans = [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.find_secrets(text)]

@@ -41,6 +41,10 @@ CACHED_PIECES = 150_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?=\S)")
 _RUN = re.compile(r" (?:\s|$)")
+#: White space as the pattern knows it, from a length that its look-ahead could fail on.
+LONG_SPACE = 10_000
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
 
 
 class TokenBytes:
@@ -48,16 +52,30 @@ class TokenBytes:
     pieces already encoded.
 
     A single space before a visible character always starts a token of its
-    own, so a text may be cut there and its parts encoded apart."""
+    own, so a text may be cut there and its parts encoded apart.  The pattern
+    takes a run of white space as one piece, without its last character if
+    more text follows; long runs are cut out that way beforehand, since the
+    pattern's look-ahead overflows the stack on them."""
 
     def __init__(self, ranks_path: str) -> None:
         import tiktoken
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ordinary, self.space = (
+            tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for p in (PATTERN, r"\s+")
+        )
         self.known: dict[str, bytes] = {}
 
+    def encode(self, text: str) -> list[int]:
+        """The token ids of a text."""
+        ids, at = [], 0
+        for run in _LONG.finditer(text) if len(text) >= LONG_SPACE else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self.ordinary(text[at : run.start()]) + self.space(text[run.start() : end])
+            at = end
+        return ids + self.ordinary(text[at:])
+
     def __call__(self, text: str) -> bytes:
         parts = _CUT.split(text) if _RUN.search(text) else text.split(" ")
         first = np.array(self.encode(parts[0]), "<u4").tobytes()
