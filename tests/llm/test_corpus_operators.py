@@ -212,6 +212,36 @@ def test_secret_spans():
     assert secret_scan.find_secrets("z" * 200_000 + ":") == []
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'client_secret: str = "{}"',
+        'const dbPwd: string = "{}";',
+        "let dbPwd: string | null='{}'",
+        'client_secret: Optional[Dict[str, str]] = "{}"',
+        'const DB_PWD: &\'static str = "{}";',
+        'pwd: std::string::String = "{}"',
+        'INFO: db_pwd = "{}"',
+        "INFO: db_pwd = {}",
+        'WARN: config: client_secret: str = "{}"',
+        'INFO: x = "{}"\ndb_pwd = x',
+        "db_pwd: {} host = db1",
+        "db_pwd: {}",
+    ],
+)
+def test_typed_and_labelled_assignments(line):
+    made_up = "Ab9$kQ7z!mP2"  # not a real credential
+    text = line.format(made_up)
+    assert {text[a:b] for a, b in secret_scan.assigned_secrets(text)} == {made_up}
+
+
+def test_types_are_no_values():
+    # Made-up text: the value belongs to "title", not to the type.
+    assert secret_scan.assigned_secrets('title: Label = "Ab9$kQ7z!mP2"\ndb_pwd: Label\n') == set()
+    for long in ("a:" * 100_000, "a: " * 70_000, "a: b + " * 30_000, "a:b[" * 50_000 + "=", "x=" * 100_000, "a: b = " * 30_000):
+        secret_scan.assigned_secrets(long)
+
+
 def test_secret_scan_rows(spark, docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts)
     assert secret_scan.scan_secrets(nothing(spark)).count() == 0

@@ -6,7 +6,9 @@ what patterns miss.  It reads lines of source code and configuration as
 ``name = value`` or ``name: value``, where a value joins quoted strings, bare
 words and other names with ``+``.  Names seen earlier in the text stand for
 their literals, so a key stored in ``x`` and later assigned to ``password``
-is found where it is written.  A literal is reported when the name it ends up
+is found where it is written.  A type may stand between name and value, as in
+``name: type = value``, and a label before the name, as in ``INFO: name =
+value``.  A literal is reported when the name it ends up
 in and its own characters together score ``MIN_SCORE``.
 
 Spans are code points with an exclusive end.  A null text counts as empty;
@@ -41,8 +43,14 @@ MIN_SCORE = 4.0
 
 _OPERATOR = re.compile(r"[:=]")
 _ATOM = r"""(?:"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[^\s"',;#+(){}\[\]]+)"""
-_BINDING = re.compile(rf"""(?<!\w)(?<!\w[.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=|:)[ \t]*({_ATOM}(?:[ \t]*\+[ \t]*{_ATOM})*)""", re.ASCII)
+_BINDING = re.compile(rf"""(?<!\w)(?<!\w[.-])([A-Za-z_][\w.-]*)["']?[ \t]*(:=|=>|=|:[ \t]|:)[ \t]*({_ATOM}(?:[ \t]*\+[ \t]*{_ATOM})*)""", re.ASCII)
 _ATOMS = re.compile(_ATOM)
+_NAME = re.compile(r"[A-Za-z_][^\s+]*\Z")
+_VALUE = re.compile(rf"[ \t]*({_ATOM}(?:[ \t]*\+[ \t]*{_ATOM})*)")
+_EQUALS = re.compile(r"(?<![=!<>:])=(?![=>])")
+#: A name and what stands between its colon and the next equals sign.
+_ANNOTATED = re.compile(r"""(?<!\w)(?<!\w[.-])([A-Za-z_][\w.-]*)["']?\??[ \t]*:(?!:)((?:::|[^:;#])+)\Z""", re.ASCII)
+_TYPE = re.compile(r"""[ \t]*["']?[&*]?(?:'\w+[ \t]+)?[A-Za-z_][\w.:?!*]*(?:[ \t]*[|&][ \t]*[A-Za-z_][\w.:?!*]*)*["']?[ \t]*""", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 
 
@@ -64,9 +72,26 @@ def literal_score(text: str) -> float:
     return min(1.0, len(text) / 12) * (min(classes, 3) / 3 + min(entropy, 4) / 2)
 
 
+def typed_values(text: str, start: int, end: int) -> dict[int, re.Match]:
+    """The values of ``name: type = value`` in a line, by the name's place."""
+    found, before = {}, start
+    for equals in _EQUALS.finditer(text, start, end):
+        name = _ANNOTATED.search(text, before, equals.start())
+        before = equals.end()
+        if name:
+            # What a type has in brackets may be anything.
+            opened, closed = re.search(r"[\[<]|\Z", name[2]).start(), max(map(name[2].rfind, "]>")) + 1
+            outside = name[2][:opened] + name[2][closed:] if closed > opened else name[2]
+            value = _VALUE.match(text, before, end)
+            if value and _TYPE.fullmatch(outside) and (text[before - 2].isspace() or value[1][0] in "\"'"):
+                found[name.start(1)] = value
+    return found
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name."""
     known: dict[str, list[tuple[int, int]]] = {}
+    types: set[str] = set()  # names that may be types, which no value after a colon refers to
     found, line_end = set(), -1
     for operator in _OPERATOR.finditer(text):
         if operator.start() <= line_end:
@@ -74,16 +99,25 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
         line = text.rfind("\n", 0, operator.start()) + 1
         line_end = text.find("\n", operator.start())
         line_end = len(text) if line_end < 0 else line_end
-        for binding in _BINDING.finditer(text, line, line_end):
+        typed, at, taken = typed_values(text, line, line_end), line, set()
+        while binding := _BINDING.search(text, at, line_end):
+            name, operator_text, value = binding.groups()
+            labels = operator_text[0] == ":" and operator_text != ":="
+            at = binding.start(3) if labels and len(operator_text) > 1 and _NAME.match(value) else binding.end()
+            span = binding.span(3)
+            if binding.start(1) in typed:
+                span, labels, at = typed[binding.start(1)].span(1), False, binding.end(2)
             literals: list[tuple[int, int]] = []
-            for atom in _ATOMS.finditer(text, *binding.span(2)):
-                if atom[0] in known:
+            for atom in _ATOMS.finditer(text, *span):
+                if atom[0] in known and not (labels and atom[0] in types):
                     literals += known[atom[0]]
                 else:
                     quoted = atom[0][0] in "\"'"
                     literals.append((atom.start() + quoted, atom.end() - quoted))
-            known[binding[1]] = literals[:100]
-            sensitivity = name_score(binding[1])
+            known[name] = literals[:100]
+            (types.add if span[0] in taken else types.discard)(name)
+            taken.add(span[0])
+            sensitivity = name_score(name)
             if sensitivity and sensitivity + literal_score("".join(text[a:b] for a, b in literals)) >= MIN_SCORE:
                 found.update(literals)
     return found
