@@ -242,6 +242,12 @@ def test_types_are_no_values():
         secret_scan.assigned_secrets(long)
 
 
+def test_every_piece_of_a_long_constant_is_reported():
+    pieces = [f"aB{i}$" for i in range(250)]  # made up, not a real credential
+    text = "x = '_'\n" + "".join(f"x = x + '{p}'\n" for p in pieces) + "x = x + x\n" * 60 + "db_pwd = x\n"
+    assert [text[a:b] for a, b in sorted(secret_scan.assigned_secrets(text))] == ["_", *pieces]
+
+
 def test_secret_scan_rows(spark, docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts)
     assert secret_scan.scan_secrets(nothing(spark)).count() == 0

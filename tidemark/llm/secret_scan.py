@@ -88,9 +88,24 @@ def typed_values(text: str, start: int, end: int) -> dict[int, re.Match]:
     return found
 
 
+def literals_of(value: list) -> list[tuple[int, int]]:
+    """The distinct literals of a value, in order.  A value lists its literals
+    and the values of names in it, so nothing is copied when names build on
+    each other."""
+    found, seen, waiting = [], set(), [value]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, tuple):
+            found.append(part)
+        elif id(part) not in seen:
+            seen.add(id(part))
+            waiting += reversed(part)
+    return found
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name."""
-    known: dict[str, list[tuple[int, int]]] = {}
+    known: dict[str, list] = {}
     types: set[str] = set()  # names that may be types, which no value after a colon refers to
     found, line_end = set(), -1
     for operator in _OPERATOR.finditer(text):
@@ -107,19 +122,21 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
             span = binding.span(3)
             if binding.start(1) in typed:
                 span, labels, at = typed[binding.start(1)].span(1), False, binding.end(2)
-            literals: list[tuple[int, int]] = []
+            parts: list = []
             for atom in _ATOMS.finditer(text, *span):
                 if atom[0] in known and not (labels and atom[0] in types):
-                    literals += known[atom[0]]
+                    parts.append(known[atom[0]])
                 else:
                     quoted = atom[0][0] in "\"'"
-                    literals.append((atom.start() + quoted, atom.end() - quoted))
-            known[name] = literals[:100]
+                    parts.append((atom.start() + quoted, atom.end() - quoted))
+            known[name] = parts
             (types.add if span[0] in taken else types.discard)(name)
             taken.add(span[0])
             sensitivity = name_score(name)
-            if sensitivity and sensitivity + literal_score("".join(text[a:b] for a, b in literals)) >= MIN_SCORE:
-                found.update(literals)
+            if sensitivity:
+                literals = literals_of(parts)
+                if sensitivity + literal_score("".join(text[a:b] for a, b in literals)) >= MIN_SCORE:
+                    found.update(literals)
     return found
 
 
