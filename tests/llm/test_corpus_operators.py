@@ -299,14 +299,40 @@ def test_model_is_normalised_and_learns():
     pick = np.random.default_rng(0)
     words = np.cumsum(pick.integers(1, 3, 40_000)) % 50  # the next word is one or two further on
     vocabulary = lm_score.Vocabulary([(str(i).encode(), 100) for i in range(50)], {}, 5000, 50)
-    model = lm_score.LogBilinear(vocabulary.noise)
-    before, target = lm_score._contexts([words])
+    model = lm_score.LogBilinear(vocabulary)
+    model.start_training()
+    before, target = lm_score._contexts([words], vocabulary.symbols)
     untrained = model.log_probabilities(before[-2000:], target[-2000:]).mean()
     for at in range(0, 38_000, 500):
         model.train(before[at : at + 500], target[at : at + 500], pick)
     assert model.log_probabilities(before[-2000:], target[-2000:]).mean() > untrained + 0.5
-    every = np.repeat(before[:1], lm_score.OUTPUTS, axis=0)
-    assert np.exp(model.log_probabilities(every, np.arange(lm_score.OUTPUTS))).sum() == pytest.approx(1, abs=1e-4)
+    every = np.repeat(before[:1], vocabulary.symbols, axis=0)
+    assert np.exp(model.log_probabilities(every, np.arange(vocabulary.symbols))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_words_with_equal_endings_apart():
+    # Made-up words: 300 pairs, where "a..ork" is followed by "b..ork" of the same number.
+    pick = np.random.default_rng(0)
+    names = [f"{side}{i}ork".encode() for i in range(300) for side in "ab"]
+    vocabulary = lm_score.Vocabulary([(w, 200) for w in names], {}, 120_000, 600)
+    assert (vocabulary.sizes > 1).any()
+    text = b" ".join(b"a%dork b%dork" % (i, i) for i in pick.integers(0, 300, 60_000).tolist())
+    before, target = lm_score._contexts([vocabulary.read(text)[0][:-1]], vocabulary.symbols)
+    model = lm_score.LogBilinear(vocabulary)
+    model.start_training()
+    untrained = model.log_probabilities(before[-4000:], target[-4000:]).mean()
+    for at in range(0, 4 * 116_000, 500):
+        at %= 116_000
+        model.train(before[at : at + 500], target[at : at + 500], pick)
+    assert model.log_probabilities(before[-4000:], target[-4000:]).mean() > untrained + 1
+    every = np.repeat(before[-1:], vocabulary.symbols, axis=0)
+    assert np.exp(model.log_probabilities(every, np.arange(vocabulary.symbols))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_held_out_documents_score_above_word_counts(spark, data_root):
+    found = lm_score.score_report(spark, f"{data_root}/sf0.1").where("held_out")
+    gain = found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.3
 
 
 def test_quality_on_held_out_labels(spark, data_root):

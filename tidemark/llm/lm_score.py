@@ -1,21 +1,26 @@
 """Log-probabilities of texts under a log-bilinear neural model.
 
 Tokens are words (runs without ASCII white space, A-Z lower-cased) and one
-end token per text.  Word counts are gathered over all training texts.  The
-most frequent words are outputs of their own and all others share
-``TAIL_CLASSES`` outputs by their last letters; inside such an output a word
-has its share of the output's counts, with half a count left for new words.
-
-The model predicts an output from the ``CONTEXT`` tokens before it: their
-vectors, weighted by position, are summed and compared with every output's
-vector.  It is trained in NumPy by noise-contrastive estimation, where each
-batch shares its noise words.  Training texts are split into ``ROUNDS`` parts;
-in each round every task trains on its share of one part, and the parameters
-are averaged by the number of tokens.  Scoring takes a softmax over all
-outputs in batched matrix products, so the probabilities are normalised.
-
-Counts of the most frequent words, at most ``KNOWN_WORDS``, are broadcast;
-rarer words are joined with the count table.
+end token per text.  Word counts are gathered over all training texts.  Every
+word with at least ``least_count`` occurrences is a symbol with vectors of its
+own; their number grows with the root of the corpus.  Rarer words share
+``TAIL_SYMBOLS`` symbols by their last letters; inside such a symbol a word
+has its share of the symbol's counts, with half a count left for new words.
+
+The model sums the vectors of the ``CONTEXT`` symbols before a token, weighted
+by position.  From that it predicts the token's class, and then its symbol
+among those of the class.  The most frequent words and the shared symbols are
+classes of their own; the other words are sorted by their last letters and cut
+into classes of equal size, about as many as keep a token's cost lowest.
+
+It is trained in NumPy by noise-contrastive estimation at both levels, where
+each batch shares its noise classes.  Training texts are split into ``ROUNDS``
+parts; in each round every task trains on its share of one part, and each
+symbol's parameters are averaged by how often the tasks met it.  Scoring takes
+a softmax over all classes and one over the symbols of the token's class, so
+the probabilities are normalised.
+
+Symbols' counts are broadcast; rarer words are joined with the count table.
 
 A null text counts as empty and a null id as an empty one; repeated rows are
 scored each.  Without training texts every token is new to the model.
@@ -23,6 +28,7 @@ scored each.  Without training texts every token is new to the model.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,13 +42,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import map_batches, shared, stored, utf8
 from tidemark.sources.tables import load
 
-KNOWN_WORDS = 200_000
-OWN_WORDS, TAIL_CLASSES = 256, 64
-OUTPUTS = OWN_WORDS + TAIL_CLASSES
+OWN_CLASSES, TAIL_SYMBOLS = 128, 64
 CONTEXT, WIDTH = 4, 16
-NOISE, BATCH, RATE, ROUNDS = 64, 4096, 0.1, 3
-#: Tokens scored at once; their scores fit a processor's cache.
-SCORED = 1024
+NOISE, WORD_NOISE, BATCH, RATE, ROUNDS = 64, 5, 4096, 0.1, 3
+#: Places in each class's table of noise words.
+DRAWS = 4096
+#: Tokens whose classes are scored at once, so that scores fit a processor's
+#: cache, and tokens sorted by class at once.
+SCORED, SORTED = 1024, 65_536
 #: Words a task counts before it passes its counts on.
 COUNTED_WORDS = 300_000
 END = b""
@@ -53,9 +60,14 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def tail_class(word: bytes) -> int:
-    """The output that a word without one of its own shares."""
-    return OWN_WORDS + zlib.crc32(word[-3:]) % TAIL_CLASSES
+def tail_symbol(word: bytes) -> int:
+    """Which of the shared symbols a rare word belongs to."""
+    return zlib.crc32(word[-3:]) % TAIL_SYMBOLS
+
+
+def least_count(total: int) -> int:
+    """How often a word must occur among ``total`` tokens to be a symbol."""
+    return max(5, math.isqrt(total) // 100)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -78,144 +90,192 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """What tasks need to know about words: the counts and outputs of the
-    frequent ones, and the totals of the tail outputs."""
+    """What tasks need to know about words: the symbols, their counts and
+    classes, and the totals of the shared symbols."""
 
     def __init__(self, words: list[tuple[bytes, int]], tail: dict[int, tuple[int, int]], total: int, distinct: int) -> None:
+        words = sorted(words, key=lambda w: (-w[1], w[0]))
+        words[OWN_CLASSES:] = sorted(words[OWN_CLASSES:], key=lambda w: w[0][::-1])
         self.place = {w: i for i, (w, _) in enumerate(words)}
-        self.total, self.distinct = total, distinct
-        self.outputs = np.array([i if i < OWN_WORDS else tail_class(w) for i, (w, _) in enumerate(words)], np.int64)
+        self.words, self.total, self.distinct = len(words), total, distinct
+        self.symbols = self.words + TAIL_SYMBOLS
         counts = np.array([n for _, n in words], float)
+        shared_by = np.array([tail.get(i, (0, 0)) for i in range(TAIL_SYMBOLS)], float)
         self.count_logs = np.log10(counts + 0.5)
-        sizes = np.zeros(OUTPUTS)
-        sizes[: min(OWN_WORDS, len(words))] = counts[:OWN_WORDS]
-        #: log10 of the denominators of tail words, by output.
-        self.tail_logs = np.zeros(OUTPUTS)
-        for output in range(OWN_WORDS, OUTPUTS):
-            sizes[output], words_in = tail.get(output, (0, 0))
-            self.tail_logs[output] = np.log10(sizes[output] + 0.5 * (words_in + 1))
-        self.noise = (sizes + 1) / (sizes.sum() + OUTPUTS)
-
-    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """For a text's tokens, their outputs and their places among the
-        frequent words (-1 for rare ones), and the rare words themselves."""
+        #: log10 of the denominators of rare words, by shared symbol.
+        self.tail_logs = np.log10(shared_by[:, 0] + 0.5 * (shared_by[:, 1] + 1))
+        own, size = min(OWN_CLASSES, self.words), max(16, math.isqrt(2 * self.words))
+        #: The first symbol of each class, and the end of the last.
+        self.starts = np.array([*range(own), *range(own, self.words, size), *range(self.words, self.symbols + 1)], np.int64)
+        self.sizes = np.diff(self.starts)
+        self.class_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        mass = np.concatenate((counts, shared_by[:, 0])) + 1
+        self.noise = np.add.reduceat(mass, self.starts[:-1])
+        self.share_logs = np.log(mass / self.noise[self.class_of]).astype(np.float32)
+        #: Sums of all counts up to each symbol, to draw noise words from.
+        self.sums = np.cumsum(mass)
+        self.noise /= self.sums[-1]
+
+    def draws(self) -> np.ndarray:
+        """For each class, ``DRAWS`` of its symbols in proportion to their counts."""
+        ends = self.sums[self.starts[1:] - 1]
+        at = (ends - self.noise * self.sums[-1])[:, None] + (self.noise * self.sums[-1])[:, None] * ((np.arange(DRAWS) + 0.5) / DRAWS)
+        return np.clip(np.searchsorted(self.sums, at.ravel()).reshape(at.shape), self.starts[:-1, None], self.starts[1:, None] - 1)
+
+    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The symbols of a text's tokens, and its rare words."""
         found = tokens(text)
-        places = np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
-        rare_at = np.flatnonzero(places < 0)
+        symbols = np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
+        rare_at = np.flatnonzero(symbols < 0)
         rare = [found[i] for i in rare_at.tolist()]
-        outputs = self.outputs[places] if len(self.outputs) else np.zeros(len(found), np.int64)
-        outputs[rare_at] = [tail_class(w) for w in rare]
-        return outputs, places, rare
-
-
-def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
-    """The most frequent words, most frequent first: as many eighths of a
-    power of two of the count as hold no more than ``KNOWN_WORDS`` words."""
-    grade = F.floor(8 * F.log2("n"))
-    words, least = 0, None
-    for row in counts.groupBy(grade.alias("grade")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("grade")).collect():
-        words += row.words
-        if words > KNOWN_WORDS:
-            break
-        least = row.grade
-    if least is None:
-        return []
-    found = counts.where(grade >= least).toArrow()
-    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
+        symbols[rare_at] = [self.words + tail_symbol(w) for w in rare]
+        return symbols, rare
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read the frequent words and sum up the rest."""
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words = frequent_words(counts)
-    own = {w for w, _ in words[:OWN_WORDS]}
+    """Read the words that are symbols and sum up the rest."""
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    least = least_count(total)
+    words = counts.where(F.col("n") >= least).toArrow()
 
     def classes(batches):
         for batch in batches:
-            found = [-1 if w in own else tail_class(w) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column(1)], ["output", "n"])
+            found = [tail_symbol(w) for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column(1)], ["symbol", "n"])
 
-    tail = map_batches(counts, classes, "output long, n long").groupBy("output").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
-    return Vocabulary(words, {r.output: (r.n, r.words) for r in tail.collect()}, *totals)
+    tail = map_batches(counts.where(F.col("n") < least), classes, "symbol long, n long")
+    tail = tail.groupBy("symbol").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
+    known = list(zip(words["word"].to_pylist(), words["n"].to_pylist()))
+    return Vocabulary(known, {r.symbol: (r.n, r.words) for r in tail.collect()}, total, distinct)
 
 
 class LogBilinear:
-    """Parameters in one flat array: context vectors (one more for the place
-    before a text), position weights, output vectors and output biases."""
-
-    SHAPES = ((OUTPUTS + 1, WIDTH), (CONTEXT, WIDTH), (OUTPUTS, WIDTH), (OUTPUTS,))
-
-    def __init__(self, noise: np.ndarray, flat: np.ndarray | None = None) -> None:
-        sizes = [int(np.prod(s)) for s in self.SHAPES]
-        if flat is None:
-            flat = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
-            flat[sizes[0] : sizes[0] + sizes[1]] = 1 / CONTEXT
-            flat[-OUTPUTS:] = np.log(noise)
-        self.flat, self.noise = flat.astype(np.float32), noise
-        parts = np.split(self.flat, np.cumsum(sizes)[:-1])
-        self.context, self.position, self.output, self.bias = (p.reshape(s) for p, s in zip(parts, self.SHAPES))
-        self.squares = [np.full(s, 1e-3, np.float32) for s in self.SHAPES]
+    """Parameters in the rows of one table: for each symbol (one more for the
+    place before a text) its context vector, output vector and bias, then for
+    each class an output vector and bias, then the position weights.  Biases
+    add to the logarithms of the plain shares."""
+
+    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | None = None) -> None:
+        self.vocabulary = vocabulary
+        symbols, classes = vocabulary.symbols + 1, len(vocabulary.sizes)
+        if table is None:
+            table = np.zeros((symbols + classes + CONTEXT, 2 * WIDTH + 1), np.float32)
+            table[symbols : symbols + classes, WIDTH:-1] = np.random.default_rng(0).normal(0, 0.1, (classes, WIDTH))
+            table[-CONTEXT:, :WIDTH] = 1 / CONTEXT
+        self.table = table
+        self.context, self.output = table[:symbols, :WIDTH], table[:symbols, WIDTH:]
+        self.classes, self.position = table[symbols : symbols + classes, WIDTH:], table[-CONTEXT:, :WIDTH]
+        self.class_logs = np.log(vocabulary.noise).astype(np.float32)
+
+    def start_training(self) -> None:
+        """Set up what only training needs."""
+        self.draws, self.slots = self.vocabulary.draws(), np.zeros(len(self.context), np.int64)
+        self.squares = [np.full(v.shape, 0.1, np.float32) for v in (self.context, self.output)]
+        self.dense_squares = [np.full(v.shape, 1e-3, np.float32) for v in (self.classes, self.position)]
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The predicted vector for each row of preceding outputs."""
-        out = self.context[before[:, 0]] * self.position[0]
+        """The predicted vector for each row of preceding symbols, and a one for the bias."""
+        out = np.ones((len(before), WIDTH + 1), np.float32)
+        out[:, :-1] = self.context[before[:, 0]] * self.position[0]
         for i in range(1, CONTEXT):
-            out += self.context[before[:, i]] * self.position[i]
+            out[:, :-1] += self.context[before[:, i]] * self.position[i]
         return out
 
     def train(self, before: np.ndarray, target: np.ndarray, random: np.random.Generator) -> None:
         """One step of noise-contrastive estimation."""
-        noise = random.choice(OUTPUTS, NOISE, p=self.noise)
-        shift = np.log(NOISE * self.noise).astype(np.float32)
-        predicted, outputs = self.predicted(before), self.output[noise]
-        real = np.einsum("ij,ij->i", predicted, self.output[target]) + self.bias[target] - shift[target]
-        fake = predicted @ outputs.T + (self.bias[noise] - shift[noise])
-        real_slope = -1 / (1 + np.exp(np.minimum(real, 60)))
-        fake_slope = 1 / (1 + np.exp(-np.maximum(fake, -60)))
-        back = real_slope[:, None] * self.output[target] + fake_slope @ outputs
-        context, position = np.zeros_like(self.context), np.zeros_like(self.position)
-        for i in range(CONTEXT):
-            context += _summed(before[:, i], back * self.position[i], len(context))
-            position[i] = np.einsum("ij,ij->j", back, self.context[before[:, i]])
-        output = _summed(target, real_slope[:, None] * predicted, OUTPUTS) + _summed(noise, fake_slope.T @ predicted, OUTPUTS)
-        bias = np.bincount(target, real_slope, OUTPUTS) + np.bincount(noise, fake_slope.sum(axis=0), OUTPUTS)
-        for value, squares, slope in zip((self.context, self.position, self.output, self.bias), self.squares, (context, position, output, bias)):
+        words, predicted = self.vocabulary, self.predicted(before)
+        kind = words.class_of[target]
+        noise = random.choice(len(words.noise), NOISE, p=words.noise)
+        real_slope = -_sigmoid(np.log(NOISE) - np.einsum("ij,ij->i", predicted, self.classes[kind]))
+        fake_slope = _sigmoid(predicted @ self.classes[noise].T - np.float32(np.log(NOISE)))
+        back = real_slope[:, None] * self.classes[kind] + fake_slope @ self.classes[noise]
+        classes = _summed(kind, real_slope[:, None] * predicted, len(self.classes))
+        np.add.at(classes, noise, fake_slope.T @ predicted)
+
+        inner = np.flatnonzero(words.sizes[kind] > 1)
+        if len(inner):
+            # The first choice is the word itself, the others are noise from its class.
+            chosen = np.empty((len(inner), WORD_NOISE + 1), np.int64)
+            chosen[:, 0] = target[inner]
+            chosen[:, 1:] = self.draws[kind[inner, None], random.integers(0, DRAWS, (len(inner), WORD_NOISE))]
+            vectors = self.output[chosen]
+            slope = _sigmoid(np.einsum("ij,ikj->ik", predicted[inner], vectors) - np.float32(np.log(WORD_NOISE)))
+            slope[:, 0] -= 1
+            back[inner] += np.einsum("ik,ikj->ij", slope, vectors)
+            self._step(self.output, self.squares[1], chosen.ravel(), (slope[:, :, None] * predicted[inner, None]).reshape(-1, WIDTH + 1))
+
+        back = back[:, :-1]
+        position = np.array([np.einsum("ij,ij->j", back, self.context[before[:, i]]) for i in range(CONTEXT)])
+        self._step(self.context, self.squares[0], before.T.ravel(), np.concatenate([back * p for p in self.position]))
+        for value, squares, slope in zip((self.classes, self.position), self.dense_squares, (classes, position)):
             slope = (slope / len(target)).astype(np.float32)
             squares += slope * slope
             value -= RATE * slope / np.sqrt(squares)
 
+    def _step(self, value: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Change the given rows, each once, by the sum of its slopes."""
+        self.slots[rows] = np.arange(len(rows))
+        first = self.slots[rows]
+        at = np.flatnonzero(first == np.arange(len(rows)))
+        self.slots[rows[at]] = np.arange(len(at))
+        slope = _summed(self.slots[rows], slopes, len(at)).astype(np.float32)
+        total = squares[rows[at]] + slope * slope
+        squares[rows[at]] = total
+        value[rows[at]] -= RATE * slope / np.sqrt(total)
+
     def log_probabilities(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities, normalised over all outputs."""
-        scores = self.predicted(before) @ self.output.T
-        scores += self.bias
-        chosen = scores[np.arange(len(target)), target]
-        scores -= (most := scores.max(axis=1))[:, None]
-        np.exp(scores, out=scores)
-        return (chosen - most - np.log(scores.sum(axis=1))).astype(float)
+        """Natural log-probabilities, normalised over all symbols."""
+        words, predicted, found = self.vocabulary, self.predicted(before), np.zeros(len(target))
+        kind = words.class_of[target]
+        for at in range(0, len(target), SCORED):
+            part = slice(at, at + SCORED)
+            found[part] = _log_softmax(predicted[part] @ self.classes.T + self.class_logs, kind[part])
+        order = np.argsort(kind, kind="stable")
+        ends = np.searchsorted(kind[order], np.arange(len(words.sizes) + 1))
+        for c in np.flatnonzero((words.sizes > 1) & (np.diff(ends) > 0)).tolist():
+            rows, first, end = order[ends[c] : ends[c + 1]], words.starts[c], words.starts[c + 1]
+            for at in range(0, len(rows), SCORED):
+                part = rows[at : at + SCORED]
+                found[part] += _log_softmax(predicted[part] @ self.output[first:end].T + words.share_logs[first:end], target[part] - first)
+        return found
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen column's log-probability in each row; overwrites the scores."""
+    picked = scores[np.arange(len(chosen)), chosen]
+    scores -= (most := scores.max(axis=1))[:, None]
+    np.exp(scores, out=scores)
+    return picked - most - np.log(scores.sum(axis=1))
 
 
 def _summed(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """Add up value rows by row number."""
-    cells = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    return np.bincount(cells, values.ravel(), count * WIDTH).reshape(count, WIDTH)
+    width = values.shape[1]
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), count * width).reshape(count, width)
 
 
-def _contexts(outputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of several texts, the outputs before it and its own."""
+def _contexts(symbols: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of several texts, the symbols before it and its own;
+    ``start`` stands for the place before a text."""
     before = []
-    for text in outputs:
-        padded = np.concatenate((np.full(CONTEXT, OUTPUTS), text[:-1]))
+    for text in symbols:
+        padded = np.concatenate((np.full(CONTEXT, start), text[:-1]))
         before.append(np.lib.stride_tricks.sliding_window_view(padded, CONTEXT))
-    return np.concatenate(before), np.concatenate(outputs)
+    return np.concatenate(before), np.concatenate(symbols)
 
 
-def _batched(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Texts in groups of about one training batch."""
+def _batched(texts: Iterator[np.ndarray], tokens_in: int = BATCH) -> Iterator[list[np.ndarray]]:
+    """Texts in groups of about ``tokens_in`` tokens."""
     held, size = [], 0
     for text in texts:
         held.append(text)
         size += len(text)
-        if size >= BATCH:
+        if size >= tokens_in:
             yield held
             held, size = [], 0
     if held:
@@ -224,29 +284,41 @@ def _batched(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """Train on every row of ``text``; ``part`` (0 to ``ROUNDS`` - 1) says in which round."""
-    known = shared(texts.sparkSession, vocabulary)
-    model = LogBilinear(vocabulary.noise)
+    spark = texts.sparkSession
+    known = shared(spark, vocabulary)
+    model = LogBilinear(vocabulary)
+    names = [f"v{i}" for i in range(model.table.shape[1])]
+    # Each task returns a table, so a few input partitions share one.
+    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4)
     for part in range(ROUNDS):
-        start = model.flat
+        start = shared(spark, model.table)
 
         def run(batches, start=start, part=part):
             words = known()
-            local, random, seen = LogBilinear(words.noise, start.copy()), np.random.default_rng(part), 0
+            local, random = LogBilinear(words, start().copy()), np.random.default_rng(part)
+            local.start_training()
+            seen = np.zeros(len(local.table), np.int64)
             for group in _batched(words.read(t.as_py())[0] for batch in batches for t in batch.column(0)):
-                before, target = _contexts(group)
+                before, target = _contexts(group, words.symbols)
                 order = random.permutation(len(target))
                 for at in range(0, len(order), BATCH):
                     local.train(before[order[at : at + BATCH]], target[order[at : at + BATCH]], random)
-                seen += len(target)
-            if seen:
-                values = local.flat.astype(float) * seen
-                columns = [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), seen, np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["at", "value", "seen"])
-
-        rows = map_batches(texts.where(F.col("part") == part).select("text"), run, "at long, value double, seen long")
-        mean = rows.groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).orderBy("at").collect()
-        if mean:
-            model = LogBilinear(vocabulary.noise, np.array([r.value for r in mean]))
+                np.add.at(seen, target, 1)
+                seen[words.symbols] += len(group)
+                seen[words.symbols + 1 :] += len(target)
+            met = np.flatnonzero(seen)
+            for at in range(0, len(met), 10_000):
+                rows = met[at : at + 10_000]
+                values = local.table[rows] * seen[rows, None].astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(seen[rows]), *map(pa.array, values.T.copy())], ["at", "seen", *names])
+
+        schema = "at long, seen long, " + ", ".join(f"{n} float" for n in names)
+        rows = map_batches(texts.where(F.col("part") == part).select("text").coalesce(tasks), run, schema)
+        mean = rows.groupBy("at").agg(*((F.sum(n) / F.sum("seen")).cast("float").alias(n) for n in names)).toArrow()
+        if len(mean):
+            table = model.table.copy()
+            table[mean["at"].to_numpy()] = np.stack([mean[n].to_numpy() for n in names], axis=1)
+            model = LogBilinear(vocabulary, table)
     return model
 
 
@@ -260,23 +332,29 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = stored(count_words(training), "word_counts")
     vocabulary = build_vocabulary(counts)
     model = train_model(training.select("text", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)).alias("part")), vocabulary)
-    learned = shared(docs.sparkSession, (vocabulary, model))
+    known, table = shared(docs.sparkSession, vocabulary), shared(docs.sparkSession, model.table)
 
     def run(batches):
-        words, trained = learned()
+        words = known()
+        trained = LogBilinear(words, table())
         for batch in batches:
             rows = {"n_tokens": [], "n_known": [], "counts_log": [], "score": [], "rare": []}
+            read = []
             for text in batch.column("text"):
-                outputs, places, rare = words.read(text.as_py())
-                score = 0.0
-                before, _ = _contexts([outputs])
-                for at in range(0, len(outputs), SCORED):
-                    score += trained.log_probabilities(before[at : at + SCORED], outputs[at : at + SCORED]).sum()
-                logs = words.count_logs[places[places >= 0]]
-                tail = outputs >= OWN_WORDS
-                score = score / np.log(10) + words.count_logs[places[places >= OWN_WORDS]].sum() - words.tail_logs[outputs[tail]].sum()
-                for column, value in zip(rows.values(), (len(outputs), len(logs), logs.sum(), score, rare)):
+                symbols, rare = words.read(text.as_py())
+                read.append(symbols)
+                own = symbols[symbols < words.words]
+                score = -words.tail_logs[symbols[symbols >= words.words] - words.words].sum()
+                for column, value in zip(rows.values(), (len(symbols), len(own), words.count_logs[own].sum(), score, rare)):
                     column.append(value)
+            done = 0
+            for group in _batched(iter(read), SORTED):
+                before, target = _contexts(group, words.symbols)
+                logs = [trained.log_probabilities(before[at : at + SORTED], target[at : at + SORTED]) for at in range(0, len(target), SORTED)]
+                starts = np.cumsum([0, *map(len, group[:-1])])
+                for score in np.add.reduceat(np.concatenate(logs), starts).tolist():
+                    rows["score"][done] += score / np.log(10)
+                    done += 1
             columns = [pa.array(c, k) for c, k in zip(rows.values(), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "id", "held_out")), *columns], ["row", "id", "held_out", *rows])
 
