@@ -31,9 +31,9 @@ def utf8(text: Column) -> Column:
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the
-    written table, so a lost executor never forces its plan to run again.
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, in folders by the columns
+    ``partition_by`` if given, and continue from the written table, so a lost executor never forces its plan to run again.
     The shuffle files behind it are dropped once it is written.  The folder
     belongs to the application's checkpoints and is left to their clean-up,
     since the returned frame is read lazily."""
@@ -41,7 +41,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path, before = scratch_path(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
