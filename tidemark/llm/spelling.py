@@ -5,7 +5,7 @@ other.  A rare word takes the form of a much more frequent near word, and
 following forms leads to the root of its group.
 
 Near words are found on a trie kept as a table of edges ``(node, letter)``,
-where a node is the text of its path.  A table of states ``(path, n, at, node,
+where a node is the text of its path, with the letters that may follow.  A table of states ``(path, n, at, node,
 edits)`` holds how far each word has been read and where that led; it is
 joined with the edges of one depth after another, and a state that reaches
 the end of a word with one edit has found a near word.  An edit leaves the
@@ -76,14 +76,22 @@ def _letter(text: Column, at: Column) -> Column:
     return F.substr(text, at, F.lit(1))
 
 
+def _bit(letter: Column) -> Column:
+    """One of 64 bits for a letter.  Some letters share a bit, so a missing bit
+    rules a letter out and a present one proves nothing."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+
+
 def _next_states() -> Column:
-    """What a state becomes along an edge, as an array of zero to two states."""
+    """What a state becomes along an edge, as an array of zero to two states.
+    With its edit spent, a state goes on only where its next letter may follow."""
     here, after = _letter(F.col("path"), F.col("at")), _letter(F.col("path"), F.col("at") + 1)
     letter, fresh = F.col("letter"), (F.col("edits") == 0) & (here != END)
     state = lambda step, edits: F.struct((F.col("at") + step).alias("at"), F.concat("node", "letter").alias("node"), edits.alias("edits"))
-    read = F.when((letter == here) & (letter != END) | (letter == here) & (F.col("edits") == 1), state(1, F.col("edits")))
-    replaced = F.when(fresh & (letter != here) & (letter != END), state(1, F.lit(1)))
-    deleted = F.when(fresh & (letter != here) & (letter == after), state(2, F.lit(1)))
+    follows = lambda step: (letter == END) | (F.col("onward").bitwiseAND(_bit(_letter(F.col("path"), F.col("at") + step))) != 0)
+    read = F.when((letter == here) & F.when(F.col("edits") == 0, letter != END).otherwise(follows(1)), state(1, F.col("edits")))
+    replaced = F.when(fresh & (letter != here) & (letter != END) & follows(1), state(1, F.lit(1)))
+    deleted = F.when(fresh & (letter != here) & (letter == after) & follows(2), state(2, F.lit(1)))
     return F.array_compact(F.array(F.coalesce(read, replaced), deleted))
 
 
@@ -93,11 +101,12 @@ def _short_pairs(words: DataFrame) -> DataFrame:
     size = F.length("word")
     tries = [(FORWARD, F.col("word"), F.floor(size / 2)), (BACKWARD, F.reverse("word"), F.ceil(size / 2))]
     paths = F.array(*(F.struct(F.concat(F.lit(mark), text, F.lit(END)).alias("path"), (middle + 1).cast("int").alias("depth")) for mark, text, middle in tries))
-    paths = stored(words.where(size <= LONG + 1).select(F.inline(paths)), "paths")
+    paths = stored(words.where(size <= LONG + 1).select(F.inline(paths)), "paths", "depth")
     # A near word is at most one letter shorter or longer, which moves its middle by one at most.
     nodes = paths.select("path", F.explode(F.sequence(F.col("depth") - 1, F.length("path") - 1)).alias("depth"))
-    edges = nodes.select("depth", F.left("path", "depth").alias("node"), _letter(F.col("path"), F.col("depth") + 1).alias("letter"))
-    edges = stored(edges.distinct(), "edges", "depth")
+    letter = lambda ahead: _letter(F.col("path"), F.col("depth") + ahead)
+    edges = nodes.groupBy("depth", F.left("path", "depth").alias("node"), letter(1).alias("letter")).agg(F.bit_or(_bit(letter(2))).alias("onward"))
+    edges = stored(edges, "edges", "depth")
     first, last = paths.agg(F.min("depth"), F.max(F.length("path"))).first()
     found, states = [], None
     for depth in range(first or 0, last or 0):
@@ -105,7 +114,9 @@ def _short_pairs(words: DataFrame) -> DataFrame:
             "path", (F.col("depth") + 1).alias("at"), F.left("path", "depth").alias("node"), F.lit(0).alias("edits")
         )
         states = entering if states is None else entering.unionByName(states)
-        reached = states.join(edges.where(F.col("depth") == depth).select("node", "letter"), "node").select("path", F.inline(_next_states()))
+        # A node has few edges, so each task can hold its share of them as a hash table.
+        onward = edges.where(F.col("depth") == depth).drop("depth").hint("shuffle_hash")
+        reached = states.join(onward, "node").select("path", F.inline(_next_states()))
         reached = stored(reached, "states")
         ended = F.endswith("node", F.lit(END))
         found.append(reached.where(ended).select("path", "node"))
@@ -117,7 +128,10 @@ def _short_pairs(words: DataFrame) -> DataFrame:
         pairs = pairs.unionByName(more)
     inner = lambda path: F.substr(path, F.lit(2), F.length(path) - 2)
     word = lambda path: F.when(F.startswith(path, F.lit(FORWARD)), inner(path)).otherwise(F.reverse(inner(path)))
-    return pairs.select(word(F.col("path")).alias("word"), word(F.col("node")).alias("near"))
+    pairs = pairs.select(F.startswith("path", F.lit(BACKWARD)).alias("backward"), word(F.col("path")).alias("word"), word(F.col("node")).alias("near"))
+    # A letter missing from a run of equal ones in the middle is found in both tries.
+    middle = F.floor(F.length("word") / 2).cast("int")
+    return pairs.where(~F.col("backward") | (F.left("word", middle) != F.left("near", middle))).select("word", "near")
 
 
 def _split_digests(word: str) -> tuple[list[int], list[int]]:
@@ -132,8 +146,9 @@ def _split_digests(word: str) -> tuple[list[int], list[int]]:
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
-    """The same for words of at least ``LONG`` letters: both words without
-    one letter, or one of them whole, are equal before and after it."""
+    """The same where the longer word has more than ``LONG + 1`` letters: both
+    words without one letter, or one of them whole, are equal before and after
+    it."""
 
     def splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,16 +163,19 @@ def _long_pairs(words: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*(pa.array(c[part]) for c in columns), pa.array(kinds[part])], ["word", "at", "before", "after", "kind"])
 
     keys = ["at", "before", "after"]
-    rows = map_batches(words.where(F.length("word") >= LONG).select("word"), splits, "word string, at long, before long, after long, kind string")
+    rows = map_batches(words.where(F.length("word") > LONG).select("word"), splits, "word string, at long, before long, after long, kind string")
     near = rows.withColumnsRenamed({"word": "near", "kind": "near_kind"})
     same_gap = (F.col("kind") != "whole") & (F.col("near_kind") != "whole") & (F.col("word") != F.col("near"))
-    return rows.join(near, keys).where(same_gap | (F.col("kind") == "letter") & (F.col("near_kind") == "whole")).select("word", "near")
+    one_less = (F.col("kind") == "letter") & (F.col("near_kind") == "whole")
+    return rows.join(near, keys).where((same_gap | one_less) & (F.length("word") > LONG + 1)).select("word", "near")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, near)`` for every two words one edit apart, both ways round."""
-    pairs = _short_pairs(words).unionByName(_long_pairs(words))
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    pair = lambda word, near: F.struct(F.col(word).alias("word"), F.col(near).alias("near"))
+    # Each of two words with different letters finds the other; a shorter word is only found.
+    found = F.when(F.length("near") < F.length("word"), F.array(pair("word", "near"), pair("near", "word"))).otherwise(F.array(pair("word", "near")))
+    return _short_pairs(words).unionByName(_long_pairs(words)).select(F.inline(found))
 
 
 def spelling_groups(words: DataFrame, times: int = TIMES) -> DataFrame:

@@ -37,7 +37,7 @@ COMMON = 100_000
 #: Longer pre-tokens are never broadcast, which bounds the table's bytes.
 COMMON_CHARS = 40
 #: Distinct pre-tokens that a task holds before it passes them on.
-HELD = 300_000
+HELD = 100_000
 TOKEN_LIMIT = 2048
 
 _ASCII = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -53,6 +53,8 @@ class PreTokens:
         import regex
         from tokenizers import Tokenizer
 
+        # Threads cost more than they save on pieces this short, and tasks run side by side anyway.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -118,34 +120,29 @@ def token_counts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, table, row = PreTokens(path), known(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            sizes, sums, others = [], [], []
+            sizes, sums, ends, others, times = [], [], [0], [], []
             for text in batch.column(1):
-                text, total, other = text.as_py(), 0, []
+                text, total = text.as_py(), 0
                 for pre_token, n in Counter(cut(text)).items():
                     size = table.get(pre_token)
                     if size is None:
-                        other.append({"pre_token": pre_token, "n": n})
+                        others.append(pre_token)
+                        times.append(n)
                     else:
                         total += n * size
                 sizes.append(len(text) if text.isascii() else len(text.encode()))
                 sums.append(total)
-                others.append(other)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(range(row, row + len(sums)), pa.int64()),
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(sums, pa.int64()),
-                    pa.array(others, pa.list_(pa.struct({"pre_token": pa.string(), "n": pa.int64()}))),
-                ],
-                ["row", "id", "n_bytes", "n_tokens", "others"],
-            )
+                ends.append(len(others))
+            frequencies = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(others, pa.string()), pa.array(times, pa.int64()))
+            numbers = pa.array(range(row, row + len(sums)), pa.int64())
+            columns = [numbers, batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), frequencies]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_bytes", "n_tokens", "others"])
             row += len(sums)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row long, id {kind}, n_bytes long, n_tokens long, others array<struct<pre_token: string, n: long>>"
+    schema = f"row long, id {kind}, n_bytes long, n_tokens long, others map<string, long>"
     counted = stored(map_batches(rows, count, schema), "frequencies")
-    others = counted.select("row", F.inline("others")).join(pieces.select("pre_token", "pieces"), "pre_token")
+    others = counted.select("row", F.explode("others").alias("pre_token", "n")).join(pieces.select("pre_token", "pieces"), "pre_token")
     others = others.groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("more"))
     total = (F.col("n_tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens")
     return counted.drop("others").join(others, "row", "left").select("id", "n_bytes", total)
