@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import window_start
 from tidemark.operators.sequence import BUCKET, scan, with_context
-from tidemark.operators.timers import periodic_fires, reminder_fires, replay, segments
+from tidemark.operators.timers import periodic_fires, reminder_fires
 from tidemark.operators.windows import shift
 from tidemark.sources.tables import ARRIVAL_ORDER, CLICK_ORDER, load
 
@@ -290,52 +290,20 @@ def expired_window_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def periodic_user_count(spark: SparkSession, table_dir: str, delay_seconds: int = 10) -> DataFrame:
     """Event-time timer chain per user: a row arms a timer if none is
-    pending; the timer reports the user's lifetime count.
-
-    The chain restarts after any silence longer than the delay.  A segment
-    whose rows all fall within one delay of its first row fires once, at
-    first + delay, counting every row so far; that is an aggregate.  Only
-    longer bursts run the chain in pandas, batch by batch."""
-    delay = delay_seconds * US
-    a = actions(spark, table_dir).select("guid", *CLICK_ORDER)
-    seg = segments(a, ["guid"], CLICK_ORDER, delay_seconds, row_number="_rn").select(
-        "guid", "segment", "_rn", F.unix_micros("ts").alias("t")
-    )
-    spans = seg.groupBy("guid", "segment").agg(
-        F.min("t").alias("_t0"), F.max("t").alias("_t1"), F.max("_rn").alias("_last")
-    )
-    short = spans.where(F.col("_t1") - F.col("_t0") <= delay).select(
-        "guid", (F.col("_t0") + delay).alias("fire_us"), F.col("_last").cast("bigint").alias("lifetime_count")
-    )
-    long_keys = spans.where(F.col("_t1") - F.col("_t0") > delay).select("guid", "segment")
-    long_rows = seg.join(long_keys, ["guid", "segment"])
-    chained = replay(
-        long_rows, "_rn", lambda rows: periodic_fires(rows, delay), "guid bigint, fire_us bigint, lifetime_count bigint"
-    )
-    out = short.unionByName(chained)
-    return out.select("guid", F.timestamp_micros("fire_us").alias("fire_time"), "lifetime_count")
+    pending; the timer reports the user's lifetime count."""
+    events = load(spark, table_dir, "user_actions").select(F.col("guid").alias("key"), F.unix_micros("ts").alias("t"))
+    fires = periodic_fires(events, delay_seconds)
+    return fires.select(F.col("key").alias("guid"), F.timestamp_micros("fire_us").alias("fire_time"), F.col("n").alias("lifetime_count"))
 
 
 def payment_reminder(spark: SparkSession, table_dir: str, delay_seconds: int = 30) -> DataFrame:
     """Reminders 30 seconds after each order submit, unless a payment cancels
-    the most recent pending one first.
-
-    After a silence longer than the delay nothing is pending, so the
-    sequence splits into independent segments.  In a segment without any
-    payment every reminder fires (no Python); the others replay the
-    cancel-the-latest rule in pandas, batch by batch."""
-    delay = delay_seconds * US
-    a = actions(spark, table_dir).where(F.col("event_id").isin("submit_order", "pay")).select("guid", "event_id", *CLICK_ORDER)
-    seg = segments(a, ["guid"], CLICK_ORDER, delay_seconds, row_number="seq").select(
-        "guid", "segment", "seq", F.col("event_id").alias("kind"), F.unix_micros("ts").alias("t")
-    )
-    pays = seg.groupBy("guid", "segment").agg(F.sum(F.when(F.col("kind") == "pay", 1).otherwise(0)).alias("_pays"))
-    plain = seg.join(pays.where(F.col("_pays") == 0), ["guid", "segment"]).select("guid", F.col("t").alias("submit_us"))
-    mixed = seg.join(pays.where(F.col("_pays") > 0), ["guid", "segment"]).select(*seg.columns)
-    replayed = replay(mixed, "seq", lambda rows: reminder_fires(rows, delay), "guid bigint, submit_us bigint")
-    out = plain.unionByName(replayed)
-    return out.select(
-        "guid",
+    the most recent pending one first."""
+    a = actions(spark, table_dir).where(F.col("event_id").isin("submit_order", "pay"))
+    events = a.select(F.col("guid").alias("key"), F.unix_micros("ts").alias("t"), (F.col("event_id") == "submit_order").alias("is_submit"), *CLICK_ORDER)
+    fires = reminder_fires(events, _order_struct(), delay_seconds)
+    return fires.select(
+        F.col("key").alias("guid"),
         F.timestamp_micros("submit_us").alias("submit_ts"),
-        F.timestamp_micros(F.col("submit_us") + delay).alias("remind_at"),
+        F.timestamp_micros(F.col("submit_us") + delay_seconds * US).alias("remind_at"),
     )

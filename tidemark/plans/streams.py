@@ -20,6 +20,7 @@ from tidemark.plans.warehouse import ORDER_COLS, ORDER_TYPES, order_changes
 from tidemark.session import scratch_path
 from tidemark.sources.message_log import encode_json_messages
 from tidemark.sources.tables import load, written
+from tidemark.streaming import state
 from tidemark.streaming.sinks import (
     batch_folder_sink,
     latest_per_key,
@@ -553,103 +554,46 @@ def _order_change_stream(spark: SparkSession, table_dir: str, max_files_per_trig
     return typed_images(chg, ORDER_TYPES).where(F.col("order_id").isNotNull())
 
 
-SNAPSHOT_ORDER = ["stage", *cdc.CHANGE_ORDER]
-
-
-def _with_stage(df: DataFrame, stage: int) -> DataFrame:
-    return df.withColumn("stage", F.lit(stage))
-
-
-def _signed(previous: DataFrame | None, current: DataFrame) -> DataFrame:
-    """-1 images of the previous rows and +1 images of the current rows."""
-    plus = current.select(F.lit(1).alias("sign"), *current.columns)
-    if previous is None:
-        return plus
-    return previous.select(F.lit(-1).alias("sign"), *previous.columns).unionByName(plus)
-
-
-def _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images) -> None:
-    """Snapshot first (batch -1), then every micro-batch of order changes,
-    through the keyed order state; ``on_images(signed, batch_id)`` receives
-    the signed row images of the touched orders."""
-    from tidemark.streaming.changelog import update_keyed_state
-
-    snap = load(spark, table_dir, "trade_orders").select(
-        *ORDER_COLS, F.lit("insert").alias("op"), F.lit(0).alias("stage"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("change_time", "timestamp"), ("partition", "int"), ("offset", "bigint"), ("pos", "int")]],
+def order_entries(spark: SparkSession, table_dir: str, group: str, member: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The order table and its logged changes as one stream: what each order
+    adds to its group.  A change sets every field, and a delete clears them."""
+    snapshot = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).withColumns(
+        {"op": F.lit("insert"), "at": state.change_time_text(*[F.lit(0)] * 5)}
+    )
+    logged = _order_change_stream(spark, table_dir, max_files_per_trigger)
+    logged = logged.withColumn("at", state.change_time_text(F.lit(1), F.unix_micros("change_time"), *map(F.col, cdc.CHANGE_ORDER[1:])))
+    columns = list(dict.fromkeys(["order_id", group, member, "total_money", "op", "at"]))
+    rows = snapshot.select(*columns).unionByName(logged.select(*columns))
+    kept = lambda column: F.when(F.col("op") != "delete", F.col(column))
+    return rows.select(
+        F.col("order_id").alias("key"),
+        *(c for field, column in zip(state.FIELDS, (group, member, "total_money")) for c in (kept(column).alias(field), F.col("at").alias(f"{field}_at"))),
     )
-    _, cur = update_keyed_state(spark, out, snap, ["order_id"], ORDER_COLS[1:], SNAPSHOT_ORDER, -1)
-    on_images(_signed(None, cur), -1)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        prev, cur = update_keyed_state(spark, out, _with_stage(batch, 1), ["order_id"], ORDER_COLS[1:], SNAPSHOT_ORDER, batch_id)
-        on_images(_signed(prev, cur), batch_id)
-
-    s = _order_change_stream(spark, table_dir, max_files_per_trigger)
-    run_to_end(s.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
 
 
 def order_avg_by_currency_stream(
     spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Mean order amount per currency kept from the change stream: each
-    batch retracts the previous rows of the orders it touched and adds their
-    new rows as count and sum deltas per currency."""
-    from tidemark.streaming.changelog import write_batch
-
-    out = out or scratch_path(spark, "avg_currency")
-
-    def on_images(images: DataFrame, batch_id: int) -> None:
-        v = images.where(F.col("total_money").isNotNull())
-        d = v.groupBy("currency").agg(F.sum("sign").alias("d_n"), F.sum(F.col("sign") * F.col("total_money")).alias("d_sum"))
-        write_batch(d, out, "deltas", batch_id)
-
-    _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images)
-    t = spark.read.parquet(os.path.join(out, "deltas")).groupBy("currency").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
-    return t.where(F.col("n") > 0).select(
+    change takes the order's previous amount back and adds the new one."""
+    added = state.contributions(order_entries(spark, table_dir, "currency", "order_id", max_files_per_trigger))
+    added = state.run_keyed(added, out or scratch_path(spark, "avg_currency"))
+    totals = added.groupBy(F.col("grp").alias("currency")).agg(F.sum("n").alias("n"), F.sum("amount").alias("s"))
+    return totals.where(F.col("n") > 0).select(
         "currency", F.col("n").cast("bigint").alias("n_orders"), (F.col("s").cast("double") / F.col("n")).alias("avg_money")
     )
 
 
 def district_top2_buyers_stream(
-    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 2, max_files_per_trigger: int | None = None, buckets: int = 64
+    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 2, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Top buyers per district kept from the change stream.  Touched
-    orders move (district, user) totals by their retracted and new rows;
-    each batch re-ranks only the districts it touched and writes upserts
-    for (district, rank) and deletes for vacated ranks.  Totals are stored
-    by district bucket, so a batch reads only the buckets it touched."""
-    from tidemark.streaming.changelog import batch_path, current_ranks, rerank_touched, write_batch
-
-    out = out or scratch_path(spark, "district_top")
-    value_cols = ["user_id", "total"]
-    order = [F.col("total").desc(), F.col("user_id")]
-
-    def totals(touched_buckets: list[int], upto: int) -> DataFrame:
-        d = spark.read.parquet(os.path.join(out, "deltas")).where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= upto))
-        t = d.groupBy("area_id", "user_id").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
-        return t.where(F.col("n") > 0).select("area_id", "user_id", F.col("s").cast("decimal(18,2)").alias("total"))
-
-    def on_images(images: DataFrame, batch_id: int) -> None:
-        v = images.where(F.col("area_id").isNotNull() & F.col("total_money").isNotNull())
-        d = v.groupBy("area_id", "user_id").agg(
-            F.sum("sign").alias("d_n"), F.sum(F.col("sign") * F.col("total_money")).alias("d_sum")
-        ).withColumn("bucket", F.pmod(F.xxhash64("area_id"), F.lit(buckets))).persist()
-        touched_buckets = [r[0] for r in d.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            d.unpersist()
-            return
-        write_batch(d, out, "deltas", batch_id, ["bucket"])
-        d.unpersist()
-        written = spark.read.parquet(batch_path(out, "deltas", batch_id))
-        t = totals(touched_buckets, batch_id).join(written.select("area_id").distinct(), "area_id")
-        prev = None
-        if batch_id >= 0:
-            prev = current_ranks(spark.read.parquet(os.path.join(out, "ranks")).where(F.col("batch_id") < batch_id), "area_id", value_cols)
-        rerank_touched(t, prev, "area_id", order, n, value_cols).write.mode("overwrite").parquet(batch_path(out, "ranks", batch_id))
-
-    _run_order_state_stream(spark, table_dir, out, max_files_per_trigger, on_images)
-    return current_ranks(spark.read.parquet(os.path.join(out, "ranks")), "area_id", value_cols).select("area_id", "rank", "user_id", "total")
+    """Top buyers per district, updated as orders change: ranks are set and
+    cleared by (district, rank), and the ranks that stand are returned."""
+    entries = order_entries(spark, table_dir, "area_id", "user_id", max_files_per_trigger)
+    ranks = state.current_ranks(state.run_keyed(state.top_changes(entries, n), out or scratch_path(spark, "district_top"), "ranks"))
+    return ranks.select(
+        F.col("grp").cast("bigint").alias("area_id"), "rank", F.col("who").cast("bigint").alias("user_id"), F.col("total").cast("decimal(18,2)").alias("total")
+    )
 
 
 def district_count_changelog_stream(
@@ -794,76 +738,34 @@ def order_receipt_left_join_stream(
 ) -> DataFrame:
     """Orders left-joined to provider receipts as both arrive; a
     null-padded order row is replaced when its receipt comes."""
-    from tidemark.streaming.changelog import updating_left_join
-
-    out = out or scratch_path(spark, "order_receipts")
-    o = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).select("order_id", "total_money")
-    p = table_stream(spark, table_dir, "payments", max_files_per_trigger).select("order_id", "txn_id", "amount", "paid_at")
-    return updating_left_join(spark, o, p, "order_id", out, os.path.join(out, "checkpoint"))
+    orders = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).select("order_id", "total_money")
+    receipts = table_stream(spark, table_dir, "payments", max_files_per_trigger).select("order_id", "txn_id", "amount", "paid_at")
+    joined = state.run_keyed(state.left_join_updates(orders, receipts, "order_id"), out or scratch_path(spark, "order_receipts"))
+    return state.latest_versions(joined, "order_id")
 
 
 def members_top3_by_age_stream(
-    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 3, max_files_per_trigger: int | None = None, buckets: int = 64
+    spark: SparkSession, table_dir: str, out: str | None = None, n: int = 3, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The n oldest members per gender, kept as member updates stream in.
-
-    Member rows live in a key-bucketed state; each batch applies its field
-    updates to the previous rows of the members it touched, then re-ranks
-    the genders those members left or entered, writing upserts for (gender,
-    rank) and deletes for ranks no longer filled, so a member who leaves
-    the top n leaves the result.  Re-ranking a gender scans that gender's
-    current members with a partial top-n limit per task."""
-    from tidemark.plans.warehouse import MEMBER_TYPES
-    from tidemark.streaming.changelog import batch_path, current_ranks, rerank_touched
-
-    out = out or scratch_path(spark, "members_top")
-    cols = list(MEMBER_TYPES)
-    value_cols = ["user_id", "age"]
-    order = [F.col("age").desc(), F.col("user_id")]
-    fields = {k: v for k, v in MEMBER_TYPES.items() if k != "user_id"}
-
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-
-    def state(upto: int, touched: list[int] | None = None) -> DataFrame:
-        d = spark.read.parquet(os.path.join(out, "state")).where(F.col("batch_id") <= upto)
-        if touched is not None:
-            d = d.where(F.col("bucket").isin(touched))
-        last = d.groupBy("user_id").agg(F.max_by(F.struct(*cols[1:]), F.col("batch_id")).alias("l"))
-        return last.select("user_id", "l.*")
-
-    def ranked_input(df: DataFrame) -> DataFrame:
-        return df.where(F.col("gender").isNotNull() & F.col("age").isNotNull())
-
-    snap = load(spark, table_dir, "members").select(*cols)
-    bucketed(snap).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", -1))
-    rerank_touched(ranked_input(snap), None, "gender", order, n, value_cols).write.mode("overwrite").parquet(batch_path(out, "ranks", -1))
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.select("row", *cdc.CHANGE_ORDER).persist()
-        users = upd.select(F.col("row")["user_id"].try_cast("bigint").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-        users = bucketed(users).persist()
-        touched = [r[0] for r in users.select("bucket").distinct().collect()]
-        if not touched:
-            upd.unpersist()
-            users.unpersist()
-            return
-        before = state(batch_id - 1, touched).join(users.select("user_id"), "user_id").persist()
-        after = cdc.apply_field_updates(before, upd, "user_id", fields)
-        bucketed(after).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "state", batch_id))
-        genders = before.select("gender").unionByName(after.select("gender")).where(F.col("gender").isNotNull()).distinct()
-        current = ranked_input(state(batch_id)).join(genders, "gender")
-        prev = current_ranks(spark.read.parquet(os.path.join(out, "ranks")).where(F.col("batch_id") < batch_id), "gender", value_cols)
-        rerank_touched(current, prev.join(genders, "gender"), "gender", order, n, value_cols).write.mode("overwrite").parquet(
-            batch_path(out, "ranks", batch_id)
-        )
-        before.unpersist()
-        upd.unpersist()
-        users.unpersist()
-
-    chg = cdc.table_changes(redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger)), "members", ["update"])
-    run_to_end(chg.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start())
-    return current_ranks(spark.read.parquet(os.path.join(out, "ranks")), "gender", value_cols).select("gender", "rank", "user_id", "age")
+    """The n oldest members per gender, updated as member changes stream in.
+    An update changes only the fields it names; updates of unknown members
+    wait until the member table has them."""
+    first = state.change_time_text(*[F.lit(0)] * 5)
+    known = table_stream(spark, table_dir, "members", max_files_per_trigger).select(
+        F.col("user_id").alias("key"), F.col("gender").alias("grp"), first.alias("grp_at"), F.col("user_id").alias("who"), first.alias("who_at"),
+        F.col("age").alias("amount"), first.alias("amount_at"),
+    )
+    log = redelivery_free_changes(table_stream(spark, table_dir, "order_binlog", max_files_per_trigger))
+    at = state.change_time_text(F.lit(1), F.unix_micros("change_time"), *map(F.col, cdc.CHANGE_ORDER[1:]))
+    named = lambda field: F.when(F.map_contains_key("row", field), at)
+    updates = cdc.table_changes(log, "members", ["update"]).select(
+        F.col("row")["user_id"].try_cast("bigint").alias("key"), F.col("row")["gender"].alias("grp"), named("gender").alias("grp_at"),
+        F.lit(None).cast("bigint").alias("who"), F.lit(None).cast("string").alias("who_at"),
+        F.col("row")["age"].try_cast("int").alias("amount"), named("age").alias("amount_at"),
+    )
+    entries = known.unionByName(updates.where("key is not null"))
+    ranks = state.current_ranks(state.run_keyed(state.top_changes(entries, n), out or scratch_path(spark, "members_top"), "ranks"))
+    return ranks.select(F.col("grp").alias("gender"), "rank", F.col("who").cast("bigint").alias("user_id"), F.col("total").cast("int").alias("age"))
 
 
 def oldest_odd_age_by_gender_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
