@@ -4,10 +4,12 @@ import os
 
 import pytest
 from oracle import assert_same
+from pyspark.sql import Row
 
 from tidemark.operators.ranking import global_row_number
 from tidemark.operators.sequence import RANGE, in_ranges
 from tidemark.plans import clickstream_sql, orders_sql, records_sql, sequences_sql, tables, warehouse_sql
+from tidemark.sources import files
 
 CASES = [
     (tables.order_table, warehouse_sql.ORDER_REPLICATE_SQL),
@@ -50,3 +52,18 @@ def test_equal_values_are_numbered_by_several_tasks(spark):
         spark.conf.set(setting, before)
     assert [(r.n, r.id) for r in sorted(numbered, key=lambda r: r.pos)] == sorted((r.n, r.id) for r in numbered)
     assert sorted(r.pos for r in numbered) == list(range(1, 1001))
+
+
+def test_text_tables_keep_every_field(spark, tmp_path):
+    # Made-up ids that a reader could trim, split or take for null.
+    texts = [" d1", "d1", "d1 ", "a\tb", "a\nb", "\\t", "\\s", "\\N", "\\", "", None, "\r", "\\\\tn"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, id string")
+    files.write_text_table(rows, str(tmp_path / "ids"))
+    assert dict(files.read_text_table(spark, str(tmp_path / "ids"), "n int, id string").collect()) == dict(enumerate(texts))
+
+
+def test_log_types_come_back_unchanged(spark, tmp_path):
+    rows = [(t, "no payload") for t in ("", None, "none", "START", " start")]
+    spark.createDataFrame(rows, "logtype string, line string").write.parquet(str(tmp_path / "app_logs.parquet"))
+    found = tables.dated_log_lines(spark, str(tmp_path), str(tmp_path / "dated"))
+    assert sorted(map(repr, found.collect())) == sorted(repr(Row(logtype=t, line=line, logtime="Unknown")) for t, line in rows)

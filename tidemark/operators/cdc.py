@@ -32,6 +32,9 @@ ENVELOPE = (
     "table: string, type: string, es: bigint, isDdl: boolean"
 )
 
+#: The shop's database, as the log names it.
+DATABASE = "shopdb"
+
 CHANGE_ORDER = ["change_time", "partition", "offset", "pos"]
 
 
@@ -102,7 +105,7 @@ def table_changes(
     chg: DataFrame,
     table: str,
     ops: Sequence[str] = ("insert", "update", "delete"),
-    database: str = "shopdb",
+    database: str = DATABASE,
 ) -> DataFrame:
     return chg.where(
         (F.col("db") == database) & (F.col("table_name") == table) & F.col("op").isin(list(ops))

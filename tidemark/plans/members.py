@@ -19,6 +19,8 @@ from tidemark.sources.tables import load, written
 SEGMENTS = 4
 #: Clustering starts from this many seeds and keeps the tightest result.
 SEGMENT_SEEDS = 5
+#: Costs this close, relative to the least, are the same.
+SAME_COST = 1e-6
 
 
 def buyer_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def member_activity_profile(spark: SparkSession, table_dir: str, out: str | None
 def segmented(buyers: DataFrame, columns: list[str], segments: int = SEGMENTS) -> DataFrame:
     """Add ``segment``, a k-means group over the logarithms of ``columns``, each
     scaled to mean 0 and deviation 1.  Rows are dealt and sorted by
-    ``user_id`` so that a second run starts from the same points."""
+    ``user_id`` so that a second run starts from the same points, and groups
+    are numbered in the order of their centres."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -79,8 +82,14 @@ def segmented(buyers: DataFrame, columns: list[str], segments: int = SEGMENTS) -
         KMeans(k=segments, seed=seed, initSteps=5, maxIter=50, tol=1e-6, featuresCol="_point", predictionCol="segment").fit(points)
         for seed in range(SEGMENT_SEEDS)
     ]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*buyers.columns, "segment")
+    costs = [model.summary.trainingCost for model in models]
+    # Sums over tasks differ in their last digits from run to run, so nearly equal costs are ties.
+    best = models[next(i for i, cost in enumerate(costs) if cost <= min(costs) * (1 + SAME_COST) + SAME_COST)]
+    centres = [tuple(round(float(x), 6) for x in centre) for centre in best.clusterCenters()]
+    number = F.lit(None).cast("int")
+    for place, centre in enumerate(sorted(range(len(centres)), key=lambda c: centres[c])):
+        number = F.when(F.col("segment") == centre, place).otherwise(number)
+    return best.transform(points).select(*buyers.columns, number.cast("int").alias("segment"))
 
 
 def member_segments(spark: SparkSession, table_dir: str) -> DataFrame:

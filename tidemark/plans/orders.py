@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
@@ -20,7 +20,7 @@ from tidemark.plans.warehouse import (
     order_replicate,
     typed_images,
 )
-from tidemark.session import scratch_path
+from tidemark.session import materialize, scratch_path
 from tidemark.sources.tables import load
 
 # ------------------------------------------------------------ snapshots
@@ -353,37 +353,24 @@ def order_member_enrich(spark: SparkSession, table_dir: str) -> DataFrame:
     An as-of join per field, done as a running maximum over the user's
     merged stream of updates and orders (the bucketed scan), so a user with
     many orders or updates is split across tasks."""
-    facts = order_inserts(spark, table_dir).select("partition", "offset", "pos", "order_id", "user_id", "change_time")
-    upd = cdc.table_changes(log_changes(spark, table_dir), "members", ["update"]).select(
-        F.col("row")["user_id"].try_cast("bigint").alias("user_id"), "row", *cdc.CHANGE_ORDER
-    ).where(F.col("user_id").isNotNull())
-
-    def key():
-        return F.struct("change_time", "partition", "offset", "pos")
-
-    u = upd.select(
-        "user_id",
-        "change_time",
-        F.lit(0).alias("kind"),
-        "partition",
-        "offset",
-        "pos",
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.when(F.map_contains_key("row", "gender"), F.struct(key().alias("k"), F.col("row")["gender"].alias("v"))).alias("g"),
-        F.when(F.map_contains_key("row", "age"), F.struct(key().alias("k"), F.col("row")["age"].try_cast("int").alias("v"))).alias("a"),
-    )
-    f = facts.select(
-        "user_id",
-        "change_time",
-        F.lit(1).alias("kind"),
-        "partition",
-        "offset",
-        "pos",
-        "order_id",
-        F.lit(None).cast("struct<k:struct<change_time:timestamp,partition:int,offset:bigint,pos:int>,v:string>").alias("g"),
-        F.lit(None).cast("struct<k:struct<change_time:timestamp,partition:int,offset:bigint,pos:int>,v:int>").alias("a"),
-    )
-    merged = u.unionByName(f).where(F.col("user_id").isNotNull())
+    log = log_changes(spark, table_dir)
+    orders, members = (F.col("table_name") == t for t in ("trade_orders", "members"))
+    key = F.struct(*cdc.CHANGE_ORDER)
+
+    def named(field: str, value: Column) -> Column:
+        return F.when(members & F.map_contains_key("row", field), F.struct(key.alias("k"), value.alias("v")))
+
+    wanted = (F.col("db") == cdc.DATABASE) & ((orders & (F.col("op") == "insert")) | (members & (F.col("op") == "update")))
+    merged = log.where(wanted).select(
+        F.col("row")["user_id"].try_cast("bigint").alias("user_id"),
+        orders.cast("int").alias("kind"),
+        *cdc.CHANGE_ORDER,
+        F.when(orders, F.col("row")["order_id"].try_cast("bigint")).alias("order_id"),
+        named("gender", F.col("row")["gender"]).alias("g"),
+        named("age", F.col("row")["age"].try_cast("int")).alias("a"),
+    )
+    # Written once, so that the scan's two passes do not decode the log again.
+    merged = materialize(merged.where("user_id is not null and (kind = 0 or order_id is not null)"))
     asof = scan(
         merged,
         ["user_id"],

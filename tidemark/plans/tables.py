@@ -7,18 +7,18 @@ input tables alone, so a second run publishes the same rows."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import clickstream, orders, records, sequences, warehouse
 from tidemark.session import scratch_path
-from tidemark.sources.files import line_stream, write_text_table
+from tidemark.sources.files import read_text_table, write_text_table
 from tidemark.sources.tables import written
 
 
 def _lines(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as tab-separated lines and read them with its types."""
     write_text_table(df, path)
-    lines = df.sparkSession.read.option("lineSep", "\n").text(path)
-    return line_stream(lines, ", ".join(f"{c} {t}" for c, t in df.dtypes), "\t")
+    return read_text_table(df.sparkSession, path, ", ".join(f"{c} {t}" for c, t in df.dtypes))
 
 
 def order_table(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
@@ -70,9 +70,10 @@ def expired_rows(spark: SparkSession, table_dir: str, out: str | None = None) ->
 
 
 def dated_log_lines(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
-    """App log lines in folders by log type and log date."""
-    tagged = records.app_log_date_partition(spark, table_dir)
-    return written(tagged, out or scratch_path(spark, "log_lines"), "logtype", "logtime")
+    """App log lines in folders by log type and log date.  A folder name can't
+    tell an empty log type from a missing one, so the rows keep their own."""
+    tagged = records.app_log_date_partition(spark, table_dir).withColumn("log_folder", F.coalesce("logtype", F.lit("none")))
+    return written(tagged, out or scratch_path(spark, "log_lines"), "log_folder", "logtime").drop("log_folder")
 
 
 def usage_buckets(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
-"""File formats: text lines, CSV (plain and dialects), JSON lines,
-Parquet, file sinks, inline tables and delimited line streams.
+"""File formats: text tables, CSV dialects, JSON lines, Parquet, inline
+tables and delimited line streams.
 
 Schemas are declared wherever the caller knows them; inference is offered
 for batch exploration only, since it costs an extra pass and can change
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,18 +18,6 @@ from tidemark.session import materialize
 CORRUPT = "_corrupt_record"
 
 
-def text_scan(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """One row per line (column ``value``), as a batch or a stream."""
-    return spark.readStream.text(path) if stream else spark.read.text(path)
-
-
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True, sep: str = ",") -> DataFrame:
-    """Delimited files with a declared schema (or an inferred one)."""
-    r = spark.read.option("header", header).option("sep", sep)
-    r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
-    return r.csv(path)
-
-
 def _dialect(sep: str, quote: str, null_value: str, comment: str) -> dict:
     """Options shared by both directions of a CSV dialect: a quote inside a
     field is doubled, and fields keep their spaces, line breaks and
@@ -80,12 +68,6 @@ def csv_dialect_scan(
     return good, bad
 
 
-def json_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """JSON lines arriving as files, parsed with a declared schema; fields
-    that are missing or malformed are null."""
-    return spark.readStream.schema(schema).option("mode", "PERMISSIVE").json(path)
-
-
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> tuple[DataFrame, DataFrame]:
     """JSON lines, flat or nested; missing fields are null and malformed
     lines are returned separately.  Returns ``(good, bad)``."""
@@ -105,16 +87,6 @@ def parquet_io(df: DataFrame, path: str, compression: str = "snappy") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def file_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists", sep: str = ",", header: bool = True, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV, JSON, text or Parquet files."""
-    w = df.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        w = w.option("sep", sep).option("header", header)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
-
-
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small table from literal rows."""
     return spark.createDataFrame(list(rows), schema)
@@ -156,6 +128,33 @@ def write_split(df: DataFrame, path: str, column: str, fmt: str = "parquet", mod
     df.write.mode(mode).format(fmt).partitionBy(column).save(path)
 
 
-def write_text_table(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Rows as delimited text lines, one file set per call."""
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")).write.option("lineSep", "\n").text(path)
+#: How a text field writes the characters that would end it, and the backslash itself.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+BACKSLASH, NULL = "\\s", "\\N"
+
+
+def write_text_table(df: DataFrame, path: str) -> None:
+    """Rows as tab-separated text lines that ``read_text_table`` reads back
+    unchanged."""
+
+    def field(name: str) -> Column:
+        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit(BACKSLASH))
+        for character, escape in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        return F.coalesce(text, F.lit(NULL))
+
+    df.select(F.concat_ws("\t", *map(field, df.columns)).alias("value")).write.option("lineSep", "\n").text(path)
+
+
+def read_text_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a text table, with spaces, tabs and nulls as written."""
+
+    def field(text: Column) -> Column:
+        for character, escape in ESCAPES.items():
+            text = F.replace(text, F.lit(escape), F.lit(character))
+        return F.replace(text, F.lit(BACKSLASH), F.lit("\\"))
+
+    fields = F.split("value", "\t", -1)
+    raw = lambda i: F.nullif(F.get(fields, F.lit(i)), F.lit(NULL))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*(field(raw(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(StructType.fromDDL(schema))))
