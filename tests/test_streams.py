@@ -283,3 +283,79 @@ def test_keyed_table_streams_equal_batch(spark, split_log_dir):
         got = stream_fn(spark, split_log_dir, max_files_per_trigger=1)
         want = batch_fn(spark, split_log_dir)
         assert bag(got, want.columns) == bag(want, want.columns), stream_fn.__name__
+
+
+def test_rules_published_between_batches_apply_from_their_own_time(spark):
+    """Made-up actions of two users, some late, and rules that come later."""
+    import datetime as dt
+
+    at = lambda minutes: dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    root = tempfile.mkdtemp(prefix="tidemark-rules-")
+    rules, out = os.path.join(root, "rules"), os.path.join(root, "out")
+    schema = "guid bigint, event_id string, ts timestamp, recv_ts timestamp"
+
+    def add(*rows):
+        made = [(guid, event, at(t), at(t)) for guid, event, t in rows]
+        spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(os.path.join(root, "user_actions.parquet"))
+
+    def matches():
+        found = st.action_rule_match_stream(spark, root, rules, out, max_files_per_trigger=1).collect()
+        return sorted((r.guid, r.prev_event + r.event_id, (r.ts.timestamp() - at(0).timestamp()) / 60) for r in found)
+
+    st.publish_rule(spark, rules, (at(0), "a", "b"))
+    add((1, "a", 1), (1, "b", 2), (1, "a", 70), (1, "b", 200), (2, "a", 5), (2, "c", 9))
+    assert matches() == [(1, "ab", 2), (1, "ab", 200)]
+    # The new rule holds from minute 100, for a pair already seen too; a late event splits a pair.
+    st.publish_rule(spark, rules, (at(100), "b", "c"))
+    add((2, "b", 150), (2, "c", 160), (1, "c", 1.5))
+    assert matches() == [(2, "bc", 160)]
+    # The restarted query finds nothing new and gives the same matches.
+    assert matches() == [(2, "bc", 160)]
+    add((1, "c", 210), (1, "a", 1.7))
+    assert matches() == [(1, "ab", 2), (1, "bc", 210), (2, "bc", 160)]
+
+
+def test_rule_stream_equals_batch(spark, split_dir):
+    from tidemark.plans import sequences
+
+    got = st.action_rule_match_stream(spark, split_dir, max_files_per_trigger=2)
+    want = sequences.action_rule_match(spark, split_dir)
+    assert bag(got, want.columns) == bag(want, want.columns)
+
+
+def test_quick_receipts_join_keeps_little_state(spark):
+    """Orders of ten days, one file each, and made-up receipts of which a few
+    come too late for the limit."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="tidemark-quick-")
+    start = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    for day in range(10):
+        created = [(day * 20 + i, start + dt.timedelta(days=day, hours=i)) for i in range(20)]
+        paid = [(n, f"t{n}", at + dt.timedelta(hours=30 if n % 7 == 0 else 3)) for n, at in created]
+        spark.createDataFrame(created, "order_id bigint, created_at timestamp").coalesce(1).write.mode("append").parquet(f"{root}/trade_orders.parquet")
+        spark.createDataFrame(paid, "order_id bigint, txn_id string, paid_at timestamp").coalesce(1).write.mode("append").parquet(f"{root}/payments.parquet")
+    got = st.quick_receipts(spark, root, lateness="1 day", max_files_per_trigger=1)
+    assert {r.order_id for r in got.collect()} == {n for n in range(200) if n % 7}
+    assert st.quick_receipts_batch(spark, root).count() == got.count()
+    rows = spark.read.parquet(os.path.join(os.path.dirname(got.inputFiles()[0]).replace("file://", ""), "..", "progress")).orderBy("batch_id").collect()
+    assert 0 < rows[-1].state_rows < 200
+
+
+def test_late_rows_are_set_aside_and_state_shrinks(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="tidemark-late-")
+    at = lambda minutes: dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    # Made up: the row of minute 3 comes after minute 200 has been seen.
+    for batch in ([1, 2, 11], [100, 200], [3, 201], [400]):
+        rows = [("/p", at(minute)) for minute in batch]
+        spark.createDataFrame(rows, "page_id string, ts timestamp").coalesce(1).write.mode("append").parquet(f"{root}/user_actions.parquet")
+    out = os.path.join(root, "out")
+    counts = st.closed_page_windows(spark, root, out, size_minutes=10, lateness_minutes=5, max_files_per_trigger=1)
+    minutes = lambda t: (t.timestamp() - at(0).timestamp()) / 60
+    assert sorted((minutes(r.window_start), r.n_events) for r in counts.collect()) == [(0, 2), (10, 1), (100, 1), (200, 2)]
+    late = spark.read.parquet(os.path.join(out, "windows")).where("late").collect()
+    assert [minutes(r.ts) for r in late] == [3]

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidemark.operators import cdc
 from tidemark.operators.sequence import scan
 from tidemark.plans.clickstream import repeat_event_counts
+from tidemark.plans.sequences import DEFAULT_RULES
 from tidemark.plans.warehouse import ORDER_COLS, ORDER_TYPES, order_changes
 from tidemark.session import scratch_path
 from tidemark.sources.message_log import encode_json_messages
 from tidemark.sources.tables import load, written
 from tidemark.streaming import state
+from tidemark.streaming.pairs import event_pairs
 from tidemark.streaming.sinks import (
     batch_folder_sink,
     latest_per_key,
@@ -298,8 +301,6 @@ def marker_fire_window(
     marker is the marker's own, so a marker counts the window's non-marker
     rows before it within the last ``keep`` seconds; the end fire counts
     those within ``keep`` of the window's latest event."""
-    from pyspark.sql import Window
-
     from tidemark.functions.columns import window_start as wstart
     from tidemark.operators.windows import shift
     from tidemark.sources.tables import CLICK_ORDER
@@ -867,6 +868,126 @@ def member_profile_upsert_stream(spark: SparkSession, table_dir: str, out: str |
     return cdc.apply_field_updates(base, logged, "user_id", {k: v for k, v in MEMBER_TYPES.items() if k != "user_id"})
 
 
+# ------------------------------------------------------ rules as a stream
+
+RULE_SCHEMA = "valid_from timestamp, first string, second string"
+
+
+def publish_rule(spark: SparkSession, folder: str, rule: tuple) -> None:
+    """Add a rule ``(valid from, first action, second action)`` to the folder
+    that rules are read from as a stream."""
+    spark.createDataFrame([rule], RULE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def ruled_pairs(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pairs that match the rule in force at their time.  A rule holds
+    until the next one does; of two with the same start the later published
+    counts."""
+    latest = rules.groupBy("valid_from").agg(F.max_by(F.struct("first", "second"), "batch_id").alias("rule"))
+    # The rules of a shop are few; one task can put them in order.
+    until = F.lead("valid_from").over(Window.orderBy("valid_from"))
+    spans = latest.select("rule.*", F.unix_micros("valid_from").alias("start"), F.unix_micros(until).alias("end"))
+    here = (F.col("t") >= F.col("start")) & (F.col("end").isNull() | (F.col("t") < F.col("end")))
+    return pairs.join(spans, (F.col("previous") == F.col("first")) & (F.col("event") == F.col("second")) & here).select(*pairs.columns)
+
+
+def action_rule_match_stream(
+    spark: SparkSession, table_dir: str, rules: Sequence[tuple] | str = DEFAULT_RULES, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Users' pairs of actions that match the rule in force, with both actions
+    and rules arriving as streams.
+
+    ``rules`` names the folder that rules are published to, or lists rules to
+    publish first.  A rule counts from its own time on for every user: when
+    one arrives, the pairs already seen since then are judged again."""
+    out = out or scratch_path(spark, "rule_match")
+    if not isinstance(rules, str):
+        for rule in rules:
+            publish_rule(spark, os.path.join(out, "published"), rule)
+        rules = os.path.join(out, "published")
+    actions = table_stream(spark, table_dir, "user_actions", max_files_per_trigger, with_position=True)
+    place = F.concat_ws("/", F.lpad(F.unix_micros("recv_ts").cast("string"), 20, "0"), F.regexp_extract("src_file", "[^/]*$", 0), F.lpad(F.col("src_row").cast("string"), 20, "0"))
+    pairs = event_pairs(actions.select(F.col("guid").alias("key"), F.unix_micros("ts").alias("t"), place.alias("place"), F.col("event_id").alias("event")))
+    published = spark.readStream.schema(RULE_SCHEMA).parquet(rules)
+    paths = {name: os.path.join(out, name) for name in ("pairs", "rules", "matches")}
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch_id={batch_id}"
+        batch.persist()
+        batch.where("valid_from is null").select(*pairs.columns).write.mode("overwrite").parquet(os.path.join(paths["pairs"], folder))
+        batch.where("valid_from is not null").select("valid_from", "first", "second").write.mode("overwrite").parquet(os.path.join(paths["rules"], folder))
+        batch.unpersist()
+        known = spark.read.parquet(paths["rules"]).where(F.col("batch_id") <= batch_id)
+        seen = spark.read.parquet(paths["pairs"]).where(F.col("batch_id") <= batch_id)
+        matches = ruled_pairs(seen.where(F.col("batch_id") == batch_id).select(*pairs.columns), known)
+        since = known.where(F.col("batch_id") == batch_id).agg(F.unix_micros(F.min("valid_from"))).first()[0]
+        if since is not None and batch_id:
+            earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("t") >= since)).select(*pairs.columns)
+            taken_back = ruled_pairs(earlier, known.where(F.col("batch_id") < batch_id)).withColumn("n", -F.col("n"))
+            matches = matches.unionByName(taken_back).unionByName(ruled_pairs(earlier, known))
+        matches.write.mode("overwrite").parquet(os.path.join(paths["matches"], folder))
+
+    state.run_keyed(pairs.unionByName(published, allowMissingColumns=True), out, "matches", each=each)
+    totals = spark.read.parquet(paths["matches"]).groupBy("key", "t", "previous", "event").agg(F.sum("n").cast("int").alias("n"))
+    return totals.where("n > 0").select(
+        F.col("key").alias("guid"), F.timestamp_micros("t").alias("ts"), F.col("previous").alias("prev_event"), F.col("event").alias("event_id"),
+        F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("one"),
+    ).drop("one")
+
+
+# --------------------------------------------------- state that expires
+
+
+def _in_time(hours: int):
+    return (F.col("order_id") == F.col("paid_order")) & F.expr(f"paid_at >= created_at and paid_at <= created_at + interval {hours} hours")
+
+
+def quick_receipts(
+    spark: SparkSession, table_dir: str, out: str | None = None, hours: int = 24, lateness: str = "60 days", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Orders with the receipts that came within ``hours`` of their creation,
+    joined as both arrive.
+
+    Watermarks on both sides tell Spark when an order or receipt can no
+    longer find a partner, and its state is dropped.  Rows may come up to
+    ``lateness`` behind the latest of their side.  The rows of state after each
+    batch are logged in ``out/progress``."""
+    out = out or scratch_path(spark, "quick_receipts")
+    orders = table_stream(spark, table_dir, "trade_orders", max_files_per_trigger).select("order_id", "created_at")
+    receipts = table_stream(spark, table_dir, "payments", max_files_per_trigger).select(F.col("order_id").alias("paid_order"), "txn_id", "paid_at")
+    joined = orders.withWatermark("created_at", lateness).join(receipts.withWatermark("paid_at", lateness), _in_time(hours))
+    query = parquet_file_sink(joined.drop("paid_order"), os.path.join(out, "data"), os.path.join(out, "checkpoint"))
+    run_to_end(query)
+    progress = [(p["batchId"], sum(o["numRowsTotal"] for o in p["stateOperators"])) for p in query.recentProgress]
+    spark.createDataFrame(progress, "batch_id bigint, state_rows bigint").write.mode("append").parquet(os.path.join(out, "progress"))
+    return spark.read.schema(joined.drop("paid_order").schema).parquet(os.path.join(out, "data"))
+
+
+def quick_receipts_batch(spark: SparkSession, table_dir: str, hours: int = 24) -> DataFrame:
+    """The same pairs from the whole tables."""
+    orders = load(spark, table_dir, "trade_orders").select("order_id", "created_at")
+    receipts = load(spark, table_dir, "payments").select(F.col("order_id").alias("paid_order"), "txn_id", "paid_at")
+    return orders.join(receipts, _in_time(hours)).drop("paid_order")
+
+
+def closed_page_windows(
+    spark: SparkSession,
+    table_dir: str,
+    out: str | None = None,
+    size_minutes: int = 60,
+    lateness_minutes: int = 1440,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Events per page and window, sent once when the watermark passes the
+    window's end, after which its state is gone.  Rows that come later still
+    are set aside in ``out/windows`` with ``late`` set, instead of vanishing."""
+    out = out or scratch_path(spark, "page_windows")
+    rows = table_stream(spark, table_dir, "user_actions", max_files_per_trigger).where("page_id is not null").withWatermark("ts", f"{lateness_minutes} minutes")
+    closed = state.window_counts(rows, "page_id", "ts", size_minutes * 60_000)
+    windows = state.run_keyed(closed, out, "windows").where("not late")
+    return windows.select("page_id", "window_start", (F.col("window_start") + F.expr(f"interval {size_minutes} minutes")).alias("window_end"), "n_events")
+
+
 # ---------------------------------------------------- cleaned clickstream
 
 
