@@ -25,8 +25,11 @@ def put_cells(rows: DataFrame, rowkey: Column, family: str, values: dict[str, Co
     ).where(F.col("value").isNotNull() & F.col("rowkey").isNotNull())
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """Per cell, the value of the latest version (later put on ties)."""
+def latest_cells(cells: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Per cell, the value of the latest version (later put on ties), or of
+    the latest one at or before ``as_of``."""
+    if as_of is not None:
+        cells = cells.where(F.col("version") <= as_of)
     return cells.groupBy("rowkey", "family", "qualifier").agg(
         F.max_by("value", F.struct("version", "put_order")).alias("value")
     )

@@ -9,7 +9,8 @@ from tidemark.functions.columns import utc_to_text
 from tidemark.operators import cdc
 from tidemark.operators.cells import latest_cells, lookup_joined, put_cells, scan_family
 from tidemark.plans.warehouse import log_changes
-from tidemark.sources.tables import load
+from tidemark.session import scratch_path
+from tidemark.sources.tables import load, written
 
 FAMILY = "info"
 MEMBER_FIELDS = ["user_name", "nick", "gender", "age", "area_id", "register_time", "updated_at"]
@@ -39,18 +40,24 @@ def member_cell_puts(spark: SparkSession, table_dir: str) -> DataFrame:
     return snap.unionByName(logged)
 
 
-def member_cells_put(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current member cells: the latest version of every written cell."""
+def member_cells_put(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of every member cell as a table, and return the
+    current cells; ``latest_cells`` reads the table as of any earlier time."""
+    return latest_cells(written(member_cell_puts(spark, table_dir), out or scratch_path(spark, "member_cells")))
+
+
+def current_member_cells(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current member cells, without storing them."""
     return latest_cells(member_cell_puts(spark, table_dir))
 
 
 def member_cells_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 'info' family read back into one row per member."""
-    return scan_family(member_cells_put(spark, table_dir), FAMILY, ["user_name", "gender", "age"])
+    return scan_family(current_member_cells(spark, table_dir), FAMILY, ["user_name", "gender", "age"])
 
 
 def order_cells_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each order with its member's listed cells joined by U+0001."""
     o = load(spark, table_dir, "trade_orders").select("order_id", "user_id")
-    out = lookup_joined(o, F.col("user_id"), member_cells_put(spark, table_dir), FAMILY, LOOKUP_QUALIFIERS, LOOKUP_SEPARATOR, "profile")
+    out = lookup_joined(o, F.col("user_id"), current_member_cells(spark, table_dir), FAMILY, LOOKUP_QUALIFIERS, LOOKUP_SEPARATOR, "profile")
     return out.select("order_id", "user_id", "profile")

@@ -3,14 +3,18 @@ tables built from it, and the city totals that are the flagship report."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import text_to_utc
 from tidemark.operators import cdc
 from tidemark.operators.hierarchy import flatten_hierarchy
+from tidemark.session import scratch_path
 from tidemark.sources import message_log
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, written
 
 ORDER_TYPES = {
     "order_id": "bigint",
@@ -89,9 +93,21 @@ def binlog_offset_range_read(
     table_dir: str,
     starts: dict | None = None,
     ends: dict | None = None,
+    group: str | None = None,
 ) -> DataFrame:
-    """Messages within per-partition offset ranges (default: everything)."""
-    return message_log.offset_range(load(spark, table_dir, "order_binlog"), starts, ends)
+    """Messages within per-partition offset ranges (default: everything).
+
+    ``group`` is a consumer group's folder.  What a run reads is written there,
+    and its offsets are committed after that, so the next run of the group
+    gets only later messages, and a run that failed is repeated in full."""
+    group = group or scratch_path(spark, "consumer")
+    log = message_log.offset_range(load(spark, table_dir, "order_binlog"), starts, ends)
+    offsets, run = os.path.join(group, "offsets"), uuid.uuid4().hex
+    if message_log.has_commits(spark, offsets):
+        log = message_log.committed_resume(log, message_log.read_committed(spark, offsets))
+    consumed = written(log, os.path.join(group, "messages", run))
+    message_log.commit_offsets(consumed, offsets, run)
+    return consumed
 
 
 # ------------------------------------------------------- current tables

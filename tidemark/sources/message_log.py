@@ -134,6 +134,12 @@ def commit_offsets(consumed: DataFrame, path: str, run_id: str) -> None:
     last.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={run_id}")
 
 
+def has_commits(spark, path: str) -> bool:
+    """Whether any run has committed offsets under ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))
+
+
 def read_committed(spark, path: str) -> DataFrame:
     """All committed offsets, latest per partition."""
     return spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("offset"))
