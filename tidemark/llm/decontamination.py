@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import map_batches, shared, utf8
@@ -93,21 +93,19 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: int)
     yield block
 
 
-def contamination(
+def _scanned(
     docs: DataFrame,
     benchmark: DataFrame,
-    id_col: str = "doc_id",
+    id_col: Column,
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = WINDOW,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """For each row: ``id``, ``n_words``, the hit words as ``spans`` of first
-    and past-the-end word numbers, and ``items``, the ids of the benchmark
-    texts with an occurring window, sorted as strings."""
+    """What ``contamination`` returns, and the text's bytes as ``text``."""
     found = docs.select(
-        F.col(id_col).alias("id"),
+        id_col.alias("id"),
         utf8(F.col(text_col)).alias("text"),
         F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)").alias("spans"),
@@ -135,7 +133,14 @@ def contamination(
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=batch.schema.names)
 
         found = map_batches(found, run, schema)
-    return found.drop("text")
+    return found
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """For each row: ``id``, ``n_words``, the hit words as ``spans`` of first
+    and past-the-end word numbers, and ``items``, the ids of the benchmark
+    texts with an occurring window, sorted as strings."""
+    return _scanned(docs, benchmark, F.col(id_col), text_col, **options).drop("text")
 
 
 def is_contaminated(n_hit: F.Column, n_words: F.Column) -> F.Column:
@@ -146,11 +151,15 @@ def is_contaminated(n_hit: F.Column, n_words: F.Column) -> F.Column:
 N_HIT = "aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The input rows whose text is not contaminated."""
-    found = contamination(docs, benchmark, id_col, text_col, **options).withColumn("n_hit", F.expr(N_HIT))
-    gone = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The input rows whose text is not contaminated, each judged by itself,
+    whatever its id.  The other columns travel with the text, so nothing is
+    joined."""
+    others = F.struct(F.col(text_col).isNull().alias("is_null"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row"))
+    found = _scanned(docs, benchmark, others, text_col, **options).withColumn("n_hit", F.expr(N_HIT))
+    text = F.when(~F.col("id.is_null"), F.col("text").cast("string"))
+    columns = (text if c == text_col else F.col("id.row")[c] for c in docs.columns)
+    return found.where(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select(*(value.alias(c) for c, value in zip(docs.columns, columns)))
 
 
 def decontamination_report(spark: SparkSession, table_dir: str) -> DataFrame:

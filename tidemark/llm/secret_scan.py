@@ -8,7 +8,8 @@ words and other names with ``+``.  Names seen earlier in the text stand for
 their literals, so a key stored in ``x`` and later assigned to ``password``
 is found where it is written.  A type may stand between name and value, as in
 ``name: type = value``, and a label before the name, as in ``INFO: name =
-value``.  A literal is reported when the name it ends up
+value``.  Strings inside calls and brackets, with prefixes, in triple quotes
+or on the next line are read as well.  A literal is reported when the name it ends up
 in and its own characters together score ``MIN_SCORE``.
 
 Spans are code points with an exclusive end.  A null text counts as empty;
@@ -51,6 +52,14 @@ _EQUALS = re.compile(r"(?<![=!<>:])=(?![=>])")
 #: A name and what stands between its colon and the next equals sign.
 _ANNOTATED = re.compile(r"""(?<!\w)(?<!\w[.-])([A-Za-z_][\w.-]*)["']?\??[ \t]*:(?!:)((?:::|[^:;#])+)\Z""", re.ASCII)
 _TYPE = re.compile(r"""[ \t]*["']?[&*]?(?:'\w+[ \t]+)?[A-Za-z_][\w.:?!*]*(?:[ \t]*[|&][ \t]*[A-Za-z_][\w.:?!*]*)*["']?[ \t]*""", re.ASCII)
+#: After a bare word: it is a function's name or a string's prefix, and no value.
+_OPENERS = ("(", '"', "'")
+_STRING = r"""[A-Za-z]{0,2}(?:\"{3}(?:[^"\\]|\\.|"(?!""))*"{3}|'{3}(?:[^'\\]|\\.|'(?!''))*'{3}|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
+_STRINGS = re.compile(_STRING, re.DOTALL)
+#: A name, which may be a quoted subscript, and strings inside calls and brackets or on the next line.
+_WRAPPED = re.compile(
+    rf"""(?<!\w)(?<!\w[.-])([A-Za-z_][\w.-]*+)(?:["']?\])?["']?[ \t]*+(?::=|=>|=|:)(?:\s|\\\n|[\w.]*+[(\[])*+({_STRING}(?:[\s,+]+{_STRING})*)""", re.ASCII | re.DOTALL
+)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 
 
@@ -126,7 +135,7 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
             for atom in _ATOMS.finditer(text, *span):
                 if atom[0] in known and not (labels and atom[0] in types):
                     parts.append(known[atom[0]])
-                else:
+                elif atom[0][0] in "\"'" or text[atom.end() : atom.end() + 1] not in _OPENERS:
                     quoted = atom[0][0] in "\"'"
                     parts.append((atom.start() + quoted, atom.end() - quoted))
             known[name] = parts
@@ -140,12 +149,27 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
     return found
 
 
+def wrapped_secrets(text: str) -> set[tuple[int, int]]:
+    """Spans of strings that a sensitive name gets through a call, in brackets,
+    with a prefix, in triple quotes or on the next line.  Each string counts
+    for itself, as most of a call's arguments are no secrets."""
+    found = set()
+    for binding in _WRAPPED.finditer(text):
+        if sensitivity := name_score(binding[1]):
+            for string in _STRINGS.finditer(text, *binding.span(2)):
+                opening = re.match("[A-Za-z]*(\"{3}|'{3}|[\"'])", string[0])
+                start, end = string.start() + opening.end(), string.end() - len(opening[1])
+                if sensitivity + literal_score(text[start:end]) >= MIN_SCORE:
+                    found.add((start, end))
+    return found
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of every span, in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    return sorted(spans + [(start, 3, end) for start, end in assigned_secrets(text)])
+    return sorted(spans + [(start, 3, end) for start, end in assigned_secrets(text) | wrapped_secrets(text)])
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -82,22 +82,17 @@ def _bit(letter: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
 
 
-def _looking_ahead(states: DataFrame) -> DataFrame:
-    """States with the letters they read next, taken from the path once and
-    not for each edge."""
-    ahead = lambda letters: _letter(F.col("path"), F.col("at") + letters)
-    return states.withColumns({"here": ahead(0), "after": ahead(1), "bit1": _bit(ahead(1)), "bit2": _bit(ahead(2))})
-
-
 def _next_states() -> Column:
     """What a state becomes along an edge, as an array of zero to two states.
-    With its edit spent, a state goes on only where its next letter may follow."""
-    letter, here, fresh = F.col("letter"), F.col("here"), (F.col("edits") == 0) & (F.col("here") != END)
+    With its edit spent, a state goes on only where its next letter may follow.
+    A letter is only replaced by a later one, so two words meet once."""
+    here, after = _letter(F.col("path"), F.col("at")), _letter(F.col("path"), F.col("at") + 1)
+    letter, fresh = F.col("letter"), (F.col("edits") == 0) & (here != END)
     state = lambda step, edits: F.struct((F.col("at") + step).alias("at"), F.concat("node", "letter").alias("node"), edits.alias("edits"))
-    follows = lambda bit: (letter == END) | (F.col("onward").bitwiseAND(F.col(bit)) != 0)
-    read = F.when((letter == here) & F.when(F.col("edits") == 0, letter != END).otherwise(follows("bit1")), state(1, F.col("edits")))
-    replaced = F.when(fresh & (letter != here) & (letter != END) & follows("bit1"), state(1, F.lit(1)))
-    deleted = F.when(fresh & (letter != here) & (letter == F.col("after")) & follows("bit2"), state(2, F.lit(1)))
+    follows = lambda step: (letter == END) | (F.col("onward").bitwiseAND(_bit(_letter(F.col("path"), F.col("at") + step))) != 0)
+    read = F.when((letter == here) & F.when(F.col("edits") == 0, letter != END).otherwise(follows(1)), state(1, F.col("edits")))
+    replaced = F.when(fresh & (letter > here) & follows(1), state(1, F.lit(1)))
+    deleted = F.when(fresh & (letter != here) & (letter == after) & follows(2), state(2, F.lit(1)))
     return F.array_compact(F.array(F.coalesce(read, replaced), deleted))
 
 
@@ -122,7 +117,7 @@ def _short_pairs(words: DataFrame) -> DataFrame:
         states = entering if states is None else entering.unionByName(states)
         # A node has few edges, so each task can hold its share of them as a hash table.
         onward = edges.where(F.col("depth") == depth).drop("depth").hint("shuffle_hash")
-        reached = _looking_ahead(states).join(onward, "node").select("path", F.inline(_next_states()))
+        reached = states.join(onward, "node").select("path", F.inline(_next_states()))
         reached = stored(reached, "states")
         ended = F.endswith("node", F.lit(END))
         found.append(reached.where(ended).select("path", "node"))
@@ -171,7 +166,7 @@ def _long_pairs(words: DataFrame) -> DataFrame:
     keys = ["at", "before", "after"]
     rows = map_batches(words.where(F.length("word") > LONG).select("word"), splits, "word string, at long, before long, after long, kind string")
     near = rows.withColumnsRenamed({"word": "near", "kind": "near_kind"})
-    same_gap = (F.col("kind") != "whole") & (F.col("near_kind") != "whole") & (F.col("word") != F.col("near"))
+    same_gap = (F.col("kind") != "whole") & (F.col("near_kind") != "whole") & (F.col("word") < F.col("near"))
     one_less = (F.col("kind") == "letter") & (F.col("near_kind") == "whole")
     return rows.join(near, keys).where((same_gap | one_less) & (F.length("word") > LONG + 1)).select("word", "near")
 
@@ -179,9 +174,8 @@ def _long_pairs(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, near)`` for every two words one edit apart, both ways round."""
     pair = lambda word, near: F.struct(F.col(word).alias("word"), F.col(near).alias("near"))
-    # Each of two words with different letters finds the other; a shorter word is only found.
-    found = F.when(F.length("near") < F.length("word"), F.array(pair("word", "near"), pair("near", "word"))).otherwise(F.array(pair("word", "near")))
-    return _short_pairs(words).unionByName(_long_pairs(words)).select(F.inline(found))
+    found = _short_pairs(words).unionByName(_long_pairs(words))
+    return found.select(F.inline(F.array(pair("word", "near"), pair("near", "word"))))
 
 
 def spelling_groups(words: DataFrame, times: int = TIMES) -> DataFrame:
