@@ -41,7 +41,7 @@ LETTERS = "A-Za-z\\u00C0-\\u00FF"
 FORWARD, BACKWARD, END = ">", "<", "."
 LONG = 40
 #: Distinct words that a task holds before it passes them on.
-HELD = 300_000
+HELD = 100_000
 #: A form occurs at least this many times as often as its variants.
 TIMES = 10
 
