@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.graph import block_pairs
 from tidemark.operators.sequence import scan
 
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -31,3 +32,19 @@ def test_hot_key_is_spread_over_partitions(spark):
         assert tuple(rn) == (1, hot, hot)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", prev)
+
+
+def test_pairs_of_a_busy_node_are_shared_by_tasks(spark):
+    # Made up: one node with 300 neighbours, and some with a few.
+    edges = [(0, n) for n in range(300)] + [(k, n) for k in range(1, 9) for n in range(k)]
+    rows = spark.createDataFrame(edges, "u bigint, f bigint")
+    want = {(u, x, y) for u, x in edges for v, y in edges if u == v and x < y}
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = block_pairs(rows, "u", "f", block_rows=50)
+        found = pairs.collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+        assert pairs.where("u = 0").select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

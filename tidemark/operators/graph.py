@@ -1,34 +1,44 @@
 """Adjacency-list graph jobs as edge joins.
 
 Friend lists are exploded into distinct ``(user, friend)`` edges once.
-Pairs are then found with an equi-join of the edge table with itself on the
-shared endpoint, never with a cross join.  The output of these jobs grows
-with the square of a node's degree by definition; a hot node makes one join
-key very large on both sides, which adaptive execution's skew-join
-handling splits into sub-partitions on both sides."""
+Pairs are then found by meeting on the shared endpoint, never with a cross
+join.  The output of these jobs grows with the square of a node's degree by
+definition, so the edges of a busy node are dealt into blocks, and each pair
+of blocks meets in a task of its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Two blocks of this many edges meet in one task.
+BLOCK_ROWS = 2000
+
 
 def edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
     """Distinct (user, friend) pairs; null and empty lists give none."""
     return lists.select(F.col(user).alias("u"), F.explode(friends).alias("f")).where(F.col("f").isNotNull()).distinct()
 
 
+def block_pairs(rows: DataFrame, key: str, value: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(key, a, b)`` for every two values ``a < b`` of a key.  A key with more
+    than ``block_rows`` rows is dealt into blocks, and a row is copied once for
+    each block that it has to meet."""
+    blocks = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("blocks"))
+    dealt = rows.join(blocks, key).withColumn("own", F.pmod(F.xxhash64(value), F.col("blocks")))
+    first = dealt.select(key, F.col(value).alias("x"), F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
+    second = dealt.select(key, F.col(value).alias("y"), F.col("own").alias("j"), F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("i"))
+    met = first.join(second, [key, "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
+    return met.select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
 def common_friends(e: DataFrame) -> DataFrame:
     """For listed users a < b with intersecting friend sets, the intersection."""
-    a = e.select(F.col("u").alias("user_a"), "f")
-    b = e.select(F.col("u").alias("user_b"), "f")
-    pairs = a.join(b, "f").where(F.col("user_a") < F.col("user_b"))
-    return pairs.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("f")).alias("friends"))
+    pairs = block_pairs(e, "f", "u").groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b"))
+    return pairs.agg(F.array_sort(F.collect_list("f")).alias("friends"))
 
 
 def pair_owners(e: DataFrame) -> DataFrame:
     """For each pair x < y listed together by some user, the users listing both."""
-    x = e.select("u", F.col("f").alias("friend_x"))
-    y = e.select("u", F.col("f").alias("friend_y"))
-    pairs = x.join(y, "u").where(F.col("friend_x") < F.col("friend_y"))
-    return pairs.groupBy("friend_x", "friend_y").agg(F.array_sort(F.collect_list("u")).alias("users"))
+    pairs = block_pairs(e, "u", "f").groupBy(F.col("a").alias("friend_x"), F.col("b").alias("friend_y"))
+    return pairs.agg(F.array_sort(F.collect_list("u")).alias("users"))
