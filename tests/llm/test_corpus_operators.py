@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -284,10 +285,10 @@ def test_chats_read_back(spark):
 
 def test_scores(spark, docs, texts):
     found = {r.id: r for r in lm_score.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
-    counts = Counter(w for i, t in texts if i % 5 != 1 for w in lm_score.tokens((t or "").encode()))
+    counts = Counter(w for i, t in texts if i % 5 != 1 for w in [*(t or "").encode().lower().split(), b""])
     total, distinct = sum(counts.values()), len(counts)
     for i, t in texts:
-        words = lm_score.tokens((t or "").encode())
+        words = [*(t or "").encode().lower().split(), b""]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert found[i].base_score == pytest.approx(base) and found[i].n_known == sum(w in counts for w in words)
         assert found[i].score < 0 and found[i].train_tokens == total
@@ -295,19 +296,30 @@ def test_scores(spark, docs, texts):
     assert lm_score.score_texts(docs, F.lit(True)).where("n_known > 0").count() == 0
 
 
+def assert_normalised(model, before):
+    """The probabilities of all symbols after ``before`` add up to one."""
+    each = [model.log_probabilities(np.append(before, symbol))[0] for symbol in range(model.vocabulary.symbols)]
+    assert np.exp(each).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_tokens_are_words_and_one_end():
+    texts = [b"", b" ", b"  A \x0b\x0cb\r\n\tC\x1c\xc3\x85 ", b"x", "\u00a0\u3000Y".encode()]
+    found, lengths = lm_score.tokens(pa.array(texts))
+    assert found.to_pylist() == [w for t in texts for w in [*t.lower().split(), b""]]
+    assert lengths.tolist() == [len(t.split()) + 1 for t in texts]
+
+
 def test_model_is_normalised_and_learns():
     pick = np.random.default_rng(0)
     words = np.cumsum(pick.integers(1, 3, 40_000)) % 50  # the next word is one or two further on
     vocabulary = lm_score.Vocabulary([(str(i).encode(), 100) for i in range(50)], {}, 5000, 50)
     model = lm_score.LogBilinear(vocabulary)
     model.start_training()
-    before, target = lm_score._contexts([words], vocabulary.symbols)
-    untrained = model.log_probabilities(before[-2000:], target[-2000:]).mean()
-    for at in range(0, 38_000, 500):
-        model.train(before[at : at + 500], target[at : at + 500], pick)
-    assert model.log_probabilities(before[-2000:], target[-2000:]).mean() > untrained + 0.5
-    every = np.repeat(before[:1], vocabulary.symbols, axis=0)
-    assert np.exp(model.log_probabilities(every, np.arange(vocabulary.symbols))).sum() == pytest.approx(1, abs=1e-4)
+    untrained = model.log_probabilities(words[-2000:]).mean()
+    for piece in lm_score._pieces(lm_score._line([words[:38_000]], vocabulary.symbols), 500):
+        model.train(piece, pick)
+    assert model.log_probabilities(words[-2000:]).mean() > untrained + 0.5
+    assert_normalised(model, words[:4])
 
 
 def test_context_tells_words_with_equal_endings_apart():
@@ -315,18 +327,17 @@ def test_context_tells_words_with_equal_endings_apart():
     pick = np.random.default_rng(0)
     names = [f"{side}{i}ork".encode() for i in range(300) for side in "ab"]
     vocabulary = lm_score.Vocabulary([(w, 200) for w in names], {}, 120_000, 600)
-    assert (vocabulary.sizes > 1).any()
+    assert (vocabulary.families.sizes > 1).any() and (vocabulary.classes.sizes > 1).any()
     text = b" ".join(b"a%dork b%dork" % (i, i) for i in pick.integers(0, 300, 60_000).tolist())
-    before, target = lm_score._contexts([vocabulary.read(text)[0][:-1]], vocabulary.symbols)
+    words = vocabulary.read(pa.array([text]))[0][:-1]
     model = lm_score.LogBilinear(vocabulary)
     model.start_training()
-    untrained = model.log_probabilities(before[-4000:], target[-4000:]).mean()
-    for at in range(0, 4 * 116_000, 500):
-        at %= 116_000
-        model.train(before[at : at + 500], target[at : at + 500], pick)
-    assert model.log_probabilities(before[-4000:], target[-4000:]).mean() > untrained + 1
-    every = np.repeat(before[-1:], vocabulary.symbols, axis=0)
-    assert np.exp(model.log_probabilities(every, np.arange(vocabulary.symbols))).sum() == pytest.approx(1, abs=1e-4)
+    untrained = model.log_probabilities(words[-4000:]).mean()
+    for _ in range(4):
+        for piece in lm_score._pieces(lm_score._line([words[:116_000]], vocabulary.symbols), 500):
+            model.train(piece, pick)
+    assert model.log_probabilities(words[-4000:]).mean() > untrained + 1
+    assert_normalised(model, words[-4:])
 
 
 def test_held_out_documents_score_above_word_counts(spark, data_root):

@@ -8,17 +8,19 @@ own; their number grows with the root of the corpus.  Rarer words share
 has its share of the symbol's counts, with half a count left for new words.
 
 The model sums the vectors of the ``CONTEXT`` symbols before a token, weighted
-by position.  From that it predicts the token's class, and then its symbol
-among those of the class.  The most frequent words and the shared symbols are
-classes of their own; the other words are sorted by their last letters and cut
-into classes of equal size, about as many as keep a token's cost lowest.
-
-It is trained in NumPy by noise-contrastive estimation at both levels, where
-each batch shares its noise classes.  Training texts are split into ``ROUNDS``
-parts; in each round every task trains on its share of one part, and each
-symbol's parameters are averaged by how often the tasks met it.  Scoring takes
-a softmax over all classes and one over the symbols of the token's class, so
-the probabilities are normalised.
+by position.  From that it predicts the token's class, then its family within
+the class, then its symbol within the family.  The most frequent words are
+classes of their own and the shared symbols form one class; the other words are
+sorted by their last letters and cut into families, and these into classes, so
+that a token costs about the cube root of the number of words.
+
+It is trained in NumPy by noise-contrastive estimation at all three levels,
+where each batch shares its noise classes and tokens of one group share the
+noise from that group.  Training texts are split into ``ROUNDS`` parts; in each
+round every task trains on its share of one part, and each symbol's parameters
+are averaged by how often the tasks met it.  Scoring takes a softmax over all
+classes, one over the families of the token's class and one over the symbols of
+its family, so the probabilities are normalised.
 
 Symbols' counts are broadcast; rarer words are joined with the count table.
 
@@ -30,12 +32,11 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,20 +45,24 @@ from tidemark.sources.tables import load
 
 OWN_CLASSES, TAIL_SYMBOLS = 128, 64
 CONTEXT, WIDTH = 4, 16
-NOISE, WORD_NOISE, BATCH, RATE, ROUNDS = 64, 5, 4096, 0.1, 3
-#: Places in each class's table of noise words.
-DRAWS = 4096
+NOISE, WORD_NOISE, BATCH, RATE, ROUNDS = 32, 5, 8192, 0.1, 3
 #: Tokens whose classes are scored at once, so that scores fit a processor's
-#: cache, and tokens sorted by class at once.
-SCORED, SORTED = 1024, 65_536
-#: Words a task counts before it passes its counts on.
-COUNTED_WORDS = 300_000
-END = b""
+#: cache, and tokens sorted by family at once.
+SCORED, SORTED = 256, 262_144
+#: Tokens a task counts at once.
+COUNTED = 4_000_000
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a text and the end token, which no word equals."""
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, one after the other, and how many each has.
+    The end token is empty, which no word is."""
+    ended = pc.binary_join_element_wise(texts, pa.scalar(b" ", texts.type), pa.scalar(b"", texts.type))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(ended.view(pa.string())))
+    found, ends = split.flatten().view(pa.binary()), split.offsets.to_numpy()
+    # Leading white space leaves an empty piece, too.
+    wanted = pc.binary_length(found).to_numpy() > 0
+    wanted[ends[1:] - 1] = True
+    return found.filter(pa.array(wanted)), np.add.reduceat(wanted, ends[:-1], dtype=np.int64)
 
 
 def tail_symbol(word: bytes) -> int:
@@ -73,63 +78,80 @@ def least_count(total: int) -> int:
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all rows of ``text``."""
 
-    def packed(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    def packed(held: list[pa.Array]) -> pa.RecordBatch:
+        counts = pa.chunked_array(held, pa.binary()).value_counts()
+        return pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["word", "n"])
 
     def run(batches):
-        counts: Counter = Counter()
+        held = []
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-                if len(counts) > COUNTED_WORDS:
-                    yield packed(counts)
-                    counts = Counter()
-        yield packed(counts)
+            if batch.num_rows:
+                held.append(tokens(batch.column(0))[0])
+            if sum(map(len, held)) > COUNTED:
+                yield packed(held)
+                held = []
+        yield packed(held)
 
     return map_batches(texts.select("text"), run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class Level:
+    """Choices that are dealt into groups of neighbours."""
+
+    def __init__(self, starts: list[int], mass: np.ndarray) -> None:
+        #: The first choice of each group, and the end of the last.
+        self.starts = np.array(starts, np.int64)
+        self.sizes = np.diff(self.starts)
+        self.group_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.mass = np.add.reduceat(mass, self.starts[:-1])
+        self.share_logs = np.log(mass / self.mass[self.group_of]).astype(np.float32)
+        #: Sums of the mass before each choice, to draw noise from.
+        self.sums = np.concatenate(([0.0], np.cumsum(mass)))
+
+    def noise(self, groups: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
+        """``draws`` rows with a choice from each group, in proportion to mass."""
+        first, end = self.starts[groups], self.starts[groups + 1]
+        at = self.sums[first] + random.random((draws, len(groups))) * (self.sums[end] - self.sums[first])
+        return np.clip(np.searchsorted(self.sums, at, side="right") - 1, first, end - 1)
+
+
 class Vocabulary:
-    """What tasks need to know about words: the symbols, their counts and
-    classes, and the totals of the shared symbols."""
+    """What tasks need to know about words: the symbols, their counts, families
+    and classes, and the totals of the shared symbols."""
 
     def __init__(self, words: list[tuple[bytes, int]], tail: dict[int, tuple[int, int]], total: int, distinct: int) -> None:
         words = sorted(words, key=lambda w: (-w[1], w[0]))
         words[OWN_CLASSES:] = sorted(words[OWN_CLASSES:], key=lambda w: w[0][::-1])
-        self.place = {w: i for i, (w, _) in enumerate(words)}
+        self.known = pa.array([w for w, _ in words], pa.binary())
         self.words, self.total, self.distinct = len(words), total, distinct
         self.symbols = self.words + TAIL_SYMBOLS
         counts = np.array([n for _, n in words], float)
         shared_by = np.array([tail.get(i, (0, 0)) for i in range(TAIL_SYMBOLS)], float)
-        self.count_logs = np.log10(counts + 0.5)
-        #: log10 of the denominators of rare words, by shared symbol.
-        self.tail_logs = np.log10(shared_by[:, 0] + 0.5 * (shared_by[:, 1] + 1))
-        own, size = min(OWN_CLASSES, self.words), max(16, math.isqrt(2 * self.words))
-        #: The first symbol of each class, and the end of the last.
-        self.starts = np.array([*range(own), *range(own, self.words, size), *range(self.words, self.symbols + 1)], np.int64)
-        self.sizes = np.diff(self.starts)
-        self.class_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        #: For each symbol, the log10 of a frequent word's count.
+        self.count_logs = np.concatenate((np.log10(counts + 0.5), np.zeros(TAIL_SYMBOLS)))
+        #: For each symbol, the log10 of the denominator of its rare words.
+        self.tail_logs = np.concatenate((np.zeros(self.words), np.log10(shared_by[:, 0] + 0.5 * (shared_by[:, 1] + 1))))
         mass = np.concatenate((counts, shared_by[:, 0])) + 1
-        self.noise = np.add.reduceat(mass, self.starts[:-1])
-        self.share_logs = np.log(mass / self.noise[self.class_of]).astype(np.float32)
-        #: Sums of all counts up to each symbol, to draw noise words from.
-        self.sums = np.cumsum(mass)
-        self.noise /= self.sums[-1]
-
-    def draws(self) -> np.ndarray:
-        """For each class, ``DRAWS`` of its symbols in proportion to their counts."""
-        ends = self.sums[self.starts[1:] - 1]
-        at = (ends - self.noise * self.sums[-1])[:, None] + (self.noise * self.sums[-1])[:, None] * ((np.arange(DRAWS) + 0.5) / DRAWS)
-        return np.clip(np.searchsorted(self.sums, at.ravel()).reshape(at.shape), self.starts[:-1, None], self.starts[1:, None] - 1)
-
-    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """The symbols of a text's tokens, and its rare words."""
-        found = tokens(text)
-        symbols = np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
-        rare_at = np.flatnonzero(symbols < 0)
-        rare = [found[i] for i in rare_at.tolist()]
-        symbols[rare_at] = [self.words + tail_symbol(w) for w in rare]
-        return symbols, rare
+        own, size = min(OWN_CLASSES, self.words), max(8, round((2 * self.words) ** (1 / 3)))
+        self.families = Level([*range(own), *range(own, self.words, size), *range(self.words, self.symbols + 1)], mass)
+        families = len(self.families.sizes)
+        self.classes = Level([*range(own), *range(own, families - TAIL_SYMBOLS, size), families - TAIL_SYMBOLS, families], self.families.mass)
+        self.noise = self.classes.mass / self.classes.mass.sum()
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The symbols of all texts' tokens, how many each text has, and the rare words."""
+        found, lengths = tokens(texts)
+        symbols = pc.index_in(found, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        rare = found.filter(pa.array(symbols < 0))
+        symbols[symbols < 0] = [self.words + tail_symbol(w) for w in rare.to_pylist()]
+        return symbols, lengths, rare
+
+    def texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The symbols of each text in the first column."""
+        for batch in batches:
+            if batch.num_rows:
+                symbols, lengths, _ = self.read(batch.column(0))
+                yield from np.split(symbols, np.cumsum(lengths)[:-1])
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -152,121 +174,195 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 class LogBilinear:
     """Parameters in the rows of one table: for each symbol (one more for the
     place before a text) its context vector, output vector and bias, then for
-    each class an output vector and bias, then the position weights.  Biases
-    add to the logarithms of the plain shares."""
+    each family and each class an output vector and bias, then the position
+    weights.  Biases add to the logarithms of the plain shares."""
 
     def __init__(self, vocabulary: Vocabulary, table: np.ndarray | None = None) -> None:
         self.vocabulary = vocabulary
-        symbols, classes = vocabulary.symbols + 1, len(vocabulary.sizes)
+        symbols = vocabulary.symbols + 1
+        families = symbols + len(vocabulary.families.sizes)
+        classes = families + len(vocabulary.classes.sizes)
         if table is None:
-            table = np.zeros((symbols + classes + CONTEXT, 2 * WIDTH + 1), np.float32)
-            table[symbols : symbols + classes, WIDTH:-1] = np.random.default_rng(0).normal(0, 0.1, (classes, WIDTH))
+            table = np.zeros((classes + CONTEXT, 2 * WIDTH + 1), np.float32)
+            table[families:classes, WIDTH:-1] = np.random.default_rng(0).normal(0, 0.1, (classes - families, WIDTH))
             table[-CONTEXT:, :WIDTH] = 1 / CONTEXT
-        self.table = table
-        self.context, self.output = table[:symbols, :WIDTH], table[:symbols, WIDTH:]
-        self.classes, self.position = table[symbols : symbols + classes, WIDTH:], table[-CONTEXT:, :WIDTH]
-        self.class_logs = np.log(vocabulary.noise).astype(np.float32)
+        wide, narrow = slice(WIDTH, None), slice(WIDTH)
+        self.places = {
+            "context": (slice(symbols), narrow),
+            "output": (slice(symbols), wide),
+            "families": (slice(symbols, families), wide),
+            "classes": (slice(families, classes), wide),
+            "position": (slice(classes, None), narrow),
+        }
+        # Rows are picked faster from tables of their own.
+        self.context, self.output, self.families, self.classes, self.position = (table[at].copy() for at in self.places.values())
+        self.shape = table.shape
+
+    def table(self) -> np.ndarray:
+        """All parameters in one table."""
+        table = np.zeros(self.shape, np.float32)
+        for name, at in self.places.items():
+            table[at] = getattr(self, name)
+        return table
 
     def start_training(self) -> None:
         """Set up what only training needs."""
-        self.draws, self.slots = self.vocabulary.draws(), np.zeros(len(self.context), np.int64)
-        self.squares = [np.full(v.shape, 0.1, np.float32) for v in (self.context, self.output)]
+        self.squares = [np.full(v.shape, 0.1, np.float32) for v in (self.context, self.output, self.families)]
         self.dense_squares = [np.full(v.shape, 1e-3, np.float32) for v in (self.classes, self.position)]
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The predicted vector for each row of preceding symbols, and a one for the bias."""
-        out = np.ones((len(before), WIDTH + 1), np.float32)
-        out[:, :-1] = self.context[before[:, 0]] * self.position[0]
+    def rows_met(self, line: np.ndarray) -> np.ndarray:
+        """The table's rows that belong to single tokens of a line."""
+        words = self.vocabulary
+        return np.concatenate((line, words.symbols + 1 + words.families.group_of[line[line != words.symbols]]))
+
+    def predicted(self, vectors: np.ndarray) -> np.ndarray:
+        """From the context vectors of a line of symbols, the predicted vector
+        of each place after the first ``CONTEXT``, and a one for the bias."""
+        places = len(vectors) - CONTEXT
+        out = np.ones((places, WIDTH + 1), np.float32)
+        out[:, :-1] = vectors[:places] * self.position[0]
         for i in range(1, CONTEXT):
-            out[:, :-1] += self.context[before[:, i]] * self.position[i]
+            out[:, :-1] += vectors[i : i + places] * self.position[i]
         return out
 
-    def train(self, before: np.ndarray, target: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, line: np.ndarray, random: np.random.Generator) -> None:
         """One step of noise-contrastive estimation."""
-        words, predicted = self.vocabulary, self.predicted(before)
-        kind = words.class_of[target]
+        words, vectors = self.vocabulary, self.context.take(line, axis=0)
+        places = np.flatnonzero(line[CONTEXT:] != words.symbols)
+        # Sorted symbols bring those of one family, and of one class, together.
+        places = places[np.argsort(line[places + CONTEXT])]
+        target, predicted = line[places + CONTEXT], self.predicted(vectors).take(places, axis=0)
+        family = words.families.group_of[target]
+        kind = words.classes.group_of[family]
+
         noise = random.choice(len(words.noise), NOISE, p=words.noise)
-        real_slope = -_sigmoid(np.log(NOISE) - np.einsum("ij,ij->i", predicted, self.classes[kind]))
+        real = self.classes.take(kind, axis=0)
+        real_slope = -_sigmoid(np.float32(np.log(NOISE)) - np.einsum("ij,ij->i", predicted, real))
         fake_slope = _sigmoid(predicted @ self.classes[noise].T - np.float32(np.log(NOISE)))
-        back = real_slope[:, None] * self.classes[kind] + fake_slope @ self.classes[noise]
-        classes = _summed(kind, real_slope[:, None] * predicted, len(self.classes))
+        back = real_slope[:, None] * real + fake_slope @ self.classes[noise]
+        classes, runs = np.zeros_like(self.classes), _runs(kind)
+        classes[kind[runs]] = np.add.reduceat(real_slope[:, None] * predicted, runs)
         np.add.at(classes, noise, fake_slope.T @ predicted)
 
-        inner = np.flatnonzero(words.sizes[kind] > 1)
-        if len(inner):
-            # The first choice is the word itself, the others are noise from its class.
-            chosen = np.empty((len(inner), WORD_NOISE + 1), np.int64)
-            chosen[:, 0] = target[inner]
-            chosen[:, 1:] = self.draws[kind[inner, None], random.integers(0, DRAWS, (len(inner), WORD_NOISE))]
-            vectors = self.output[chosen]
-            slope = _sigmoid(np.einsum("ij,ikj->ik", predicted[inner], vectors) - np.float32(np.log(WORD_NOISE)))
-            slope[:, 0] -= 1
-            back[inner] += np.einsum("ik,ikj->ij", slope, vectors)
-            self._step(self.output, self.squares[1], chosen.ravel(), (slope[:, :, None] * predicted[inner, None]).reshape(-1, WIDTH + 1))
-
-        back = back[:, :-1]
-        position = np.array([np.einsum("ij,ij->j", back, self.context[before[:, i]]) for i in range(CONTEXT)])
-        self._step(self.context, self.squares[0], before.T.ravel(), np.concatenate([back * p for p in self.position]))
+        self._train_choices(words.classes, self.families, self.squares[2], predicted, family, back, random)
+        self._train_choices(words.families, self.output, self.squares[1], predicted, target, back, random)
+
+        slope = np.zeros((len(line) - CONTEXT, WIDTH), np.float32)
+        slope[places] = back[:, :-1]
+        position = np.array([np.einsum("ij,ij->j", slope, vectors[i : i + len(slope)]) for i in range(CONTEXT)])
+        slopes = np.zeros_like(vectors)
+        for i in range(CONTEXT):
+            slopes[i : i + len(slope)] += slope * self.position[i]
+        self._step(self.context, self.squares[0], line, slopes)
         for value, squares, slope in zip((self.classes, self.position), self.dense_squares, (classes, position)):
             slope = (slope / len(target)).astype(np.float32)
             squares += slope * slope
             value -= RATE * slope / np.sqrt(squares)
 
+    def _train_choices(
+        self,
+        level: Level,
+        outputs: np.ndarray,
+        squares: np.ndarray,
+        predicted: np.ndarray,
+        right: np.ndarray,
+        back: np.ndarray,
+        random: np.random.Generator,
+    ) -> None:
+        """Tell the right choices, which are sorted, from noise of their groups;
+        tokens of one group share it.  Adds the slopes of ``predicted`` to ``back``."""
+        group = level.group_of[right]
+        open_ = np.flatnonzero(level.sizes[group] > 1)
+        if not len(open_):
+            return
+        group, right, predicted = group[open_], right[open_], predicted[open_]
+        runs = _runs(group)
+        run = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(group)))
+        real, shift = outputs.take(right, axis=0), np.float32(np.log(WORD_NOISE))
+        slope = -_sigmoid(shift - np.einsum("ij,ij->i", predicted, real))[:, None]
+        total, rows, slopes = slope * real, [right], [slope * predicted]
+        for chosen in level.noise(group[runs], WORD_NOISE, random):
+            fake = outputs.take(chosen, axis=0).take(run, axis=0)
+            slope = _sigmoid(np.einsum("ij,ij->i", predicted, fake) - shift)[:, None]
+            total += slope * fake
+            rows.append(chosen)
+            slopes.append(np.add.reduceat(slope * predicted, runs))
+        back[open_] += total
+        self._step(outputs, squares, np.concatenate(rows), np.concatenate(slopes))
+
     def _step(self, value: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Change the given rows, each once, by the sum of its slopes."""
-        self.slots[rows] = np.arange(len(rows))
-        first = self.slots[rows]
-        at = np.flatnonzero(first == np.arange(len(rows)))
-        self.slots[rows[at]] = np.arange(len(at))
-        slope = _summed(self.slots[rows], slopes, len(at)).astype(np.float32)
-        total = squares[rows[at]] + slope * slope
-        squares[rows[at]] = total
-        value[rows[at]] -= RATE * slope / np.sqrt(total)
-
-    def log_probabilities(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities, normalised over all symbols."""
-        words, predicted, found = self.vocabulary, self.predicted(before), np.zeros(len(target))
-        kind = words.class_of[target]
+        order = np.argsort(rows)
+        rows = rows[order]
+        runs = _runs(rows)
+        rows, slope = rows[runs], np.add.reduceat(slopes.take(order, axis=0), runs)
+        total = squares.take(rows, axis=0) + slope * slope
+        squares[rows] = total
+        value[rows] -= RATE * slope / np.sqrt(total)
+
+    def log_probabilities(self, line: np.ndarray) -> np.ndarray:
+        """Natural log-probabilities of a line's tokens, normalised over all symbols."""
+        words = self.vocabulary
+        places = np.flatnonzero(line[CONTEXT:] != words.symbols)
+        target, predicted = line[places + CONTEXT], self.predicted(self.context.take(line, axis=0)).take(places, axis=0)
+        family, found = words.families.group_of[target], np.zeros(len(target))
+        kind, classes = words.classes.group_of[family], _with_bias(self.classes, np.log(words.noise))
         for at in range(0, len(target), SCORED):
             part = slice(at, at + SCORED)
-            found[part] = _log_softmax(predicted[part] @ self.classes.T + self.class_logs, kind[part])
-        order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(len(words.sizes) + 1))
-        for c in np.flatnonzero((words.sizes > 1) & (np.diff(ends) > 0)).tolist():
-            rows, first, end = order[ends[c] : ends[c + 1]], words.starts[c], words.starts[c + 1]
-            for at in range(0, len(rows), SCORED):
-                part = rows[at : at + SCORED]
-                found[part] += _log_softmax(predicted[part] @ self.output[first:end].T + words.share_logs[first:end], target[part] - first)
+            found[part] = _log_softmax(predicted[part], classes, kind[part])
+        order = np.argsort(target)
+        for level, outputs, right in ((words.classes, self.families, family), (words.families, self.output, target)):
+            ends = np.searchsorted(level.group_of[right[order]], np.arange(len(level.sizes) + 1))
+            for group in np.flatnonzero((level.sizes > 1) & (np.diff(ends) > 0)).tolist():
+                first, end = level.starts[group], level.starts[group + 1]
+                choices = _with_bias(outputs[first:end], level.share_logs[first:end])
+                for at in range(ends[group], ends[group + 1], 8 * SCORED):
+                    part = order[at : min(at + 8 * SCORED, ends[group + 1])]
+                    found[part] += _log_softmax(predicted[part], choices, right[part] - first)
         return found
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+    out = np.clip(x, -60, 60)
+    np.exp(np.negative(out, out=out), out=out)
+    out += 1
+    return np.reciprocal(out, out=out)
+
+
+def _with_bias(vectors: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Output vectors as columns, with the logarithms added to their biases."""
+    out = vectors.T.copy()
+    out[-1] += logs
+    return out
 
 
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The chosen column's log-probability in each row; overwrites the scores."""
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen output's log-probability for each predicted vector."""
+    scores = predicted @ outputs
     picked = scores[np.arange(len(chosen)), chosen]
-    scores -= (most := scores.max(axis=1))[:, None]
+    most = scores.max()
+    if most > 60 or picked.min() < -60:
+        # Scores this far apart need each row's greatest taken off first.
+        scores -= (most := scores.max(axis=1))[:, None]
+        picked = picked - most
     np.exp(scores, out=scores)
-    return picked - most - np.log(scores.sum(axis=1))
+    return picked - np.log(scores.sum(axis=1))
 
 
-def _summed(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Add up value rows by row number."""
-    width = values.shape[1]
-    cells = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, values.ravel(), count * width).reshape(count, width)
+def _line(texts: list[np.ndarray], start: int) -> np.ndarray:
+    """The symbols of several texts, each after ``CONTEXT`` times ``start``."""
+    return np.concatenate([part for text in texts for part in (np.full(CONTEXT, start), text)])
 
 
-def _contexts(symbols: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of several texts, the symbols before it and its own;
-    ``start`` stands for the place before a text."""
-    before = []
-    for text in symbols:
-        padded = np.concatenate((np.full(CONTEXT, start), text[:-1]))
-        before.append(np.lib.stride_tricks.sliding_window_view(padded, CONTEXT))
-    return np.concatenate(before), np.concatenate(symbols)
+def _pieces(line: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """A line in pieces of ``size`` places, each with the symbols before it."""
+    for at in range(CONTEXT, len(line), size):
+        yield line[at - CONTEXT : at + size]
 
 
 def _batched(texts: Iterator[np.ndarray], tokens_in: int = BATCH) -> Iterator[list[np.ndarray]]:
@@ -287,36 +383,34 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     spark = texts.sparkSession
     known = shared(spark, vocabulary)
     model = LogBilinear(vocabulary)
-    names = [f"v{i}" for i in range(model.table.shape[1])]
+    names = [f"v{i}" for i in range(model.shape[1])]
     # Each task returns a table, so a few input partitions share one.
     tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4)
     for part in range(ROUNDS):
-        start = shared(spark, model.table)
+        start = shared(spark, model.table())
 
         def run(batches, start=start, part=part):
             words = known()
-            local, random = LogBilinear(words, start().copy()), np.random.default_rng(part)
+            local, random = LogBilinear(words, start()), np.random.default_rng(part)
             local.start_training()
-            seen = np.zeros(len(local.table), np.int64)
-            for group in _batched(words.read(t.as_py())[0] for batch in batches for t in batch.column(0)):
-                before, target = _contexts(group, words.symbols)
-                order = random.permutation(len(target))
-                for at in range(0, len(order), BATCH):
-                    local.train(before[order[at : at + BATCH]], target[order[at : at + BATCH]], random)
-                np.add.at(seen, target, 1)
-                seen[words.symbols] += len(group)
-                seen[words.symbols + 1 :] += len(target)
-            met = np.flatnonzero(seen)
+            seen, dense = np.zeros(local.shape[0], np.int64), len(local.classes) + CONTEXT
+            for group in _batched(words.texts(batches)):
+                line = _line(group, words.symbols)
+                for piece in _pieces(line, BATCH):
+                    local.train(piece, random)
+                seen += np.bincount(local.rows_met(line), minlength=len(seen))
+                seen[-dense:] += len(line)
+            met, trained = np.flatnonzero(seen), local.table()
             for at in range(0, len(met), 10_000):
                 rows = met[at : at + 10_000]
-                values = local.table[rows] * seen[rows, None].astype(np.float32)
+                values = trained[rows] * seen[rows, None].astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(seen[rows]), *map(pa.array, values.T.copy())], ["at", "seen", *names])
 
         schema = "at long, seen long, " + ", ".join(f"{n} float" for n in names)
         rows = map_batches(texts.where(F.col("part") == part).select("text").coalesce(tasks), run, schema)
         mean = rows.groupBy("at").agg(*((F.sum(n) / F.sum("seen")).cast("float").alias(n) for n in names)).toArrow()
         if len(mean):
-            table = model.table.copy()
+            table = model.table()
             table[mean["at"].to_numpy()] = np.stack([mean[n].to_numpy() for n in names], axis=1)
             model = LogBilinear(vocabulary, table)
     return model
@@ -332,31 +426,27 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = stored(count_words(training), "word_counts")
     vocabulary = build_vocabulary(counts)
     model = train_model(training.select("text", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)).alias("part")), vocabulary)
-    known, table = shared(docs.sparkSession, vocabulary), shared(docs.sparkSession, model.table)
+    known, table = shared(docs.sparkSession, vocabulary), shared(docs.sparkSession, model.table())
 
     def run(batches):
         words = known()
         trained = LogBilinear(words, table())
         for batch in batches:
-            rows = {"n_tokens": [], "n_known": [], "counts_log": [], "score": [], "rare": []}
-            read = []
-            for text in batch.column("text"):
-                symbols, rare = words.read(text.as_py())
-                read.append(symbols)
-                own = symbols[symbols < words.words]
-                score = -words.tail_logs[symbols[symbols >= words.words] - words.words].sum()
-                for column, value in zip(rows.values(), (len(symbols), len(own), words.count_logs[own].sum(), score, rare)):
-                    column.append(value)
-            done = 0
-            for group in _batched(iter(read), SORTED):
-                before, target = _contexts(group, words.symbols)
-                logs = [trained.log_probabilities(before[at : at + SORTED], target[at : at + SORTED]) for at in range(0, len(target), SORTED)]
-                starts = np.cumsum([0, *map(len, group[:-1])])
-                for score in np.add.reduceat(np.concatenate(logs), starts).tolist():
-                    rows["score"][done] += score / np.log(10)
-                    done += 1
-            columns = [pa.array(c, k) for c, k in zip(rows.values(), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "id", "held_out")), *columns], ["row", "id", "held_out", *rows])
+            if not batch.num_rows:
+                continue
+            symbols, lengths, rare = words.read(batch.column("text"))
+            starts, own = np.cumsum(lengths) - lengths, symbols < words.words
+            n_known = np.add.reduceat(own, starts, dtype=np.int64)
+            logs = [
+                trained.log_probabilities(piece)
+                for group in _batched(iter(np.split(symbols, starts[1:])), SORTED)
+                for piece in _pieces(_line(group, words.symbols), SORTED)
+            ]
+            score = np.add.reduceat(np.concatenate(logs) / np.log(10) - words.tail_logs[symbols], starts)
+            rare = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths - n_known))), pa.int32()), rare)
+            columns = {"n_tokens": lengths, "n_known": n_known, "counts_log": np.add.reduceat(words.count_logs[symbols], starts), "score": score}
+            kept = ("row", "id", "held_out")
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, columns.values()), rare], [*kept, *columns, "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, counts_log double, score double, rare array<binary>"
