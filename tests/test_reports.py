@@ -15,6 +15,7 @@ from tidemark.sources.tables import load
 CASES = [
     (reports.daily_city_revenue, q.DAILY_CITY_REVENUE_SQL),
     (reports.daily_settlement, q.DAILY_SETTLEMENT_SQL),
+    (reports.page_flow, q.PAGE_FLOW_SQL),
     (reports.order_version_history, q.ORDER_VERSION_HISTORY_SQL),
     (members.member_activity_profile, q.MEMBER_ACTIVITY_PROFILE_SQL),
     (members.app_member_retention, q.APP_MEMBER_RETENTION_SQL),

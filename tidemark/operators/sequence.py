@@ -90,7 +90,8 @@ def scan(
     if prev:
         local.append((F.row_number().over(w_local) == 1).alias("_first_in_bucket"))
     if following:
-        local.append((F.row_number().over(w_local.orderBy(*[c.desc() for c in order_cols])) == 1).alias("_last_in_bucket"))
+        # Counted in the same order as the neighbours, so that ties agree.
+        local.append(F.lead(F.lit(1)).over(w_local).isNull().alias("_last_in_bucket"))
     data = data.select("*", *local)
 
     # Per-bucket summary, combined map-side.

@@ -7,7 +7,7 @@ folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import in_force
@@ -15,6 +15,7 @@ from tidemark.operators.cdc import CHANGE_ORDER
 from tidemark.operators.hierarchy import flatten_hierarchy
 from tidemark.operators.sequence import scan, time_bucket
 from tidemark.plans.orders import fx_versions, unique_receipts
+from tidemark.plans.streams import first_deliveries
 from tidemark.plans.warehouse import ORDER_COLS, area_change_apply, order_changes, order_replicate
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load, written
@@ -117,3 +118,17 @@ def order_version_history(spark: SparkSession, table_dir: str, out: str | None =
     Redelivered messages change nothing."""
     history = order_versions(load(spark, table_dir, "trade_orders"), order_changes(spark, table_dir))
     return written(history, out or scratch_path(spark, "order_history"))
+
+
+def page_flow(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where visitors go from each page: the next pages of a visit with their
+    shares; a null next page is the end of the visit.  A visit is a user's
+    page views in one session.  Retried deliveries count once."""
+    seen = first_deliveries(load(spark, table_dir, "user_actions"))
+    views = seen.where((F.col("event_id") == "pageview") & F.col("page_id").isNotNull())
+    # A struct is never null, so visits without a user or session id stay together.
+    views = views.select(F.struct("guid", "session_id").alias("visit"), "ts", "page_id")
+    steps = scan(views, ["visit"], ["ts", "page_id"], following={"next_page": "page_id"})
+    moves = steps.groupBy("page_id", "next_page").agg(F.count(F.lit(1)).alias("n_moves"))
+    share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("page_id"))
+    return moves.select("page_id", "next_page", "n_moves", share.alias("share"))

@@ -90,3 +90,13 @@ SELECT guid, session_id, event_id, page_id, ts, min(recv_ts) AS recv_ts, duratio
 FROM user_actions
 GROUP BY guid, session_id, event_id, page_id, ts, duration_ms, list_sort(map_entries(info))
 """
+
+PAGE_FLOW_SQL = """
+WITH seen AS (
+  SELECT DISTINCT guid, session_id, event_id, page_id, ts, duration_ms, list_sort(map_entries(info)) AS info FROM user_actions),
+steps AS (
+  SELECT page_id, lead(page_id) OVER (PARTITION BY guid, session_id ORDER BY ts, page_id) AS next_page
+  FROM seen WHERE event_id = 'pageview' AND page_id IS NOT NULL)
+SELECT page_id, next_page, count(*) AS n_moves, count(*) / sum(count(*)) OVER (PARTITION BY page_id) AS share
+FROM steps GROUP BY page_id, next_page
+"""
