@@ -37,3 +37,30 @@ def test_nearest_against_brute_force_with_ties_and_far_points(spark):
     for qid, a, b, c in queries:
         d, i, lab = min(((a - x) ** 2 + (b - y) ** 2 + (c - z) ** 2, sid, lab) for sid, x, y, z, lab in samples)
         assert got[qid] == (lab, i, d)
+
+
+def test_nearest_meets_few_samples_where_they_are_crowded_or_far(spark):
+    """Made-up points: two crowds of samples far apart, queries in them and in
+    the empty space between, most of them at one place."""
+    import numpy as np
+
+    from tidemark.operators.neighbors import Boxes, nearest
+
+    rng = np.random.default_rng(3)
+    crowds = np.concatenate([rng.integers(0, 60, (6000, 3)), rng.integers(100_000, 100_400, (6000, 3))])
+    asked = np.concatenate([rng.integers(-10, 420, (150, 3)), rng.integers(0, 100_400, (150, 3)), np.full((300, 3), 30)])
+    samples = [(i, *map(int, x), f"l{i % 5}") for i, x in enumerate(crowds)]
+    sd = spark.createDataFrame(samples, "sid bigint, f1 int, f2 int, f3 int, label string")
+    qd = spark.createDataFrame([(i, *map(int, x)) for i, x in enumerate(asked)], "qid bigint, f1 int, f2 int, f3 int")
+    got = {r.qid: (r.label, r.nearest_id, r.dist) for r in nearest(qd, sd, ["f1", "f2", "f3"], "qid", "sid", "label", per_box=100).collect()}
+    d = ((asked[:, None] - crowds[None]) ** 2).sum(axis=2)
+    assert got == {i: (f"l{j % 5}", j, d[i, j]) for i, j in enumerate(d.argmin(axis=1))}
+
+    boxes = Boxes(np.unique(crowds, axis=0).astype(float), 128)
+    own = boxes.within(crowds.astype(float))[1]
+    held = np.bincount(own, minlength=128)
+    assert held.min() > 0 and held.max() < 300
+    for box in range(128):
+        boxes.low[box], boxes.high[box] = crowds[own == box].min(axis=0), crowds[own == box].max(axis=0)
+    _, others = boxes.within(asked.astype(float), d.min(axis=1).astype(float))
+    assert len(others) < 10 * len(asked)
