@@ -170,6 +170,13 @@ def test_change_streams_equal_batch(spark, split_log_dir):
     assert bag(got, want.columns) == bag(want, want.columns)
 
 
+def test_city_windows_are_listed_after_the_shuffle(spark, split_log_dir):
+    """A pane lies in 120 windows; shuffling a copy for each fills the tasks."""
+    got = st.city_order_window_stream(spark, split_log_dir)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_clickstream_streams_equal_batch(spark, split_dir, data_root):
     from tidemark.plans import clickstream
 

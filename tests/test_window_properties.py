@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import sliding
+from tidemark.operators.windows import sliding, window_sums
 
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -30,6 +30,24 @@ def test_sliding_matches_direct_windows(spark, rows, shape):
     assert got == want
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([None, "a", "b"]), st.none() | st.integers(-70, 200), st.none() | st.integers(-9, 9)), min_size=1, max_size=40
+    ),
+    shape=st.sampled_from([(10, 5), (30, 10), (10, 2), (6, 6)]),
+)
+def test_window_sums_match_expanded_panes(spark, rows, shape):
+    """Repeated panes, null keys, values and times included."""
+    size, slide = shape
+    data = [(k, None if t is None else T0 + dt.timedelta(seconds=t - t % slide), v) for k, t, v in rows]
+    panes = spark.createDataFrame(data, "k string, ts timestamp, v int").withColumn("n", F.lit(1))
+    got = window_sums(panes, "ts", size, slide, ["k"], ["v", "n"])
+    want = sliding(panes, "ts", size, slide, ["k"], {"v": F.sum("v"), "n": F.sum("n")}, {"v": F.sum("v"), "n": F.sum("n")})
+    rows_of = lambda df: sorted(map(repr, df.select("window_start", "k", "v", "n").collect()))
+    assert rows_of(got) == rows_of(want)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     rows=st.lists(

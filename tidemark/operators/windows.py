city_order_window: list windows after the shuffle, from running sums

Symptom: city_order_window spilled to disk on larger change logs, because every 5-second pane total was copied into its 120 windows before the windows were summed up.
Evidence: On a 312 MB change log (event log, 6 cores, 5 GB heap) the copies were 119 of 124 million shuffled rows, one task held 923 MB and 1430 MB were spilled; a 20 MB input spills nothing, but 172 MB were shuffled and one task held 352 MB.
Fix: Only the two window starts at which a pane enters and leaves are shuffled, in bounded spans of time per city; running sums over them give each window's total, and the windows are listed as they are written.
Effect: at 1 GB of input CPU 892 -> 758 s, shuffle 4.14 -> 0.65 GB, spill 1.33 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 738 -> 109 MB; at 6 GB of input CPU 3341 -> 1672 s, shuffle 22.13 -> 3.75 GB, spill 7.73 -> 0.00 GB, read 0.94 -> 1.03 GB, longest task 156 -> 34 s, peak JVM execution memory of a task 1224 -> 201 MB; with hot keys, at 1 GB of input CPU 988 -> 702 s, shuffle 4.14 -> 0.65 GB, spill 1.33 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 738 -> 109 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import window_start
@@ -58,6 +58,53 @@ def sliding(
     return out.withColumn("window_end", shift(F.col("window_start"), size_seconds))
 
 
+def window_sums(
+    panes: DataFrame, pane: str, size_seconds: int, slide_seconds: int, keys: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Sums of pane totals per sliding window and keys, for every window with a pane.
+
+    ``pane`` is the start of a pane of one slide.  From one window to the next
+    a sum changes only where a pane enters or leaves, so those two changes are
+    shuffled and sorted, not a copy of the pane for each of its
+    ``size / slide`` windows; windows are listed from the running sums.  Keys
+    are cut into spans of window starts, which bounds what a task holds of a
+    busy key.  Panes without a time count in ``size / slide`` windows without
+    a start, as in ``sliding``."""
+    if size_seconds % slide_seconds:
+        raise ValueError("window size must be a multiple of the slide")
+    span = 6 * size_seconds
+    time = F.unix_seconds(pane)
+    first, after = time - (size_seconds - slide_seconds), time + slide_seconds
+    spans = F.sequence(F.floor(first / span), F.floor(time / span))
+    placed = panes.select(*keys, *sums, first.alias("_first"), after.alias("_after"), F.explode(spans).alias("_span"))
+    enters = F.struct(F.greatest("_first", F.col("_span") * span).alias("_at"), F.lit(True).alias("_in"))
+    leaves = F.struct(F.least("_after", (F.col("_span") + 1) * span).alias("_at"), F.lit(False).alias("_in"))
+    changes = placed.select(*keys, "_span", *sums, F.inline(F.array(enters, leaves)))
+
+    by_start = Window.partitionBy(*keys, "_span").orderBy("_at")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(value: Column) -> Column:
+        return F.sum(F.when(F.col("_in"), value).otherwise(-value)).over(so_far)
+
+    held = {c: running(F.when(F.col(c).isNotNull(), 1).otherwise(0)) for c in sums}
+    totals = changes.select(
+        *keys,
+        "_at",
+        F.lead("_at").over(by_start).alias("_next"),
+        running(F.lit(1)).alias("_panes"),
+        *[F.when(held[c] > 0, running(F.col(c))).alias(c) for c in sums],
+    )
+    # Of changes at one start, only the last has a later one after it.
+    starts = F.when((F.col("_panes") > 0) & (F.col("_next") > F.col("_at")), F.sequence("_at", F.col("_next") - slide_seconds, F.lit(slide_seconds)))
+    dated = totals.select(F.explode(starts).alias("_start"), *keys, *sums).withColumn("_start", F.timestamp_seconds("_start"))
+
+    copies = F.explode(F.sequence(F.lit(1), F.lit(size_seconds // slide_seconds)))
+    undated = panes.where(F.col(pane).isNull()).select(F.col(pane).alias("_start"), *keys, *sums, copies)
+    undated = undated.groupBy("_start", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return dated.unionByName(undated).withColumnRenamed("_start", "window_start")
+
+
 def cumulate(df: DataFrame, ts: str, step_seconds: int, period_seconds: int, keys: Sequence[str]) -> DataFrame:
     """Period-to-date counts reported every step: for each period start D and
     step end E = D + k * step (k = 1..period/step) with rows in [D, E), the
@@ -72,8 +119,6 @@ def cumulate(df: DataFrame, ts: str, step_seconds: int, period_seconds: int, key
         .cast("int")
         .alias("_k"),
     ).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys, "window_start").orderBy("_k")
     run = panes.select(
         "*",

@@ -384,7 +384,7 @@ def city_order_window_stream(
     restart never double counts."""
     from tidemark.functions.columns import window_start
     from tidemark.operators.hierarchy import flatten_hierarchy
-    from tidemark.operators.windows import shift
+    from tidemark.operators.windows import shift, window_sums
     from tidemark.plans.warehouse import typed_images
 
     out = out or scratch_path(spark, "city_window")
@@ -403,11 +403,8 @@ def city_order_window_stream(
     q = inserts.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(each).trigger(availableNow=True).start()
     run_to_end(q)
     panes = spark.read.parquet(os.path.join(out, "panes"))
-    per = size_seconds // slide_seconds
-    spread = panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_k")).withColumn(
-        "window_start", shift(F.col("pane"), -F.col("_k") * slide_seconds)
-    )
-    w = spread.groupBy("window_start", "city_id", "city", "province").agg(F.sum("m").alias("money"), F.sum("n").alias("order_count"))
+    panes = panes.withColumnsRenamed({"m": "money", "n": "order_count"})
+    w = window_sums(panes, "pane", size_seconds, slide_seconds, ["city_id", "city", "province"], ["money", "order_count"])
     return w.select(
         "window_start",
         shift(F.col("window_start"), size_seconds).alias("window_end"),
