@@ -160,3 +160,28 @@ def test_frequent_payer_on_bucket_edges(spark):
             want.append((t, c - 4))
     got = [(r.start_ts, r.matches) for r in s.frequent_payer(spark, path).collect()]
     assert sorted((secs(t), m) for t, m in got) == sorted((secs(t), m) for t, m in want)
+
+
+@pytest.mark.parametrize("limits", [{}, {"piece_rows": 2}], ids=["whole", "in pieces"])
+def test_session_event_history_of_odd_rows(spark, tmp_path, limits):
+    """Equal times, missing times, sessions and names, and empty names."""
+    named = [
+        ("a", "x", 5), ("a", None, 5), ("a", "", 700), ("a", "y", 1), ("a", "z", None), ("a", "x", 5), ("a", "w", 90_000),
+        ("b", None, 1), ("b", None, 2), ("b", None, 3), ("b", "", 4), ("b", "", 5), ("c", "x", None), (None, "x", 1), ("d", "", 0),
+    ]
+    rows = [(1, session, event, "/p/1", None if t is None else at(t), at(0), 100, {}) for session, event, t in named]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "user_actions.parquet"))
+    want = []
+    for session in "abcd":
+        events = sorted((-1 if t is None else t, i, e) for i, (k, e, t) in enumerate(named) if k == session)
+        for n, (t, _, _) in enumerate(events, 1):
+            if t >= 0:
+                want.append((session, float(t), n, ",".join(e for _, _, e in events[:n] if e is not None)))
+    got = [(r.session_id, secs(r.ts), r.n, r.history) for r in s.session_event_history(spark, str(tmp_path), **limits).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_session_event_history_sends_no_lists_back_to_rows(spark, built_dir):
+    """Joining the earlier names to every stretch of a session costs more than the events."""
+    plan = s.session_event_history(spark, built_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

session_event_history: shuffle events once, not lists of earlier events

Symptom: session_event_history shuffled several times what it read, since each 5-minute stretch of a session was joined to the list of all events before it, and the events themselves were shuffled twice.
Evidence: On 40 MB of input 223 MB were shuffled (written, and as much read): 2 x 52 MB of events, 21 MB of lists and 98 MB of lists joined back; on a table with a fifth of 151,500 events in one session (event log) it was 774 MB.
Fix: Events are shuffled once by session and a running list gives the histories; only sessions of over 1000 events are cut into pieces, each sent once with the text before it, so that their long output is spread over tasks (piece_rows replaces width_seconds).
Effect: at 1 GB of input CPU 835 -> 507 s, shuffle 2.23 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 323 -> 268 MB; at 6 GB of input CPU 3338 -> 1856 s, shuffle 13.42 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.34 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 821 -> 473 s, shuffle 2.23 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 323 -> 268 MB.

@@ -4,7 +4,8 @@ event patterns, watermarks and late data, and timers.
 Every ordered job runs on ``operators.sequence``: per-key sequences are cut
 into time buckets, scanned locally, and stitched with a carry over bucket
 summaries, so a crawler account with a large share of all rows does not
-land in one task.  Clickstream event order is ``(ts, recv_ts, file
+land in one task.  Only the session history, whose output dwarfs its rows,
+gathers a session first and then spreads what is written.  Clickstream event order is ``(ts, recv_ts, file
 position)``; arrival order is ``(recv_ts, file position)``."""
 
 from __future__ import annotations
@@ -40,36 +41,47 @@ def with_previous_event(spark: SparkSession, table_dir: str) -> DataFrame:
     return s.select("guid", "ts", F.concat(F.coalesce("_prev", F.lit("")), F.lit(":"), F.upper("event_id")).alias("value"))
 
 
-def session_event_history(spark: SparkSession, table_dir: str, width_seconds: int = 300) -> DataFrame:
+def session_event_history(spark: SparkSession, table_dir: str, piece_rows: int = 1000) -> DataFrame:
     """Per session, after each event, the comma-joined event names so far.
 
-    Local histories are built per (session, time bucket); each bucket's
-    full list is carried to later buckets, so a long session is spread over
-    tasks (the output itself grows with the square of a session's length)."""
-    a = actions(spark, table_dir).withColumn(BUCKET, F.floor(F.unix_micros("ts") / F.lit(width_seconds * US)).cast("bigint"))
-    w = Window.partitionBy("session_id", BUCKET).orderBy(*[F.col(c) for c in CLICK_ORDER])
-    local = a.select(
+    Rows are shuffled once, by session, and a running list gives the
+    histories.  The output grows with the square of a session's length, so
+    sessions of more than ``piece_rows`` events are cut into pieces of that many,
+    which are spread over tasks.  Events without a time come first in the
+    histories of others and have no row of their own."""
+    w = Window.partitionBy("session_id").orderBy(*[F.col(c) for c in CLICK_ORDER])
+    events = actions(spark, table_dir).where(F.col("session_id").isNotNull()).select(
         "session_id",
-        "ts",
-        BUCKET,
-        F.collect_list("event_id").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_h"),
-        F.row_number().over(w).alias("_n"),
+        "event_id",
+        *CLICK_ORDER,
+        F.row_number().over(w).cast("bigint").alias("n"),
+        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
     )
-    per_bucket = local.groupBy("session_id", BUCKET).agg(F.max_by("_h", "_n").alias("_all"), F.max("_n").alias("_cnt"))
-    wb = Window.partitionBy("session_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
+    so_far = F.collect_list("event_id").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    short = events.where(F.col("_size") <= piece_rows).select("session_id", "ts", "n", F.array_join(so_far, ",").alias("history"))
+    long = _history_by_pieces(events.where(F.col("_size") > piece_rows), piece_rows)
+    return short.unionByName(long).where(F.col("ts").isNotNull())
+
+
+def _history_by_pieces(events: DataFrame, piece_rows: int) -> DataFrame:
+    """Histories of numbered events.  A session's events fit in a row, as its
+    last history does; each piece of them travels with the text before it."""
+    sessions = events.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("n", "ts", "event_id"))).alias("_all"))
+    starts = F.sequence(F.lit(0), F.size("_all") - 1, F.lit(piece_rows))
+    cut = sessions.select("session_id", "_all", F.explode(starts).alias("_start"))
+    names = F.slice("_all", F.lit(1), F.col("_start"))["event_id"]
+    pieces = cut.select(
         "session_id",
-        BUCKET,
-        F.flatten(F.collect_list("_all").over(wb)).alias("_before"),
-        F.sum("_cnt").over(wb).alias("_nb"),
-    )
-    j = local.join(carry, ["session_id", BUCKET])
-    return j.select(
-        "session_id",
-        "ts",
-        (F.col("_n") + F.coalesce("_nb", F.lit(0))).cast("bigint").alias("n"),
-        F.array_join(F.concat(F.coalesce("_before", F.array().cast("array<string>")), "_h"), ",").alias("history"),
+        "_start",
+        F.when(F.exists(names, lambda e: e.isNotNull()), F.array_join(names, ",")).alias("_before"),
+        F.slice("_all", F.col("_start") + 1, F.lit(piece_rows)).alias("_events"),
     )
+    # A piece is small next to its histories, so the number of tasks must not
+    # follow from the size of the pieces.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = pieces.repartition(tasks, "session_id", "_start").select("*", F.posexplode("_events").alias("_at", "_event"))
+    history = F.concat_ws(",", "_before", F.slice(F.col("_events.event_id"), F.lit(1), F.col("_at") + 1))
+    return rows.select("session_id", "_event.ts", "_event.n", history.alias("history"))
 
 
 def session_recent_history(spark: SparkSession, table_dir: str, ttl_seconds: int = 4, width_seconds: int = 60) -> DataFrame:
