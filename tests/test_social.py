@@ -64,3 +64,32 @@ def test_nearest_meets_few_samples_where_they_are_crowded_or_far(spark):
         boxes.low[box], boxes.high[box] = crowds[own == box].min(axis=0), crowds[own == box].max(axis=0)
     _, others = boxes.within(asked.astype(float), d.min(axis=1).astype(float))
     assert len(others) < 10 * len(asked)
+
+
+@pytest.mark.parametrize("block_rows", [2, 400])
+def test_pairs_of_odd_friend_lists(spark, tmp_path, block_rows, monkeypatch):
+    """Made-up lists: missing ids and lists, repeated users and friends."""
+    from tidemark.operators import graph
+
+    monkeypatch.setattr(graph.block_pairs, "__defaults__", (block_rows, *graph.block_pairs.__defaults__[1:]))
+    lists = [(1, [5, 6, 6, None]), (2, [5, 2, 6]), (2, [7]), (3, []), (4, None), (None, [5, 6]), (5, [7, 5]), (6, [7])]
+    spark.createDataFrame(lists, "user_id bigint, friends array<bigint>").write.parquet(str(tmp_path / "friend_lists.parquet"))
+    edges = {(u, f) for u, friends in lists for f in friends or [] if u is not None and f is not None}
+
+    def pairs(edges):
+        met = {}
+        for a, f in sorted(edges, key=lambda e: e[1]):
+            for b, g in edges:
+                if f == g and a < b:
+                    met.setdefault((a, b), []).append(f)
+        return met
+
+    assert {(a, b): met for a, b, met in s.common_friends(spark, str(tmp_path)).collect()} == pairs(edges)
+    assert {(a, b): met for a, b, met in s.friend_pair_owners(spark, str(tmp_path)).collect()} == pairs({(f, u) for u, f in edges})
+
+
+def test_pairs_are_listed_after_the_last_shuffle(spark, data_root):
+    """There are far more pairs than edges around a busy person."""
+    for job in (s.common_friends, s.friend_pair_owners):
+        plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Generate explode") < plan.index("Exchange")

common_friends: shuffle edges, not pairs, and group pairs where they meet

Symptom: common_friends shuffled and sorted every pair of users who share a friend, so cost grew with the square of a busy person's followers.
Evidence: On ten copies of 134,494 edges with one person in common (event log, 6 cores) 54 of 60 million shuffled rows were pairs; shuffle grew from 13 to 469 MB for ten times the edges, 435 MB were spilled and the longest task took 65 s.
Fix: People are dealt into blocks, as many as the count of pairs asks for; the lists of two blocks travel to one task, which lists and groups their pairs, and the number of tasks grows with the pairs. friend_pair_owners uses the same step. A user without an id no longer makes others pair with themselves at a busy friend.
Effect: at 1 GB of input CPU 509 -> 436 s, shuffle 0.48 -> 0.14 GB, spill 0.11 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 219 -> 112 MB; at 6 GB of input CPU 10304 -> 6258 s, shuffle 15.90 -> 1.06 GB, spill 38.33 -> 0.00 GB, read 0.03 -> 0.07 GB, longest task 702 -> 7 s, peak JVM execution memory of a task 151 -> 537 MB; with hot keys, at 1 GB of input CPU 489 -> 340 s, shuffle 0.48 -> 0.14 GB, spill 0.11 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 219 -> 112 MB.

@@ -3,16 +3,20 @@
 Friend lists are exploded into distinct ``(user, friend)`` edges once.
 Pairs are then found by meeting on the shared endpoint, never with a cross
 join.  The output of these jobs grows with the square of a node's degree by
-definition, so the edges of a busy node are dealt into blocks, and each pair
-of blocks meets in a task of its own."""
+definition, so pairs are never shuffled: nodes are dealt into blocks, and the
+edges of two blocks travel to one task, which lists and groups their pairs."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Two blocks of this many edges meet in one task.
-BLOCK_ROWS = 2000
+#: Two blocks meet in about the square of this many pairs.
+BLOCK_ROWS = 400
+#: So many times two blocks meet in a task, at most on average.
+MEETINGS = 4
 
 
 def edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -20,25 +24,36 @@ def edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") ->
     return lists.select(F.col(user).alias("u"), F.explode(friends).alias("f")).where(F.col("f").isNotNull()).distinct()
 
 
-def block_pairs(rows: DataFrame, key: str, value: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(key, a, b)`` for every two values ``a < b`` of a key.  A key with more
-    than ``block_rows`` rows is dealt into blocks, and a row is copied once for
-    each block that it has to meet."""
-    blocks = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("blocks"))
-    dealt = rows.join(blocks, key).withColumn("own", F.pmod(F.xxhash64(value), F.col("blocks")))
-    first = dealt.select(key, F.col(value).alias("x"), F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    second = dealt.select(key, F.col(value).alias("y"), F.col("own").alias("j"), F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("i"))
-    met = first.join(second, [key, "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
-    return met.select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+def block_pairs(rows: DataFrame, key: str, value: str, block_rows: int = BLOCK_ROWS, with_blocks: bool = False) -> DataFrame:
+    """``(key, a, b)`` for every two values ``a < b`` of a key.
+
+    Values are dealt into blocks, more of them the more pairs there are, and
+    each two blocks meet in one task; the number of tasks grows with the pairs,
+    so that a task does not hold more of them.  With ``with_blocks`` the blocks
+    ``i`` and ``j`` of a pair are kept: all rows of a pair are in one task, and
+    grouping by ``i, j, a, b`` needs no shuffle.  The pairs are counted first,
+    to choose the number of blocks."""
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    blocks = math.ceil(math.sqrt(2 * pairs) / block_rows) or 1
+    own = F.pmod(F.xxhash64(value), F.lit(blocks))
+    lists = rows.groupBy(key, own.alias("own")).agg(F.collect_list(value).alias("values"))
+    first = lists.select(key, F.col("own").alias("i"), F.col("values").alias("xs"))
+    second = lists.select(key, F.col("own").alias("j"), F.col("values").alias("ys"))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks * (blocks + 1) // 2 // MEETINGS)
+    met = first.join(second, key).where(F.col("i") <= F.col("j")).repartition(tasks, "i", "j")
+    listed = met.select(key, "i", "j", "ys", F.explode("xs").alias("x")).select(key, "i", "j", "x", F.explode("ys").alias("y"))
+    listed = listed.where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
+    return listed.select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), *(["i", "j"] if with_blocks else []))
 
 
 def common_friends(e: DataFrame) -> DataFrame:
     """For listed users a < b with intersecting friend sets, the intersection."""
-    pairs = block_pairs(e, "f", "u").groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b"))
-    return pairs.agg(F.array_sort(F.collect_list("f")).alias("friends"))
+    pairs = block_pairs(e, "f", "u", with_blocks=True).groupBy("a", "b", "i", "j")
+    return pairs.agg(F.array_sort(F.collect_list("f")).alias("friends")).select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "friends")
 
 
 def pair_owners(e: DataFrame) -> DataFrame:
     """For each pair x < y listed together by some user, the users listing both."""
-    pairs = block_pairs(e, "u", "f").groupBy(F.col("a").alias("friend_x"), F.col("b").alias("friend_y"))
-    return pairs.agg(F.array_sort(F.collect_list("u")).alias("users"))
+    pairs = block_pairs(e, "u", "f", with_blocks=True).groupBy("a", "b", "i", "j")
+    return pairs.agg(F.array_sort(F.collect_list("u")).alias("users")).select(F.col("a").alias("friend_x"), F.col("b").alias("friend_y"), "users")
